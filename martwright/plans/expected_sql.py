@@ -347,3 +347,21 @@ from {t}"""
         ("specialofferproduct", "specialofferid, productid"),
     ]
 )
+
+
+FRESHNESS_CHECK_SQL = "\nunion all\n".join(
+    f"""select '{t}' as table_name, max(_sdc_received_at) as newest_load,
+  date_diff('microsecond', max(_sdc_received_at), timestamp '2025-02-01 00:00:00') / 3.6e9 as age_hours,
+  case when max(_sdc_received_at) is null then 'error'
+       when date_diff('microsecond', max(_sdc_received_at), timestamp '2025-02-01 00:00:00') <= 12 * 3.6e9 then 'pass'
+       when date_diff('microsecond', max(_sdc_received_at), timestamp '2025-02-01 00:00:00') <= 24 * 3.6e9 then 'warn'
+       else 'error' end as status
+from ({_raw(t, k)})"""
+    for t, k in [
+        ("salesorderheader", "salesorderid"),
+        ("salesorderdetail", "salesorderdetailid"),
+        ("salescustomer", "customerid"),
+        ("person", "businessentityid"),
+        ("product", "productid"),
+    ]
+)

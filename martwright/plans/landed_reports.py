@@ -173,3 +173,149 @@ def cohort_retention(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def salesperson_performance(spark: SparkSession, landed_dir: str) -> DataFrame:
     return analytics.salesperson_performance(_staging(spark, landed_dir).orders())
+
+
+# Landed tables and the raw layer ------------------------------------------
+
+
+def raw_current_state(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Current state of the order headers: latest delivery per order, markers kept."""
+    return RawLayer.from_landed(spark, landed_dir).table("salesorderheader")
+
+
+def raw_hard_delete(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Current order lines with source deletions applied."""
+    from martwright.sources.raw import hard_deleted_state
+
+    lines = RawLayer.from_landed(spark, landed_dir).landed("salesorderdetail")
+    return hard_deleted_state(lines, "salesorderdetail").select(
+        "salesorderdetailid",
+        "salesorderid",
+        "orderqty",
+        "productid",
+        "unitprice",
+        "unitpricediscount",
+        "_sdc_sequence",
+    )
+
+
+def customer_latest_version(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Newest loaded version per customer (a NULL load time counts as newest)."""
+    from martwright.operators.dedup import latest_per_key
+
+    landed = RawLayer.from_landed(spark, landed_dir).landed("salescustomer")
+    newest = latest_per_key(
+        landed,
+        ["customerid"],
+        [F.col("_sdc_received_at").desc_nulls_first(), F.col("_sdc_sequence").desc()],
+    )
+    return newest.select(
+        "customerid",
+        "personid",
+        "storeid",
+        "territoryid",
+        "accountnumber",
+        F.col("_sdc_received_at").alias("valid_from"),
+    )
+
+
+def customer_territory_moves(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from martwright.operators.history import attribute_moves
+
+    landed = RawLayer.from_landed(spark, landed_dir).landed("salescustomer")
+    return attribute_moves(landed, "customerid", "territoryid").select(
+        "customerid",
+        "moves",
+        F.col("first_value").alias("first_territory"),
+        F.col("last_value").alias("last_territory"),
+    )
+
+
+def product_price_history(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from martwright.operators.history import value_intervals
+
+    landed = RawLayer.from_landed(spark, landed_dir).landed("product")
+    return value_intervals(landed, "productid", "listprice").select(
+        "productid",
+        F.col("listprice").alias("list_price"),
+        "valid_from",
+        "valid_to",
+        "is_current",
+    )
+
+
+ANOMALY_TABLES = (
+    "salesorderheader",
+    "salesorderdetail",
+    "salescustomer",
+    "person",
+    "product",
+    "specialofferproduct",
+)
+
+
+def delivery_anomalies(spark: SparkSession, landed_dir: str) -> DataFrame:
+    from functools import reduce
+
+    from martwright.operators.history import delivery_anomalies as anomalies
+    from martwright.schemas import PRIMARY_KEYS
+
+    raw = RawLayer.from_landed(spark, landed_dir)
+    parts = [anomalies(t, raw.landed(t), PRIMARY_KEYS[t]) for t in ANOMALY_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def labelled_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Dated orders, lines naming an order, and customers, as landed (repeats counted)."""
+    from martwright.sources.ingest import labelled_count, union_all
+
+    raw = RawLayer.from_landed(spark, landed_dir)
+    return union_all(
+        [
+            labelled_count(raw.landed("salesorderheader"), "orders", F.col("orderdate").isNotNull()),
+            labelled_count(
+                raw.landed("salesorderdetail"), "order_lines", F.col("salesorderid").isNotNull()
+            ),
+            labelled_count(raw.landed("salescustomer"), "customers"),
+        ]
+    )
+
+
+def flatten_person_contact(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Person rows as landed with the contact record flattened to four levels."""
+    from martwright.sources.ingest import flatten
+
+    person = RawLayer.from_landed(spark, landed_dir).landed("person")
+    flat = flatten(person.select("businessentityid", "_sdc_sequence", "contact"))
+    return flat
+
+
+def unique_check(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Order ids delivered in more than one row of the landed header table."""
+    from martwright.operators.quality import unique
+
+    return unique(RawLayer.from_landed(spark, landed_dir).landed("salesorderheader"), "salesorderid")
+
+
+def not_null_check(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Raw order headers without an order date."""
+    from martwright.operators.quality import not_null
+
+    header = RawLayer.from_landed(spark, landed_dir).table("salesorderheader")
+    return not_null(header, "orderdate").select("salesorderid", "customerid")
+
+
+FRESHNESS_TABLES = ("salesorderheader", "salesorderdetail", "salescustomer", "person", "product")
+
+
+def freshness_check(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Age of each raw table's newest load on 2025-02-01, warn after 12 h, error after 24 h."""
+    from martwright.operators.quality import freshness
+
+    raw = RawLayer.from_landed(spark, landed_dir)
+    return freshness(
+        {t: raw.table(t) for t in FRESHNESS_TABLES},
+        dt.datetime(2025, 2, 1),
+        dt.timedelta(hours=12),
+        dt.timedelta(hours=24),
+    )
