@@ -44,6 +44,6 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="martwright-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-ckpt-"))
     yield session
     session.stop()
