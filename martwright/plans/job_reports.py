@@ -161,3 +161,18 @@ def gold_summary(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+INCREMENTAL_FIRST_BATCH_END = dt.datetime(2025, 1, 16)
+
+
+def incremental_fact_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Build the fact from deliveries before 2025-01-16, then merge in the rest."""
+    from martwright.plans import incremental
+
+    warehouse = fresh_warehouse(spark)
+    incremental.initial_build(spark, landed_dir, warehouse, INCREMENTAL_FIRST_BATCH_END)
+    fact = incremental.refresh(spark, landed_dir, warehouse)
+    return fact.select(
+        "order_detail_id", "order_id", "quantity", "line_total", "customer_name", "product_name"
+    )
