@@ -365,3 +365,20 @@ from ({_raw(t, k)})"""
         ("product", "productid"),
     ]
 )
+
+STREAM_ORDER_CHANGES_SQL = f"""select salesorderid, status, revisionnumber, shipdate, _sdc_sequence,
+  _sdc_deleted_at is not null as is_deleted
+from ({_raw("salesorderheader", "salesorderid")})"""
+
+STREAM_LINE_DEDUP_SQL = """select distinct salesorderdetailid, _sdc_sequence, orderqty, _sdc_received_at
+from salesorderdetail"""
+
+STREAM_DAILY_SALES_SQL = _with(
+    """select o.order_date, o.order_channel, cast(sum(d.line_total) as decimal(38,8)) as net_sales,
+  count(*) as lines
+from stg_sales_orders o join (
+  select salesorderid as order_id,
+    cast(unitprice * orderqty * (1 - unitpricediscount) as decimal(38,8)) as line_total
+  from raw_detail) d on o.order_id = d.order_id
+group by all"""
+)

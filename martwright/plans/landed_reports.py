@@ -319,3 +319,100 @@ def freshness_check(spark: SparkSession, landed_dir: str) -> DataFrame:
         dt.timedelta(hours=12),
         dt.timedelta(hours=24),
     )
+
+
+# Approximate, sampled and graph reports -----------------------------------
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per order month (HyperLogLog++)."""
+    from martwright.operators.approx import approx_distinct
+
+    orders = _staging(spark, landed_dir).orders()
+    return approx_distinct(
+        orders, [F.trunc("order_date", "month").alias("month_start")], "customer_id"
+    ).withColumnRenamed("estimate", "customers")
+
+
+def approx_order_value_quantiles(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order subtotal per channel."""
+    from martwright.operators.approx import approx_quantiles
+
+    orders = _staging(spark, landed_dir).orders()
+    return approx_quantiles(
+        orders, ["order_channel"], "subtotal", [0.5, 0.9, 0.99], ["p50", "p90", "p99"]
+    )
+
+
+def approx_top_products(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Products on at least one percent of order lines, with estimated line counts."""
+    from martwright.operators.approx import heavy_hitters
+
+    lines = _staging(spark, landed_dir).order_detail()
+    return heavy_hitters(lines, "product_id", 0.01).withColumnRenamed("est_count", "est_lines")
+
+
+ORDER_SAMPLE_SEED = 7
+ORDER_SAMPLE_FRACTION = 0.01
+
+
+def stratified_order_sample(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """About one percent of orders in every territory, each drawn independently."""
+    from martwright.operators.sampling import stratified_sample
+
+    orders = _staging(spark, landed_dir).orders().select("order_id", "territory_id", "subtotal")
+    return stratified_sample(
+        orders, "territory_id", "order_id", ORDER_SAMPLE_FRACTION, ORDER_SAMPLE_SEED
+    )
+
+
+PAIR_MIN_ORDERS = 20
+
+
+def product_pairs(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Products bought together in at least 20 orders, with support and confidence."""
+    from martwright.operators.basket import product_pairs as pairs
+
+    return pairs(fct_sales(spark, landed_dir), "order_id", "product_id", PAIR_MIN_ORDERS)
+
+
+_ID_LIMIT = 2**62
+
+
+def _node(col: str, kind: int):
+    """Customers and addresses share one node-id space: 2*id and 2*id + 1."""
+    c = F.col(col)
+    guarded = F.when(F.abs(c) < F.lit(_ID_LIMIT), c).otherwise(
+        F.raise_error(F.concat(F.lit(f"{col} out of range for a graph node: "), c.cast("string")))
+    )
+    return guarded * 2 + kind
+
+
+def customer_address_clusters(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Households: customers connected through shared bill-to or ship-to addresses.
+
+    cluster_id is the smallest customer id of the connected component and
+    cluster_size its number of customers.
+    """
+    from martwright.operators.graph import connected_components
+
+    header = RawLayer.from_landed(spark, landed_dir).table("salesorderheader")
+    edges = header.select(
+        _node("customerid", 0).alias("src"), _node("billtoaddressid", 1).alias("dst")
+    ).unionByName(
+        header.where(F.col("shiptoaddressid").isNotNull()).select(
+            _node("customerid", 0).alias("src"), _node("shiptoaddressid", 1).alias("dst")
+        )
+    ).where(F.col("dst").isNotNull()).distinct()
+    comps = connected_components(edges)
+    customers = comps.where(F.col("node") % 2 == 0).select(
+        (F.col("node") / 2).cast("bigint").alias("customerid"), "component"
+    )
+    loose = header.select("customerid").distinct().join(customers, "customerid", "left_anti")
+    customers = customers.unionByName(
+        loose.select("customerid", (F.col("customerid") * 2).alias("component"))
+    )
+    sizes = customers.groupBy("component").agg(
+        F.min("customerid").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
+    )
+    return customers.join(sizes, "component").select("customerid", "cluster_id", "cluster_size")
