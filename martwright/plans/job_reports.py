@@ -176,3 +176,72 @@ def incremental_fact_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
     return fact.select(
         "order_detail_id", "order_id", "quantity", "line_total", "customer_name", "product_name"
     )
+
+
+# Marts written to the session's warehouse ----------------------------------
+
+
+def _replace_mart(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    warehouse = Warehouse.default(spark)
+    warehouse.replace(df, jobs.MARTS, name, reads_target=False)
+    return warehouse.read(jobs.MARTS, name)
+
+
+def dim_customer_mart(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Build the customer dimension and replace the stored mart table."""
+    return _replace_mart(spark, Marts(RawLayer.from_landed(spark, landed_dir)).dim_customer(), "dim_customer")
+
+
+def dim_product_mart(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Build the product dimension and replace the stored mart table."""
+    return _replace_mart(spark, Marts(RawLayer.from_landed(spark, landed_dir)).dim_product(), "dim_product")
+
+
+def dim_territory_mart(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Build the territory dimension and replace the stored mart table."""
+    return _replace_mart(
+        spark, Marts(RawLayer.from_landed(spark, landed_dir)).dim_territory(), "dim_territory"
+    )
+
+
+def fct_sales_mart(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Write the three dimensions, build the fact against the stored ones and
+    replace the stored fact table."""
+    from martwright.plans.marts import fct_sales
+
+    m = Marts(RawLayer.from_landed(spark, landed_dir))
+    dims = {
+        "dim_customer": dim_customer_mart(spark, landed_dir),
+        "dim_product": dim_product_mart(spark, landed_dir),
+        "dim_territory": dim_territory_mart(spark, landed_dir),
+    }
+    fact = fct_sales(
+        m.staging.orders(),
+        m.staging.order_detail(),
+        dims["dim_customer"],
+        dims["dim_product"],
+        dims["dim_territory"],
+    )
+    return _replace_mart(spark, fact, "fct_sales")
+
+
+def validate_demographics(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Quarantine persons whose demographics is not valid JSON into a table of its own."""
+    from martwright.plans.staging import invalid_demographics
+
+    warehouse = Warehouse.default(spark)
+    bad = invalid_demographics(RawLayer.from_landed(spark, landed_dir).table("person"))
+    warehouse.replace(bad, jobs.AUDIT, "invalid_demographics", reads_target=False)
+    return warehouse.read(jobs.AUDIT, "invalid_demographics")
+
+
+def stg_person_customer(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The customer staging model; customers whose demographics text is not
+    valid JSON are reported to a table of their own."""
+    from martwright.plans.staging import customers_with_invalid_demographics
+
+    raw = RawLayer.from_landed(spark, landed_dir)
+    warehouse = Warehouse.default(spark)
+    report = customers_with_invalid_demographics(raw.table("salescustomer"), raw.table("person"))
+    warehouse.replace(report, jobs.AUDIT, "customers_invalid_demographics", reads_target=False)
+    return Marts(raw).staging.person_customer()

@@ -416,3 +416,32 @@ def customer_address_clusters(spark: SparkSession, landed_dir: str) -> DataFrame
         F.min("customerid").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
     )
     return customers.join(sizes, "component").select("customerid", "cluster_id", "cluster_size")
+
+
+# Customer and territory models ----------------------------------------------
+
+
+def customer_value_segments(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Customers grouped by total spend and order frequency tiers."""
+    from martwright.plans.customer_models import customer_value, value_segments
+
+    raw = RawLayer.from_landed(spark, landed_dir)
+    return value_segments(customer_value(Staging(raw).orders(), raw.table("salescustomer")))
+
+
+def reseller_churn_score(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Churn score of every reseller account as of the data's run date."""
+    from martwright.plans.customer_models import reseller_churn
+
+    raw = RawLayer.from_landed(spark, landed_dir)
+    as_of = run_date(raw.landed("salesorderheader"))
+    return reseller_churn(Staging(raw).orders(), raw.table("salescustomer"), as_of)
+
+
+def monthly_sales_forecast(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Six months of forecast net sales per order territory."""
+    from martwright.plans.customer_models import monthly_territory_sales, sales_forecast
+
+    m = _marts(spark, landed_dir)
+    monthly = monthly_territory_sales(m.staging.orders(), m.staging.order_detail())
+    return sales_forecast(monthly, m.dim_territory())

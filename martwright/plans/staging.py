@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import (
     as_date,
+    is_json_text,
     discount_amount,
     full_name,
     json_or_null,
@@ -91,13 +92,22 @@ def stg_person_customer(customer: DataFrame, person: DataFrame) -> DataFrame:
 
 def invalid_demographics(person: DataFrame) -> DataFrame:
     """Persons whose non-NULL demographics text is not one valid JSON value."""
-    from martwright.functions.columns import is_json_text
-
     return person.where(
         F.col("demographics").isNotNull() & ~is_json_text("demographics")
     ).select("businessentityid", "demographics", F.lit("not_json").alias("reason"))
 
 
+def customers_with_invalid_demographics(customer: DataFrame, person: DataFrame) -> DataFrame:
+    """Customers whose person's demographics text is present but not valid JSON."""
+    bad = invalid_demographics(person)
+    return customer.join(bad, F.col("personid") == F.col("businessentityid"), "inner").select(
+        F.col("customerid").alias("customer_id"),
+        F.col("personid").alias("person_id"),
+        "demographics",
+        "reason",
+    )
+
+
 def stg_production_product(
     product: DataFrame, subcategory: DataFrame, category: DataFrame
 ) -> DataFrame:

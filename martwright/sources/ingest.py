@@ -52,6 +52,12 @@ def stamp(
     )
 
 
+def stamp_after(snapshot: DataFrame, received_at: dt.datetime, landed: DataFrame) -> DataFrame:
+    """Stamp a snapshot so its sequences follow every sequence already in `landed`."""
+    last = landed.agg(F.max(SEQUENCE).alias("m")).first()["m"]
+    return stamp(snapshot, received_at, int(last or 0))
+
+
 def _flat_columns(
     col: Column, name: str, dtype: T.DataType, level: int, max_level: int, sep: str
 ) -> list[Column]:
