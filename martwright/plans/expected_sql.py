@@ -315,8 +315,8 @@ s as (select customerid, territoryid, _sdc_sequence,
   from d)
 select customerid,
   cast(count(*) filter (where rn > 1 and prev is distinct from territoryid) as int) as moves,
-  arg_min(territoryid, _sdc_sequence) as first_territory,
-  arg_max(territoryid, _sdc_sequence) as last_territory
+  arg_min_null(territoryid, _sdc_sequence) as first_territory,
+  arg_max_null(territoryid, _sdc_sequence) as last_territory
 from s group by customerid
 having count(*) filter (where rn > 1 and prev is distinct from territoryid) > 0"""
 
