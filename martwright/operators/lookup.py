@@ -1,9 +1,17 @@
-"""Lookup joins that broadcast the lookup side only after checking its size.
+"""Lookup joins whose broadcast is decided by a size check.
 
-A lookup table (a dimension or a code table) is broadcast when its row count
-is at most `max_rows`; a bigger one takes a shuffle join, where adaptive
-execution can still switch to a broadcast from measured sizes and splits a
-skewed key (a hot product or customer) across several tasks.
+A lookup side is broadcast only when its size is known to be small:
+
+* `max_rows` given: the lookup side's rows are counted first (cheap for a
+  stored table, whose count comes from Parquet metadata) and it is broadcast
+  when there are at most `max_rows`; otherwise it takes a shuffle join.
+* `max_rows` omitted: no hint is given and adaptive query execution decides
+  at run time from the measured size of the lookup side's shuffle output
+  (`spark.sql.adaptive.autoBroadcastJoinThreshold`), falling back to a
+  sort-merge join whose skewed partitions (a hot product or customer) it
+  splits across several tasks.
+
+Either way nothing is broadcast without a measured bound.
 """
 
 from __future__ import annotations
@@ -11,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Broadcast at most this many lookup rows (a few tens of MB for a dimension).
+# Broadcast at most this many counted lookup rows (tens of MB for a dimension).
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
@@ -25,9 +33,9 @@ def lookup_join(
     right: DataFrame,
     on: str | list[str] | Column,
     how: str = "left",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """`left` joined to the lookup `right`, broadcasting `right` when it is small."""
-    if fits_broadcast(right, max_rows):
+    """`left` joined to the lookup `right`; see the module notes on broadcasting."""
+    if max_rows is not None and fits_broadcast(right, max_rows):
         right = F.broadcast(right)
     return left.join(right, on, how)

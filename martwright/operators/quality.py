@@ -49,24 +49,51 @@ class Check:
     check_name: str  # 'unique' or 'not_null'
 
 
-def _failures(df: DataFrame, check: Check) -> DataFrame:
-    if check.check_name == "not_null":
-        counted = df.agg(F.count_if(F.col(check.column_name).isNull()).alias("failures"))
-    elif check.check_name == "unique":
-        counted = unique(df, check.column_name).agg(F.count(F.lit(1)).alias("failures"))
-    else:
-        raise ValueError(f"unknown check {check.check_name!r}")
-    return counted.select(
-        F.lit(check.table_name).alias("table_name"),
-        F.lit(check.column_name).alias("column_name"),
-        F.lit(check.check_name).alias("check_name"),
+def _label(df: DataFrame, table: str, column: str, check: str) -> DataFrame:
+    return df.select(
+        F.lit(table).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.lit(check).alias("check_name"),
+        F.col("failures").cast("bigint").alias("failures"),
+    )
+
+
+def _not_null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """All not-null checks of one table in a single aggregate pass."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)])
+    pairs = ", ".join(f"'{c}', _n{i}" for i, c in enumerate(columns))
+    return counts.selectExpr(
+        f"'{table}' as table_name",
+        f"stack({len(columns)}, {pairs}) as (column_name, failures)",
+    ).select(
+        "table_name",
+        "column_name",
+        F.lit("not_null").alias("check_name"),
         F.col("failures").cast("bigint").alias("failures"),
     )
 
 
 def run_checks(tables: dict[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
-    """One row per check: table, column, check, failures and 'pass' or 'fail'."""
-    parts = [_failures(tables[c.table_name], c) for c in checks]
+    """One row per check: table, column, check, failures and 'pass' or 'fail'.
+
+    The not-null checks of a table share one aggregate pass over it; each
+    uniqueness check is one grouped count of its column.
+    """
+    checks = list(checks)
+    parts = []
+    not_null_by_table: dict[str, list[str]] = {}
+    for c in checks:
+        if c.check_name == "not_null":
+            not_null_by_table.setdefault(c.table_name, []).append(c.column_name)
+        elif c.check_name == "unique":
+            counted = unique(tables[c.table_name], c.column_name).agg(
+                F.count(F.lit(1)).alias("failures")
+            )
+            parts.append(_label(counted, c.table_name, c.column_name, "unique"))
+        else:
+            raise ValueError(f"unknown check {c.check_name!r}")
+    for table, columns in not_null_by_table.items():
+        parts.append(_not_null_counts(tables[table], table, columns))
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn(
         "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martwright.functions import calendar
+from martwright.operators.lookup import DEFAULT_BROADCAST_ROWS
 from martwright.plans import analytics, jobs
 from martwright.plans.checks import standing_checks, standing_relationships
 from martwright.plans.marts import Marts, run_date
@@ -221,6 +222,7 @@ def fct_sales_mart(spark: SparkSession, landed_dir: str) -> DataFrame:
         dims["dim_customer"],
         dims["dim_product"],
         dims["dim_territory"],
+        max_broadcast_rows=DEFAULT_BROADCAST_ROWS,
     )
     return _replace_mart(spark, fact, "fct_sales")
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import calendar
+from martwright.operators.lookup import DEFAULT_BROADCAST_ROWS
 from martwright.operators.quality import compare_tables
 from martwright.plans.checks import standing_checks
 from martwright.plans.marts import dim_customer, dim_product, dim_territory, fct_sales
@@ -74,6 +75,7 @@ def build_marts(
         stored["dim_customer"],
         stored["dim_product"],
         stored["dim_territory"],
+        max_broadcast_rows=DEFAULT_BROADCAST_ROWS,
     )
     warehouse.replace(fact, MARTS, "fct_sales")
     stored["fct_sales"] = warehouse.read(MARTS, "fct_sales")

@@ -89,11 +89,15 @@ def fct_sales(
     customers: DataFrame,
     products: DataFrame,
     territories: DataFrame,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Order lines of dated orders with customer, product and order-territory labels.
 
     Name and group follow the order's territory; the only territory id kept is
     the customer's, renamed before the join so the keys cannot be confused.
+    With `max_broadcast_rows`, each dimension is counted and broadcast when it
+    is within the bound (use it when the dimensions are stored tables);
+    otherwise adaptive execution picks the join from measured sizes.
     """
     o = orders.select(
         "order_id",
@@ -135,9 +139,10 @@ def fct_sales(
         F.col("territory_id").alias("_t_territory_id"), "territory_name", "sales_group"
     )
     fact = o.join(od, "order_id", "inner")
-    fact = lookup_join(fact, c, F.col("customer_id") == F.col("_c_customer_id"))
-    fact = lookup_join(fact, p, F.col("product_id") == F.col("_p_product_id"))
-    fact = lookup_join(fact, t, F.col("_order_territory_id") == F.col("_t_territory_id"))
+    n = max_broadcast_rows
+    fact = lookup_join(fact, c, F.col("customer_id") == F.col("_c_customer_id"), max_rows=n)
+    fact = lookup_join(fact, p, F.col("product_id") == F.col("_p_product_id"), max_rows=n)
+    fact = lookup_join(fact, t, F.col("_order_territory_id") == F.col("_t_territory_id"), max_rows=n)
     return fact.select(*FACT_COLUMNS)
 
 

@@ -114,8 +114,8 @@ def stg_production_product(
     """Products with their subcategory and category flattened in.
 
     The hierarchy ids come from the lookup rows, so a dangling id becomes NULL
-    with the names that depend on it. Both lookup tables have a fixed, small
-    size and are broadcast after a row-count check.
+    with the names that depend on it. The two lookup tables are small; adaptive
+    execution broadcasts them once their measured size is known.
     """
     sub = subcategory.select(
         F.col("productsubcategoryid").alias("subcategory_id"),
