@@ -380,3 +380,15 @@ def gold_sales_for_territory(
         .groupBy(F.trunc("order_date", "month").alias("month_start"))
         .agg(_net().alias("net_sales"), F.count_distinct("order_id").alias("orders"))
     )
+
+
+# Monthly net sales and orders of one territory in an inclusive date range,
+# over a gold sales fact; `:territory`, `:start` and `:end` are parameters.
+TERRITORY_MONTHLY_SALES_SQL = """
+select trunc(order_date, 'MM') as month_start,
+       cast(sum(line_total) as decimal(38,8)) as net_sales,
+       count(distinct order_id) as orders
+from {fct_sales}
+where territory_name = :territory and order_date between :start and :end
+group by trunc(order_date, 'MM')
+"""

@@ -138,9 +138,14 @@ def hot_key_share(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def gold_sales_for_territory(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Monthly sales of the 'Southbrook' territory in 2023-2024."""
-    return analytics.gold_sales_for_territory(
-        fct_sales(spark, landed_dir), "Southbrook", dt.date(2023, 1, 1), dt.date(2024, 12, 31)
+    """Monthly sales of the 'Southbrook' territory in 2023-2024, as parameterised SQL."""
+    from martwright.sources.warehouse import query_gold
+
+    return query_gold(
+        spark,
+        analytics.TERRITORY_MONTHLY_SALES_SQL,
+        {"territory": "Southbrook", "start": dt.date(2023, 1, 1), "end": dt.date(2024, 12, 31)},
+        fct_sales=fct_sales(spark, landed_dir),
     )
 
 

@@ -93,3 +93,12 @@ class Warehouse:
         """Replace a table and return (column count, rows written)."""
         rows = self.replace(df, namespace, name)
         return len(df.columns), rows
+
+
+def query_gold(spark: SparkSession, sql: str, args: dict | None = None, **tables: DataFrame) -> DataFrame:
+    """Run parameterised SQL over published tables.
+
+    Values are bound as named parameters (`:name`), never spliced into the
+    text; DataFrames passed by keyword are referenced as `{name}` in the text.
+    """
+    return spark.sql(sql, args=args or {}, **tables)
