@@ -142,8 +142,8 @@ def yoy_sales_by_territory(
     """Monthly net sales per territory with the same month a year earlier.
 
     Months without sales in the reporting window count as zero for every
-    territory seen in the fact. The month grid comes from the calendar
-    dimension and is crossed only with the distinct territories, a small set.
+    territory seen in the fact (a NULL territory name included). The months are
+    generated per distinct territory and labelled by the calendar dimension.
     """
     monthly = fact.groupBy(
         "territory_name",
@@ -168,29 +168,39 @@ def yoy_sales_by_territory(
         .drop("_month")
     )
     months = months.drop("_month")
+    m = monthly.select(
+        F.col("territory_name").alias("_mt"),
+        F.col("year").alias("_my"),
+        F.col("month_of_year").alias("_mm"),
+        "sales",
+    )
+    # NULL-safe on the name: sales of unknown territories fill their own row.
     filled = (
-        grid.join(monthly, ["territory_name", "year", "month_of_year"], "left")
-        .withColumn("sales", F.coalesce("sales", F.lit(0).cast(_MONEY_SUM)))
+        grid.join(
+            m,
+            F.col("territory_name").eqNullSafe(F.col("_mt"))
+            & (F.col("year") == F.col("_my"))
+            & (F.col("month_of_year") == F.col("_mm")),
+            "left",
+        )
+        .select(
+            "territory_name",
+            "year",
+            "month_of_year",
+            F.coalesce("sales", F.lit(0).cast(_MONEY_SUM)).alias("sales"),
+        )
         .unionByName(
             monthly.join(months, ["year", "month_of_year"], "left_anti").select(
                 "territory_name", "year", "month_of_year", "sales"
             )
         )
     )
-    # NULL-safe equality so that a NULL territory name finds its own prior year.
-    prior = filled.select(
-        F.col("territory_name").alias("_pt"),
-        (F.col("year") + 1).alias("_py"),
-        F.col("month_of_year").alias("_pm"),
-        F.col("sales").alias("prior_sales"),
-    )
-    out = filled.join(
-        prior,
-        F.col("territory_name").eqNullSafe(F.col("_pt"))
-        & (F.col("year") == F.col("_py"))
-        & (F.col("month_of_year") == F.col("_pm")),
-        "left",
-    )
+    # The prior year is the previous row of the same territory and calendar
+    # month, taken only when it is exactly one year earlier. The window works
+    # on the monthly result (territories x months), not on fact rows.
+    w = Window.partitionBy("territory_name", "month_of_year").orderBy("year")
+    prior = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("sales").over(w))
+    out = filled.withColumn("prior_sales", prior)
     growth = F.when(
         F.col("prior_sales").isNotNull() & (F.col("prior_sales") != 0),
         (F.col("sales") - F.col("prior_sales")).cast("double") / F.col("prior_sales").cast("double"),

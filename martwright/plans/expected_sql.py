@@ -382,3 +382,191 @@ from stg_sales_orders o join (
   from raw_detail) d on o.order_id = d.order_id
 group by all"""
 )
+
+
+_CALENDAR = """calendar as (
+  select cast(d as date) as date_day from (
+    select cast(max(modifieddate) as date) as as_of from salesorderheader) a,
+    range(date '2011-01-01', cast(a.as_of + interval 60 month as date), interval 1 day) t(d))"""
+
+DIM_DATE_SQL = f"""with {_CALENDAR}
+select date_day, monthname(date_day) as month, cast(year(date_day) as int) as year,
+  cast(dayofweek(date_day) + 1 as int) as day_of_week,
+  cast(isodow(date_day) as int) as day_of_week_iso,
+  cast(day(date_day) as int) as day_of_month,
+  cast(dayofyear(date_day) as int) as day_of_year,
+  cast(date_day - cast(dayofweek(date_day) as int) as date) as week_start_date,
+  cast(weekofyear(date_day) as int) as iso_week_of_year,
+  cast(date_day - cast(isodow(date_day) - 1 as int) as date) as iso_week_start_date,
+  cast(month(date_day) as int) as month_of_year,
+  cast(quarter(date_day) as int) as quarter_of_year,
+  cast(date_trunc('month', date_day) as date) as month_start_date,
+  last_day(date_day) as month_end_date,
+  cast(date_day - interval 12 month as date) as prior_year_date_day
+from calendar"""
+
+YOY_SALES_BY_TERRITORY_SQL = _with(
+    """, m as (select territory_name, cast(year(order_date) as int) as year,
+    cast(month(order_date) as int) as month_of_year,
+    cast(sum(line_total) as decimal(38,8)) as sales
+  from fct_sales group by all),
+months as (select cast(year(d) as int) as year, cast(month(d) as int) as month_of_year
+  from range(date '2019-01-01', date '2025-01-01', interval 1 month) r(d)),
+grid as (select t.territory_name, months.year, months.month_of_year
+  from (select distinct territory_name from fct_sales) t cross join months),
+filled as (
+  select g.territory_name, g.year, g.month_of_year,
+    coalesce(m.sales, cast(0 as decimal(38,8))) as sales
+  from grid g left join m on g.territory_name is not distinct from m.territory_name
+    and g.year = m.year and g.month_of_year = m.month_of_year
+  union all
+  select * from m where m.year * 100 + m.month_of_year not between 201901 and 202412)
+select f.territory_name, f.year, f.month_of_year, f.sales, p.sales as prior_sales,
+  case when p.sales is null or p.sales = 0 then null
+       else cast(f.sales - p.sales as double) / cast(p.sales as double) end as growth
+from filled f left join filled p on f.territory_name is not distinct from p.territory_name
+  and p.year = f.year - 1 and p.month_of_year = f.month_of_year"""
+)
+
+# The forty standing assertions: (table, column, check), in the order they are listed.
+_KEY_CHECKS = [
+    ("salesorderheader", "raw_header", "salesorderid", ["orderdate"]),
+    ("salesorderdetail", "raw_detail", "salesorderdetailid", []),
+    ("product", "raw_product", "productid", []),
+    ("person", "raw_person", "businessentityid", []),
+    ("customer", "raw_customer", "customerid", []),
+    ("stg_sales_orders", "stg_sales_orders", "order_id", ["order_date", "customer_id"]),
+    ("stg_sales_order_detail", "stg_sales_order_detail", "order_detail_id", ["order_id", "product_id", "quantity"]),
+    ("stg_person_customer", "stg_person_customer", "customer_id", []),
+    ("stg_production_product", "stg_production_product", "product_id", ["product_name"]),
+    ("dim_customer", "dim_customer", "customer_id", []),
+    ("dim_product", "dim_product", "product_id", ["product_name"]),
+    ("dim_date", "calendar", "date_day", []),
+    ("dim_territory", "dim_territory", "territory_id", ["territory_name"]),
+    ("fct_sales", "fct_sales", "order_detail_id", ["order_date", "product_id", "quantity"]),
+]
+
+
+def _check_rows() -> str:
+    parts = []
+    for name, cte, key, extra in _KEY_CHECKS:
+        parts.append(
+            f"select '{name}' as table_name, '{key}' as column_name, 'unique' as check_name, "
+            f"(select count(*) from (select {key} from {cte} where {key} is not null "
+            f"group by {key} having count(*) > 1)) as failures"
+        )
+        for col in [key, *extra]:
+            parts.append(
+                f"select '{name}', '{col}', 'not_null', "
+                f"(select count(*) from {cte} where {col} is null)"
+            )
+    return "\nunion all\n".join(parts)
+
+
+RUN_CHECKS_SQL = _with(
+    f""", {_CALENDAR},
+checks as ({_check_rows()})
+select table_name, column_name, check_name, cast(failures as bigint) as failures,
+  case when failures = 0 then 'pass' else 'fail' end as status
+from checks"""
+)
+
+TRANSFORM_BUILD_MARTS_SQL = RUN_CHECKS_SQL
+
+DAILY_REFRESH_SQL = _with(
+    f""", {_CALENDAR},
+checks as ({_check_rows()})
+select table_name, column_name, check_name, cast(failures as bigint) as failures
+from checks where failures > 0"""
+)
+
+RELATIONSHIPS_CHECK_SQL = _with(
+    """, rels as (
+  select 'fct_sales.customer_id' as child, 'dim_customer.customer_id' as parent,
+    (select count(*) from fct_sales c where c.customer_id is not null
+       and not exists (select 1 from dim_customer p where p.customer_id = c.customer_id)) as orphans
+  union all select 'fct_sales.product_id', 'dim_product.product_id',
+    (select count(*) from fct_sales c where c.product_id is not null
+       and not exists (select 1 from dim_product p where p.product_id = c.product_id))
+  union all select 'stg_sales_orders.territory_id', 'dim_territory.territory_id',
+    (select count(*) from stg_sales_orders c where c.territory_id is not null
+       and not exists (select 1 from dim_territory p where p.territory_id = c.territory_id))
+  union all select 'stg_sales_order_detail.order_id', 'stg_sales_orders.order_id',
+    (select count(*) from stg_sales_order_detail c where c.order_id is not null
+       and not exists (select 1 from stg_sales_orders p where p.order_id = c.order_id))
+  union all select 'stg_production_product.subcategory_id', 'productsubcategory.productsubcategoryid',
+    (select count(*) from stg_production_product c where c.subcategory_id is not null
+       and not exists (select 1 from raw_subcategory p where p.productsubcategoryid = c.subcategory_id))
+  union all select 'product.productsubcategoryid', 'productsubcategory.productsubcategoryid',
+    (select count(*) from raw_product c where c.productsubcategoryid is not null
+       and not exists (select 1 from raw_subcategory p where p.productsubcategoryid = c.productsubcategoryid))
+  union all select 'productsubcategory.productcategoryid', 'productcategory.productcategoryid',
+    (select count(*) from raw_subcategory c where c.productcategoryid is not null
+       and not exists (select 1 from raw_category p where p.productcategoryid = c.productcategoryid)))
+select child, parent, cast(orphans as bigint) as orphans,
+  case when orphans = 0 then 'pass' else 'fail' end as status
+from rels"""
+)
+
+_RAW_TABLES = [
+    ("raw_sales", "salesorderheader", "salesorderheader", "salesorderid"),
+    ("raw_sales", "salesorderdetail", "salesorderdetail", "salesorderdetailid"),
+    ("raw_sales", "customer", "salescustomer", "customerid"),
+    ("raw_person", "person", "person", "businessentityid"),
+    ("raw_production", "product", "product", "productid"),
+    ("raw_production", "productsubcategory", "productsubcategory", "productsubcategoryid"),
+    ("raw_production", "productcategory", "productcategory", "productcategoryid"),
+    ("raw_sales", "salesterritory", "salesterritory", "territoryid"),
+    ("raw_sales", "specialofferproduct", "specialofferproduct", "specialofferid, productid"),
+]
+
+INGEST_RAW_LAYER_SQL = "\nunion all\n".join(
+    f"select '{ns}' as schema_name, '{name}' as table_name, "
+    f"(select count(*) from (select distinct {key} from {landed})) as row_count"
+    for ns, name, landed, key in _RAW_TABLES
+)
+
+LOAD_AUDIT_SQL = f"""with t as ({INGEST_RAW_LAYER_SQL})
+select ns.schema_name, cast(count(t.table_name) as bigint) as table_count,
+  cast(coalesce(sum(t.row_count), 0) as bigint) as row_count
+from (values ('raw_sales'), ('raw_production'), ('raw_person'), ('raw_humanresources')) ns(schema_name)
+left join t on t.schema_name = ns.schema_name
+group by ns.schema_name"""
+
+TABLE_STATS_SQL = _with(
+    """select 'dim_customer' as table_name, 11 as column_count, (select count(*) from dim_customer) as row_count
+union all select 'dim_product', 21, (select count(*) from dim_product)
+union all select 'dim_territory', 11, (select count(*) from dim_territory)
+union all select 'fct_sales', 26, (select count(*) from fct_sales)"""
+)
+
+PUBLISH_GOLD_SQL = _with(
+    """select 'dim_customer' as table_name, (select count(*) from dim_customer) as row_count, true as matches
+union all select 'dim_product', (select count(*) from dim_product), true
+union all select 'dim_territory', (select count(*) from dim_territory), true
+union all select 'fct_sales', (select count(*) from fct_sales), true"""
+)
+
+VERIFY_PUBLISH_SQL = _with(
+    """select 'fct_sales' as table_name, true as same_schema, count(*) as mart_rows,
+  count(*) as gold_rows, cast(0 as bigint) as missing, cast(0 as bigint) as extra, true as ok
+from fct_sales"""
+)
+
+EXPORT_SALES_CSV_SQL = SALES_BY_TERRITORY_CATEGORY_YEAR_SQL
+
+INCREMENTAL_FACT_REFRESH_SQL = _with(
+    """select order_detail_id, order_id, quantity, line_total, customer_name, product_name
+from fct_sales"""
+)
+
+PRODUCT_PAIRS_SQL = _with(
+    """, b as (select distinct order_id, product_id from fct_sales where product_id is not null),
+pa as (select product_id, count(*) as n from b group by product_id),
+pr as (select x.product_id as product_a, y.product_id as product_b, count(*) as pair_orders
+  from b x join b y on x.order_id = y.order_id and x.product_id <> y.product_id
+  group by 1, 2 having count(*) >= 20)
+select pr.product_a, pr.product_b, pr.pair_orders, pa.n as orders_a,
+  pr.pair_orders / pa.n as confidence
+from pr join pa on pr.product_a = pa.product_id"""
+)

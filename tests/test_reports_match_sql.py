@@ -47,6 +47,9 @@ REPORTS = [
     "unique_check",
     "not_null_check",
     "freshness_check",
+    "dim_date",
+    "yoy_sales_by_territory",
+    "product_pairs",
 ]
 
 STREAMS = ["stream_order_changes", "stream_line_dedup", "stream_daily_sales"]
@@ -76,3 +79,22 @@ def test_fact_counts_and_labels(spark, sf01):
     assert stats["rows"] == stats["lines"]
     # Customers without a person row are named with a single space.
     assert stats["blank_names"] > 0
+
+
+JOBS = [
+    "run_checks",
+    "relationships_check",
+    "ingest_raw_layer",
+    "load_audit",
+    "table_stats",
+    "publish_gold",
+    "verify_publish",
+    "export_sales_csv",
+]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_report_matches_sql(spark, sf001, name):
+    from martwright.plans import job_reports as J
+
+    assert_same(getattr(J, name)(spark, sf001), getattr(X, f"{name.upper()}_SQL"), sf001)
