@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martwright.functions.columns import EXACT, line_discount
+from martwright.session import ensure_checkpoint_dir
 
 _MONEY_SUM = T.DecimalType(38, 8)
 
@@ -145,11 +146,18 @@ def yoy_sales_by_territory(
     territory seen in the fact (a NULL territory name included). The months are
     generated per distinct territory and labelled by the calendar dimension.
     """
-    monthly = fact.groupBy(
-        "territory_name",
-        F.year("order_date").alias("year"),
-        F.month("order_date").alias("month_of_year"),
-    ).agg(_net().alias("sales"))
+    # The monthly totals (territories x months, small at any scale) feed three
+    # branches below; a reliable checkpoint computes the fact once.
+    ensure_checkpoint_dir(fact.sparkSession)
+    monthly = (
+        fact.groupBy(
+            "territory_name",
+            F.year("order_date").alias("year"),
+            F.month("order_date").alias("month_of_year"),
+        )
+        .agg(_net().alias("sales"))
+        .checkpoint()
+    )
     months = calendar.where(
         (F.col("date_day") >= F.lit(first_month))
         & (F.col("date_day") < F.add_months(F.lit(last_month), 1))
@@ -158,7 +166,7 @@ def yoy_sales_by_territory(
     # Each territory seen in the fact gets every month of the window; the
     # months are generated per territory row, then labelled by the calendar.
     grid = (
-        fact.select("territory_name")
+        monthly.select("territory_name")
         .distinct()
         .withColumn(
             "_month",
