@@ -35,18 +35,22 @@ def sales_by_territory_category_year(fact: DataFrame) -> DataFrame:
 
 
 def order_level_totals(fact: DataFrame) -> DataFrame:
-    """One row per order: header amounts once, line count and exact line sum."""
-    return fact.groupBy("order_id").agg(
-        F.first("order_date").alias("order_date"),
-        F.first("order_channel").alias("order_channel"),
-        F.first("customer_id").alias("customer_id"),
-        F.first("subtotal").alias("subtotal"),
-        F.first("tax_amount").alias("tax_amount"),
-        F.first("freight").alias("freight"),
-        F.first("total_due").alias("total_due"),
-        F.count(F.lit(1)).alias("line_count"),
-        _net().alias("lines_total"),
-    )
+    """One row per order: header amounts once, line count and exact line sum.
+
+    Header columns repeat unchanged on every line of an order, so they are
+    grouping keys next to the order id; the aggregation then only counts and
+    sums and stays a hash aggregation with a map-side partial step.
+    """
+    return fact.groupBy(
+        "order_id",
+        "order_date",
+        "order_channel",
+        "customer_id",
+        "subtotal",
+        "tax_amount",
+        "freight",
+        "total_due",
+    ).agg(F.count(F.lit(1)).alias("line_count"), _net().alias("lines_total"))
 
 
 def header_line_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -80,9 +84,10 @@ def top_products_by_revenue(fact: DataFrame, top: int = 10) -> DataFrame:
     Sales are aggregated per (year, product) first; only that small result is
     ranked, and Spark applies the rank limit before the window's shuffle.
     """
-    per_product = fact.groupBy(F.year("order_date").alias("order_year"), "product_id").agg(
-        _net().alias("net_sales"), F.max("product_name").alias("product_name")
-    )
+    # A product's name is the same on all its lines, so it is a grouping key.
+    per_product = fact.groupBy(
+        F.year("order_date").alias("order_year"), "product_id", "product_name"
+    ).agg(_net().alias("net_sales"))
     w = Window.partitionBy("order_year").orderBy(F.desc("net_sales"), F.asc("product_id"))
     return (
         per_product.withColumn("rank", F.row_number().over(w))
@@ -279,10 +284,10 @@ def territory_mismatch(orders: DataFrame, fact: DataFrame) -> DataFrame:
 
 def customer_order_summary(fact: DataFrame, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
     """Per customer: first and last order date, distinct orders, net sales, recency."""
+    # The customer's name is the same on all its lines, so it is a grouping key.
     return (
-        fact.groupBy("customer_id")
+        fact.groupBy("customer_id", "customer_name")
         .agg(
-            F.max("customer_name").alias("customer_name"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
             F.count_distinct("order_id").alias("orders"),

@@ -31,6 +31,17 @@ def dim_customer(stg_person_customer: DataFrame) -> DataFrame:
     return _current_row(stg_person_customer, "customer_id")
 
 
+def customer_lookup(stg_person_customer: DataFrame) -> DataFrame:
+    """The customer dimension's columns the fact needs, without demographics.
+
+    The staging model has one row per customer (the raw layer keeps one row
+    per key on both sides of its join), so the dimension's tie-break never
+    decides and dropping demographics first cannot change which row is kept.
+    It spares the fact the JSON validation of every person's survey text.
+    """
+    return _current_row(stg_person_customer.drop("demographics"), "customer_id")
+
+
 def dim_product(stg_production_product: DataFrame) -> DataFrame:
     """Current row per product; `valid_from` is the load time of that row."""
     return _current_row(stg_production_product, "product_id")
@@ -175,7 +186,7 @@ class Marts:
         return fct_sales(
             self.staging.orders(),
             self.staging.order_detail(),
-            self.dim_customer(),
+            customer_lookup(self.staging.person_customer()),
             self.dim_product(),
             self.dim_territory(),
         )
