@@ -13,9 +13,11 @@ def product_pairs(
     baskets: pair count, baskets holding a, and confidence = pairs / baskets(a).
 
     A pair can only reach the support if both items do, so items below it are
-    dropped before the self-join (the a-priori rule). The self-join is keyed
-    by basket, whose size is bounded by an order's line count, and the pair
-    counts are aggregated map-side before their shuffle.
+    dropped before the self-join (the a-priori rule), and each basket is
+    reduced to distinct items first. A basket therefore emits at most F x F
+    pairs, F being the number of frequent items, however many lines it has;
+    adaptive execution splits a skewed basket's partition across tasks, and
+    the pair counts are aggregated map-side before their shuffle.
     """
     distinct = baskets.where(F.col(item).isNotNull()).select(basket, item).distinct()
     per_item = distinct.groupBy(item).agg(F.count(F.lit(1)).alias("orders_a"))

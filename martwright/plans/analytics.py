@@ -302,28 +302,22 @@ def customer_order_summary(fact: DataFrame, as_of: dt.date = dt.date(2025, 1, 1)
 def rfm_segments(summary: DataFrame) -> DataFrame:
     """Recency, frequency and monetary quintile scores (1 to 5) per customer.
 
-    Quintiles are positions in a global order, so each score needs one sort of
-    the per-customer summary (one row per customer, not per line); `ntile`
-    gives earlier groups the extra rows.
+    Each score is an exact NTILE(5) over all customers. Instead of a window
+    without partitions (all customers in one task), each order is ranked with
+    a range-partitioned sort and per-partition offsets.
     """
-    def score(order):
-        return F.ntile(5).over(Window.orderBy(*order))
+    from martwright.operators.ranking import global_ntile
 
-    return (
-        summary.select(
-            "customer_id",
-            score([F.desc("recency_days"), F.asc("customer_id")]).alias("r_score"),
-            score([F.asc("orders"), F.asc("customer_id")]).alias("f_score"),
-            score([F.asc("net_sales"), F.asc("customer_id")]).alias("m_score"),
-        )
-        .withColumn("rfm", F.col("r_score") * 100 + F.col("f_score") * 10 + F.col("m_score"))
-        .select(
-            "customer_id",
-            F.col("r_score").cast("int"),
-            F.col("f_score").cast("int"),
-            F.col("m_score").cast("int"),
-            F.col("rfm").cast("int"),
-        )
+    base = summary.select("customer_id", "recency_days", "orders", "net_sales")
+    scored = global_ntile(base, [F.desc("recency_days"), F.asc("customer_id")], 5, "r_score")
+    scored = global_ntile(scored, [F.asc("orders"), F.asc("customer_id")], 5, "f_score")
+    scored = global_ntile(scored, [F.asc("net_sales"), F.asc("customer_id")], 5, "m_score")
+    return scored.select(
+        "customer_id",
+        "r_score",
+        "f_score",
+        "m_score",
+        (F.col("r_score") * 100 + F.col("f_score") * 10 + F.col("m_score")).cast("int").alias("rfm"),
     )
 
 
