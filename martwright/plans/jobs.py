@@ -32,7 +32,6 @@ MARTS = "marts"
 GOLD = "gold"
 AUDIT = "audit"
 PUBLISHED_TABLES = ("dim_customer", "dim_product", "dim_territory", "fct_sales")
-DIMENSIONS = ("dim_customer", "dim_product", "dim_territory", "dim_date")
 
 
 def _raw_tables(raw: RawLayer) -> dict[str, DataFrame]:

@@ -190,8 +190,3 @@ class Marts:
             self.dim_product(),
             self.dim_territory(),
         )
-
-
-def sales_fact(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """The sales fact built straight from a folder of landed tables."""
-    return Marts(RawLayer.from_landed(spark, landed_dir)).fct_sales()

@@ -101,12 +101,6 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> D
     return latest_delivery(merged, keys)
 
 
-def raw_table_from_landed(landed: DataFrame, table: str) -> DataFrame:
-    """Current state of a landed table in its raw-layer shape (nested records flattened)."""
-    current = latest_delivery(landed, PRIMARY_KEYS[table])
-    return flatten(current) if table == "person" else current
-
-
 def load_raw_layer(
     spark: SparkSession,
     landed_dir: str,

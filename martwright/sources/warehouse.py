@@ -89,11 +89,6 @@ class Warehouse:
         writer.saveAsTable(f"`{namespace}`.`{name}`")
         return int(obs.get["rows"])
 
-    def replace_with_stats(self, df: DataFrame, namespace: str, name: str) -> tuple[int, int]:
-        """Replace a table and return (column count, rows written)."""
-        rows = self.replace(df, namespace, name)
-        return len(df.columns), rows
-
 
 def query_gold(spark: SparkSession, sql: str, args: dict | None = None, **tables: DataFrame) -> DataFrame:
     """Run parameterised SQL over published tables.

@@ -212,3 +212,26 @@ def test_approximate_reports_within_tolerance(spark, sf01):
             assert pid in hitters and abs(hitters[pid] - c) <= 0.005 * n
         if c < 0.005 * n:
             assert pid not in hitters
+
+
+@pytest.mark.parametrize("n", [1, 4, 5, 7, 103])
+def test_global_ntile_equals_window_ntile(spark, n):
+    from pyspark.sql import Window
+
+    from martwright.operators.ranking import global_ntile, global_rank
+
+    rnd = random.Random(n)
+    df = spark.createDataFrame([(i, rnd.randrange(5)) for i in range(n)], "id long, v long")
+    order = [F.desc("v"), F.asc("id")]
+    got = {r["id"]: r["t"] for r in global_ntile(df, order, 5, "t", partitions=3).collect()}
+    want = {
+        r["id"]: r["t"]
+        for r in df.select("id", F.ntile(5).over(Window.orderBy(*order)).alias("t")).collect()
+    }
+    assert got == want
+    ranks = {r["id"]: r["_rank"] for r in global_rank(df, order, partitions=4).collect()}
+    expected = {
+        r["id"]: r["rn"]
+        for r in df.select("id", F.row_number().over(Window.orderBy(*order)).alias("rn")).collect()
+    }
+    assert ranks == expected
