@@ -179,11 +179,11 @@ def incremental_fact_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
     )
 
 
-# Marts written to the session's warehouse ----------------------------------
+# Marts written to a fresh warehouse ----------------------------------------
 
 
-def _replace_mart(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    warehouse = Warehouse.default(spark)
+def _replace_mart(spark: SparkSession, df: DataFrame, name: str, warehouse: Warehouse | None = None) -> DataFrame:
+    warehouse = warehouse or fresh_warehouse(spark)
     warehouse.replace(df, jobs.MARTS, name, reads_target=False)
     return warehouse.read(jobs.MARTS, name)
 
@@ -210,11 +210,12 @@ def fct_sales_mart(spark: SparkSession, landed_dir: str) -> DataFrame:
     replace the stored fact table."""
     from martwright.plans.marts import fct_sales
 
+    warehouse = fresh_warehouse(spark)
     m = Marts(RawLayer.from_landed(spark, landed_dir))
     dims = {
-        "dim_customer": dim_customer_mart(spark, landed_dir),
-        "dim_product": dim_product_mart(spark, landed_dir),
-        "dim_territory": dim_territory_mart(spark, landed_dir),
+        "dim_customer": _replace_mart(spark, m.dim_customer(), "dim_customer", warehouse),
+        "dim_product": _replace_mart(spark, m.dim_product(), "dim_product", warehouse),
+        "dim_territory": _replace_mart(spark, m.dim_territory(), "dim_territory", warehouse),
     }
     fact = fct_sales(
         m.staging.orders(),
@@ -224,14 +225,14 @@ def fct_sales_mart(spark: SparkSession, landed_dir: str) -> DataFrame:
         dims["dim_territory"],
         max_broadcast_rows=DEFAULT_BROADCAST_ROWS,
     )
-    return _replace_mart(spark, fact, "fct_sales")
+    return _replace_mart(spark, fact, "fct_sales", warehouse)
 
 
 def validate_demographics(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Quarantine persons whose demographics is not valid JSON into a table of its own."""
     from martwright.plans.staging import invalid_demographics
 
-    warehouse = Warehouse.default(spark)
+    warehouse = fresh_warehouse(spark)
     bad = invalid_demographics(RawLayer.from_landed(spark, landed_dir).table("person"))
     warehouse.replace(bad, jobs.AUDIT, "invalid_demographics", reads_target=False)
     return warehouse.read(jobs.AUDIT, "invalid_demographics")
@@ -243,7 +244,7 @@ def stg_person_customer(spark: SparkSession, landed_dir: str) -> DataFrame:
     from martwright.plans.staging import customers_with_invalid_demographics
 
     raw = RawLayer.from_landed(spark, landed_dir)
-    warehouse = Warehouse.default(spark)
+    warehouse = fresh_warehouse(spark)
     report = customers_with_invalid_demographics(raw.table("salescustomer"), raw.table("person"))
     warehouse.replace(report, jobs.AUDIT, "customers_invalid_demographics", reads_target=False)
     return Marts(raw).staging.person_customer()
