@@ -167,8 +167,12 @@ def sales_forecast(monthly: DataFrame, territories: DataFrame, horizon: int = 6)
         "intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n")
     )
     trend = F.col("intercept") + F.col("slope") * F.col("x")
+    # Orders without a territory form a group of their own, so the joins on
+    # the territory id are NULL-safe.
+    coef = fit.select(F.col("territory_id").alias("_tid"), "slope", "intercept")
     seasonal = (
-        m.join(fit.select("territory_id", "slope", "intercept"), "territory_id")
+        m.join(coef, m["territory_id"].eqNullSafe(coef["_tid"]))
+        .drop("_tid")
         .where(trend > 0)
         .groupBy("territory_id", F.month("month_start").alias("month_of_year"))
         .agg(F.avg(F.col("y") / trend).alias("season"))
@@ -190,7 +194,11 @@ def sales_forecast(monthly: DataFrame, territories: DataFrame, horizon: int = 6)
     ).groupBy("territory_id").agg(F.max("territory_name").alias("territory_name"))
     return (
         future.withColumn("month_of_year", F.month("month_start"))
-        .join(seasonal, ["territory_id", "month_of_year"], "left")
+        .join(
+            seasonal.withColumnRenamed("territory_id", "_sid").withColumnRenamed("month_of_year", "_sm"),
+            F.col("territory_id").eqNullSafe(F.col("_sid")) & (F.col("month_of_year") == F.col("_sm")),
+            "left",
+        )
         .join(names, "territory_id", "left")
         .select(
             "territory_id",
