@@ -224,6 +224,7 @@ def fct_sales_mart(spark: SparkSession, landed_dir: str) -> DataFrame:
         dims["dim_product"],
         dims["dim_territory"],
         max_broadcast_rows=DEFAULT_BROADCAST_ROWS,
+        hot=m.hot_keys(),
     )
     return _replace_mart(spark, fact, "fct_sales", warehouse)
 

@@ -20,7 +20,7 @@ from martwright.functions import calendar
 from martwright.operators.lookup import DEFAULT_BROADCAST_ROWS
 from martwright.operators.quality import compare_tables
 from martwright.plans.checks import standing_checks
-from martwright.plans.marts import dim_customer, dim_product, dim_territory, fct_sales
+from martwright.plans.marts import dim_customer, dim_product, dim_territory, fact_hot_keys, fct_sales
 from martwright.plans.staging import Staging, invalid_demographics
 from martwright.schemas import RAW_LOCATIONS
 from martwright.session import path_exists
@@ -75,6 +75,7 @@ def build_marts(
         stored["dim_product"],
         stored["dim_territory"],
         max_broadcast_rows=DEFAULT_BROADCAST_ROWS,
+        hot=_hot_keys(raw),
     )
     warehouse.replace(fact, MARTS, "fct_sales")
     stored["fct_sales"] = warehouse.read(MARTS, "fct_sales")
@@ -83,6 +84,13 @@ def build_marts(
     return {**_raw_tables(raw), **stg, **stored}
 
 
+def _hot_keys(raw: RawLayer) -> dict[str, DataFrame]:
+    """Hot fact keys, from the landed tables when the raw layer has them."""
+    if raw.landed_dir is not None:
+        return fact_hot_keys(raw.landed("salesorderheader"), raw.landed("salesorderdetail"))
+    return fact_hot_keys(raw.table("salesorderheader"), raw.table("salesorderdetail"))
+
+
 def transform_build_marts(
     spark: SparkSession, raw: RawLayer, warehouse: Warehouse, as_of: dt.date
 ) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions import calendar
 from martwright.operators.dedup import newest_load
-from martwright.operators.lookup import lookup_join
+from martwright.operators.lookup import fits_broadcast, lookup_join
+from martwright.operators.skew import DEFAULT_ROWS_PER_TASK, hot_keys, salted_join
 from martwright.plans.staging import Staging
 from martwright.sources.raw import RawLayer
 
@@ -101,6 +102,7 @@ def fct_sales(
     products: DataFrame,
     territories: DataFrame,
     max_broadcast_rows: int | None = None,
+    hot: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Order lines of dated orders with customer, product and order-territory labels.
 
@@ -109,6 +111,11 @@ def fct_sales(
     With `max_broadcast_rows`, each dimension is counted and broadcast when it
     is within the bound (use it when the dimensions are stored tables);
     otherwise adaptive execution picks the join from measured sizes.
+
+    `hot` maps `order_id`, `product_id` and `customer_id` to their hot keys
+    (see `operators.skew.hot_keys`); lines of a hot order, and lookups of a
+    hot product or customer that are not broadcast, are then split over
+    several tasks by salting.
     """
     o = orders.select(
         "order_id",
@@ -149,14 +156,43 @@ def fct_sales(
     t = territories.select(
         F.col("territory_id").alias("_t_territory_id"), "territory_name", "sales_group"
     )
-    fact = o.join(od, "order_id", "inner")
+    hot = hot or {}
     n = max_broadcast_rows
-    fact = lookup_join(fact, c, F.col("customer_id") == F.col("_c_customer_id"), max_rows=n)
-    fact = lookup_join(fact, p, F.col("product_id") == F.col("_p_product_id"), max_rows=n)
+    if "order_id" in hot:
+        fact = salted_join(od, o, "order_id", hot["order_id"], ["order_detail_id"], "inner")
+    else:
+        fact = o.join(od, "order_id", "inner")
+
+    def lookup(fact: DataFrame, dim: DataFrame, key: str, dim_key: str) -> DataFrame:
+        if n is not None and fits_broadcast(dim, n):
+            return fact.join(F.broadcast(dim), F.col(key) == F.col(dim_key), "left")
+        if key in hot:
+            return salted_join(fact, dim, key, hot[key], ["order_detail_id"], "left", dim_key)
+        return lookup_join(fact, dim, F.col(key) == F.col(dim_key))
+
+    fact = lookup(fact, c, "customer_id", "_c_customer_id")
+    fact = lookup(fact, p, "product_id", "_p_product_id")
     fact = lookup_join(fact, t, F.col("_order_territory_id") == F.col("_t_territory_id"), max_rows=n)
     return fact.select(*FACT_COLUMNS)
 
 
+def fact_hot_keys(
+    header_landed: DataFrame,
+    detail_landed: DataFrame,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+) -> dict[str, DataFrame]:
+    """Hot orders, products and customers of the fact, estimated from the
+    landed tables (one sketch pass over each key column; counts of delivered
+    rows bound the counts of current rows from above)."""
+    return {
+        "order_id": hot_keys(detail_landed.select(F.col("salesorderid").alias("order_id")), "order_id", rows_per_task),
+        "product_id": hot_keys(detail_landed.select(F.col("productid").alias("product_id")), "product_id", rows_per_task),
+        "customer_id": hot_keys(
+            header_landed.select(F.col("customerid").alias("customer_id")), "customer_id", rows_per_task
+        ),
+    }
+
+
 def run_date(header_landed: DataFrame) -> dt.date:
     """The data's run date: the date part of the newest order modification."""
     value = header_landed.agg(F.max("modifieddate").alias("m")).first()["m"]
@@ -164,11 +200,24 @@ def run_date(header_landed: DataFrame) -> dt.date:
 
 
 class Marts:
-    """Dimensions and fact over one raw layer, built lazily."""
+    """Dimensions and fact over one raw layer, built lazily.
 
-    def __init__(self, raw: RawLayer):
+    With a landed folder behind the raw layer, the fact splits hot orders,
+    products and customers (more than `rows_per_task` delivered rows) over
+    several tasks.
+    """
+
+    def __init__(self, raw: RawLayer, rows_per_task: int = DEFAULT_ROWS_PER_TASK):
         self.raw = raw
         self.staging = Staging(raw)
+        self.rows_per_task = rows_per_task
+
+    def hot_keys(self) -> dict[str, DataFrame] | None:
+        if self.raw.landed_dir is None:
+            return None
+        return fact_hot_keys(
+            self.raw.landed("salesorderheader"), self.raw.landed("salesorderdetail"), self.rows_per_task
+        )
 
     def dim_customer(self) -> DataFrame:
         return dim_customer(self.staging.person_customer())
@@ -189,4 +238,5 @@ class Marts:
             customer_lookup(self.staging.person_customer()),
             self.dim_product(),
             self.dim_territory(),
+            hot=self.hot_keys(),
         )
