@@ -44,28 +44,31 @@ def attribute_moves(
 
 
 def value_intervals(
-    landed: DataFrame, key: str, value: str, sequence: str = SEQUENCE
+    landed: DataFrame, key: str, value: str | Sequence[str], sequence: str = SEQUENCE
 ) -> DataFrame:
-    """One validity interval per run of equal consecutive `value`s of a key.
+    """One validity interval per run of equal consecutive values of a key.
 
+    `value` is one column or several (compared together, NULL equal to NULL).
     valid_from is the sequence of the run's first version, valid_to that of the
     next run's first version (NULL for the current run).
     """
-    versions = landed.select(key, value, sequence).distinct()
+    values = [value] if isinstance(value, str) else list(value)
+    versions = landed.select(key, *values, sequence).distinct()
     w = Window.partitionBy(key).orderBy(sequence)
+    current = F.struct(*[F.col(v) for v in values])
     starts = (
         versions.withColumn(
             "_starts",
-            ~F.col(value).eqNullSafe(F.lag(value).over(w)) | F.lag(sequence).over(w).isNull(),
+            ~current.eqNullSafe(F.lag(current).over(w)) | F.lag(sequence).over(w).isNull(),
         )
         .where("_starts")
-        .select(key, value, F.col(sequence).alias("valid_from"))
+        .select(key, *values, F.col(sequence).alias("valid_from"))
     )
     w2 = Window.partitionBy(key).orderBy("valid_from")
     nxt = F.lead("valid_from").over(w2)
     return starts.select(
         key,
-        value,
+        *values,
         "valid_from",
         nxt.alias("valid_to"),
         nxt.isNull().alias("is_current"),

@@ -385,20 +385,6 @@ def hot_key_share(fact: DataFrame) -> DataFrame:
     return top("product_id", "product").unionByName(top("customer_id", "customer"))
 
 
-def gold_sales_for_territory(
-    fact: DataFrame, territory_name: str, start: dt.date, end: dt.date
-) -> DataFrame:
-    """Monthly net sales and distinct orders of one territory in an inclusive date range."""
-    return (
-        fact.where(
-            (F.col("territory_name") == F.lit(territory_name))
-            & F.col("order_date").between(F.lit(start), F.lit(end))
-        )
-        .groupBy(F.trunc("order_date", "month").alias("month_start"))
-        .agg(_net().alias("net_sales"), F.count_distinct("order_id").alias("orders"))
-    )
-
-
 # Monthly net sales and orders of one territory in an inclusive date range,
 # over a gold sales fact; `:territory`, `:start` and `:end` are parameters.
 TERRITORY_MONTHLY_SALES_SQL = """

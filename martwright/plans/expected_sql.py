@@ -570,3 +570,17 @@ select pr.product_a, pr.product_b, pr.pair_orders, pa.n as orders_a,
   pr.pair_orders / pa.n as confidence
 from pr join pa on pr.product_a = pa.product_id"""
 )
+
+CUSTOMER_HISTORY_SQL = """with d as (
+  select distinct customerid, personid, storeid, territoryid, accountnumber, _sdc_sequence
+  from salescustomer),
+s as (select *, lag(struct_pack(personid, storeid, territoryid, accountnumber))
+        over (partition by customerid order by _sdc_sequence) as prev,
+      row_number() over (partition by customerid order by _sdc_sequence) as rn
+  from d),
+v as (select customerid, personid, storeid, territoryid, accountnumber, _sdc_sequence as valid_from
+  from s where rn = 1
+     or prev is distinct from struct_pack(personid, storeid, territoryid, accountnumber))
+select *, lead(valid_from) over (partition by customerid order by valid_from) as valid_to,
+  lead(valid_from) over (partition by customerid order by valid_from) is null as is_current
+from v"""

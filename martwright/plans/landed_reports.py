@@ -249,6 +249,18 @@ def product_price_history(spark: SparkSession, landed_dir: str) -> DataFrame:
     )
 
 
+CUSTOMER_HISTORY_COLUMNS = ("personid", "storeid", "territoryid", "accountnumber")
+
+
+def customer_history(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Type-2 history of customers: one validity interval (in delivery
+    sequence) per run of unchanged person, store, territory and account number."""
+    from martwright.operators.history import value_intervals
+
+    landed = RawLayer.from_landed(spark, landed_dir).landed("salescustomer")
+    return value_intervals(landed, "customerid", list(CUSTOMER_HISTORY_COLUMNS))
+
+
 ANOMALY_TABLES = (
     "salesorderheader",
     "salesorderdetail",

@@ -50,6 +50,7 @@ REPORTS = [
     "dim_date",
     "yoy_sales_by_territory",
     "product_pairs",
+    "customer_history",
 ]
 
 STREAMS = ["stream_order_changes", "stream_line_dedup", "stream_daily_sales"]
