@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.ranking import with_next, with_previous
 from martwright.schemas import DELETED_AT, RECEIVED_AT, SEQUENCE
 
 
@@ -19,18 +20,20 @@ def attribute_moves(
     landed: DataFrame, key: str, attribute: str, sequence: str = SEQUENCE
 ) -> DataFrame:
     """Keys whose consecutive versions change `attribute`, with the move count
-    and the first and last values (NULL differs from a value, equals NULL)."""
+    and the first and last values (NULL differs from a value, equals NULL).
+
+    Each version is paired with the previous version of its key through a
+    global rank (see `operators.ranking.with_previous`), so a key with a huge
+    number of versions is not handled by one task; the per-key summary is a
+    grouped aggregate with a map-side partial step.
+    """
     versions = landed.select(key, sequence, attribute).distinct()
-    w = Window.partitionBy(key).orderBy(sequence)
-    prev = F.lag(attribute).over(w)
-    is_first = F.row_number().over(w) == 1
-    flagged = versions.select(
+    paired = with_previous(versions, key, sequence, [attribute])
+    flagged = paired.select(
         key,
         sequence,
         attribute,
-        F.when(is_first, F.lit(False))
-        .otherwise(~F.col(attribute).eqNullSafe(prev))
-        .alias("_moved"),
+        (F.col("prev_exists") & ~F.col(attribute).eqNullSafe(F.col(f"prev_{attribute}"))).alias("_moved"),
     )
     return (
         flagged.groupBy(key)
@@ -50,29 +53,21 @@ def value_intervals(
 
     `value` is one column or several (compared together, NULL equal to NULL).
     valid_from is the sequence of the run's first version, valid_to that of the
-    next run's first version (NULL for the current run).
+    next run's first version (NULL for the current run). Previous and next
+    versions are found through global ranks, never by gathering a key's
+    versions in one task.
     """
     values = [value] if isinstance(value, str) else list(value)
     versions = landed.select(key, *values, sequence).distinct()
-    w = Window.partitionBy(key).orderBy(sequence)
-    current = F.struct(*[F.col(v) for v in values])
-    starts = (
-        versions.withColumn(
-            "_starts",
-            ~current.eqNullSafe(F.lag(current).over(w)) | F.lag(sequence).over(w).isNull(),
-        )
-        .where("_starts")
-        .select(key, *values, F.col(sequence).alias("valid_from"))
-    )
-    w2 = Window.partitionBy(key).orderBy("valid_from")
-    nxt = F.lead("valid_from").over(w2)
-    return starts.select(
-        key,
-        *values,
-        "valid_from",
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+    paired = with_previous(versions, key, sequence, values)
+    same = F.lit(True)
+    for v in values:
+        same = same & F.col(v).eqNullSafe(F.col(f"prev_{v}"))
+    starts = paired.where(~F.col("prev_exists") | ~same).select(
+        key, *values, F.col(sequence).alias("valid_from")
     )
+    out = with_next(starts, key, "valid_from", "valid_from", "valid_to")
+    return out.select(key, *values, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
 def delivery_anomalies(name: str, landed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -66,3 +66,41 @@ def global_ntile(
     """`df` with column `name`: NTILE(`tiles`) over the total order `order`."""
     ranked = global_rank(df, order, partitions)
     return ranked.withColumn(name, tile(F.col("_rank"), F.col("_total"), tiles)).drop("_rank", "_total")
+
+
+def with_previous(
+    df: DataFrame, key: str, order: str, columns: Sequence[str], prefix: str = "prev_"
+) -> DataFrame:
+    """`df` with the `columns` of the previous row of the same key in `order`
+    (NULL for a key's first row); (`key`, `order`) must be unique.
+
+    Rows are ranked globally on (key, order), so a key's consecutive rows have
+    consecutive ranks, and the previous row is found with an equi-join on the
+    rank: an even join on a unique number, however many rows one key has.
+    """
+    ranked = global_rank(df, [F.col(key).asc(), F.col(order).asc()]).drop("_total")
+    prev = ranked.select(
+        (F.col("_rank") + 1).alias("_rank"),
+        F.col(key).alias("_prev_key"),
+        *[F.col(c).alias(f"{prefix}{c}") for c in columns],
+    )
+    joined = ranked.join(prev, "_rank", "left")
+    same = F.col("_prev_key").eqNullSafe(F.col(key))
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        same.alias(f"{prefix}exists"),
+        *[F.when(same, F.col(f"{prefix}{c}")).alias(f"{prefix}{c}") for c in columns],
+    )
+
+
+def with_next(df: DataFrame, key: str, order: str, column: str, name: str) -> DataFrame:
+    """`df` with `name`: the `column` of the next row of the same key in `order`."""
+    ranked = global_rank(df, [F.col(key).asc(), F.col(order).asc()]).drop("_total")
+    nxt = ranked.select(
+        (F.col("_rank") - 1).alias("_rank"), F.col(key).alias("_next_key"), F.col(column).alias(name)
+    )
+    joined = ranked.join(nxt, "_rank", "left")
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        F.when(F.col("_next_key").eqNullSafe(F.col(key)), F.col(name)).alias(name),
+    )

@@ -235,3 +235,27 @@ def test_global_ntile_equals_window_ntile(spark, n):
         for r in df.select("id", F.row_number().over(Window.orderBy(*order)).alias("rn")).collect()
     }
     assert ranks == expected
+
+
+def test_histories_of_a_key_with_thousands_of_versions(spark):
+    rnd = random.Random(5)
+    rows = [(1, s, rnd.choice([10, 11, None])) for s in range(4000)]
+    rows += [(k, s, rnd.choice([1, 2])) for k in range(2, 40) for s in range(rnd.randrange(1, 6))]
+    rows += rows[:500]  # made-up repeated deliveries of the same versions
+    df = spark.createDataFrame(rows, "k long, _sdc_sequence long, t long")
+    versions = sorted(set(rows))
+    by_key = defaultdict(list)
+    for k, s, t in versions:
+        by_key[k].append((s, t))
+    want_moves, want_intervals = {}, set()
+    for k, vs in by_key.items():
+        moves = sum(1 for (a, b) in zip(vs, vs[1:]) if a[1] != b[1])
+        if moves:
+            want_moves[k] = (moves, vs[0][1], vs[-1][1])
+        starts = [vs[0]] + [b for a, b in zip(vs, vs[1:]) if a[1] != b[1]]
+        for i, (s, t) in enumerate(starts):
+            nxt = starts[i + 1][0] if i + 1 < len(starts) else None
+            want_intervals.add((k, t, s, nxt, nxt is None))
+    got_moves = {r[0]: (r[1], r[2], r[3]) for r in attribute_moves(df, "k", "t").collect()}
+    assert got_moves == want_moves
+    assert {tuple(r) for r in value_intervals(df, "k", "t").collect()} == want_intervals
