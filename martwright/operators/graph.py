@@ -9,6 +9,7 @@ no more than a few dozen rounds. The loop stops only when a round changes no
 edge, so the result is always complete. Every round's edges are written as a
 reliable checkpoint under the shared folder, which keeps the plan short and
 lets a lost executor recompute from the last round instead of the first.
+Hub nodes (a large component's centre) are salted in the star joins.
 """
 
 from __future__ import annotations
@@ -16,26 +17,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.skew import DEFAULT_ROWS_PER_TASK, hot_keys, salted_join
 from martwright.session import ensure_checkpoint_dir
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, rows_per_task: int) -> DataFrame:
     sym = edges.select(F.col("x").alias("n"), F.col("y").alias("v")).unionByName(
         edges.select(F.col("y").alias("n"), F.col("x").alias("v"))
     )
     mins = sym.groupBy("n").agg(F.least(F.min("v"), F.col("n")).alias("m"))
+    hot = hot_keys(sym.select("n"), "n", rows_per_task)
     return (
-        sym.join(mins, "n")
+        salted_join(sym, mins, "n", hot, ["v"], "inner")
         .where(F.col("v") > F.col("n"))
         .select(F.col("v").alias("x"), F.col("m").alias("y"))
         .distinct()
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, rows_per_task: int) -> DataFrame:
     # Edges point from the larger node x to the smaller node y.
     mins = edges.groupBy("x").agg(F.min("y").alias("m"))
-    joined = edges.join(mins, "x")
+    hot = hot_keys(edges.select("x"), "x", rows_per_task)
+    joined = salted_join(edges, mins, "x", hot, ["y"], "inner")
     moved = joined.where(F.col("y") > F.col("m")).select(
         F.col("y").alias("x"), F.col("m").alias("y")
     )
@@ -51,9 +55,19 @@ def _changed(before: DataFrame, after: DataFrame) -> bool:
     return diff.limit(1).count() > 0
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+def connected_components(
+    edges: DataFrame,
+    src: str = "src",
+    dst: str = "dst",
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+) -> DataFrame:
     """(node, component) for every node of `edges`; component is the smallest
-    node id in the node's connected component. Node ids are bigint."""
+    node id in the node's connected component. Node ids are bigint.
+
+    As components contract, their smallest node becomes a hub with an edge to
+    every member; in each round, nodes with more than `rows_per_task` edges
+    are found with a sketch and their edges salted across tasks.
+    """
     ensure_checkpoint_dir(edges.sparkSession)
     nodes = (
         edges.select(F.col(src).alias("node"))
@@ -70,7 +84,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         .checkpoint()
     )
     while True:
-        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt = _small_star(_large_star(current, rows_per_task), rows_per_task).checkpoint()
         if not _changed(current, nxt):
             break
         current = nxt
