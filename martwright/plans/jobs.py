@@ -111,14 +111,18 @@ def publish(
     warehouse: Warehouse,
     tables: Sequence[str] = PUBLISHED_TABLES,
     v2_catalog: str | None = None,
+    partition_by: dict[str, Sequence[str]] | None = None,
 ) -> list[Published]:
     """Copy each mart to the gold namespace, replacing its data and schema.
 
     Tables are replaced one at a time (no transaction spans tables). With a
     V2 catalog (for example an Iceberg catalog) the copy is an atomic
     create-or-replace; otherwise the gold folder is overwritten with Snappy
-    Parquet. Row counts are observed during the write.
+    Parquet. Row counts are observed during the write. `partition_by` maps a
+    table to columns to lay its files out by (for example the fact by
+    `order_date`), so queries filtering on them read only matching folders.
     """
+    partition_by = partition_by or {}
     out = []
     if v2_catalog is None:
         warehouse.ensure_namespace(GOLD, {"layer": "gold", "data_owner": "analytics"})
@@ -134,14 +138,27 @@ def publish(
             )
             rows = spark.table(f"{v2_catalog}.{GOLD}.{name}").count()
         else:
-            rows = warehouse.replace(mart, GOLD, name)
+            parts = list(partition_by.get(name, ()))
+            if parts:
+                # Range-partitioned on the partition columns plus a row hash: each
+                # folder gets a few files, and a large value spans several tasks.
+                row_hash = F.xxhash64(*[F.col(c) for c in mart.columns])
+                mart = mart.repartitionByRange(*[F.col(c) for c in parts], row_hash)
+            rows = warehouse.replace(mart, GOLD, name, partition_by=parts)
         out.append(Published(name, len(mart.columns), rows))
     return out
 
 
 def verify_publish(warehouse: Warehouse, table: str) -> DataFrame:
-    """Schema, counts and multiset differences of a gold table against its mart."""
-    return compare_tables(table, warehouse.read(MARTS, table), warehouse.read(GOLD, table))
+    """Schema, counts and multiset differences of a gold table against its mart.
+
+    Partition columns come back last when a partitioned table is read, so the
+    gold columns are taken in the mart's order when both have the same names.
+    """
+    mart, gold = warehouse.read(MARTS, table), warehouse.read(GOLD, table)
+    if sorted(mart.columns) == sorted(gold.columns):
+        gold = gold.select(*mart.columns)
+    return compare_tables(table, mart, gold)
 
 
 def publish_and_verify(

@@ -40,14 +40,6 @@ def default_warehouse(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/warehouse"
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (for example a staging copy)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

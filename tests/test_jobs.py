@@ -118,3 +118,19 @@ def test_transform_runs_forty_checks(spark, sf01, odd):
         ("stg_production_product", "product_name"),
         ("dim_product", "product_name"),
     }
+
+
+def test_partitioned_gold_fact_prunes_by_date(spark, sf001):
+    import datetime as dt
+
+    from martwright.sources.raw import RawLayer
+
+    wh = fresh_warehouse(spark)
+    jobs.build_marts(spark, RawLayer.from_landed(spark, sf001), wh, AS_OF)
+    published = jobs.publish(spark, wh, ["fct_sales"], partition_by={"fct_sales": ["order_date"]})
+    assert published[0].row_count == wh.read("marts", "fct_sales").count()
+    assert jobs.verify_publish(wh, "fct_sales").first()["ok"] is True
+    gold = wh.read("gold", "fct_sales")
+    window = gold.where(F.col("order_date").between(dt.date(2024, 1, 1), dt.date(2024, 1, 31)))
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_date" in plan
