@@ -32,30 +32,37 @@ def _staging(spark: SparkSession, landed_dir: str) -> Staging:
 
 
 def stg_sales_orders(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Dated order headers of the raw layer, renamed and typed."""
     return _staging(spark, landed_dir).orders()
 
 
 def stg_sales_order_detail(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Order lines of the raw layer with exact per-unit discount and line total."""
     return _staging(spark, landed_dir).order_detail()
 
 
 def stg_person_customer(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Customers with their person names and validated demographics text."""
     return _staging(spark, landed_dir).person_customer()
 
 
 def stg_production_product(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Products with their subcategory and category flattened in."""
     return _staging(spark, landed_dir).product()
 
 
 def dim_customer(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Current row per customer, stamped with its load time."""
     return _marts(spark, landed_dir).dim_customer()
 
 
 def dim_product(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Current row per product, stamped with its load time."""
     return _marts(spark, landed_dir).dim_product()
 
 
 def dim_territory(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Territories of the raw layer, renamed."""
     return _marts(spark, landed_dir).dim_territory()
 
 
@@ -66,6 +73,7 @@ def dim_date(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def fct_sales(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Order lines of dated orders with customer, product and order-territory labels."""
     return _marts(spark, landed_dir).fct_sales()
 
 
@@ -78,6 +86,7 @@ def date_spine(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """MD5 surrogate key of each staged line from its order and line ids."""
     lines = _staging(spark, landed_dir).order_detail()
     return lines.select(
         "order_detail_id", surrogate_key(["order_id", "order_detail_id"]).alias("sales_key")
@@ -85,6 +94,7 @@ def surrogate_keys(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def validate_demographics(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Persons whose demographics text is not one valid JSON value."""
     return invalid_demographics(RawLayer.from_landed(spark, landed_dir).table("person"))
 
 
@@ -92,48 +102,59 @@ def validate_demographics(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def sales_by_territory_category_year(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Net sales and line count per order territory, category and order year."""
     return analytics.sales_by_territory_category_year(fct_sales(spark, landed_dir))
 
 
 def order_level_totals(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """One row per fact order: header amounts once, line count and line sum."""
     return analytics.order_level_totals(fct_sales(spark, landed_dir))
 
 
 def monthly_sales_by_channel(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Net sales, orders and average order value per month and channel."""
     return analytics.monthly_sales_by_channel(fct_sales(spark, landed_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The ten products with the highest net sales in each order year."""
     return analytics.top_products_by_revenue(fct_sales(spark, landed_dir))
 
 
 def category_rollup(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Net sales and quantity rolled up over category, subcategory and product."""
     return analytics.category_rollup(fct_sales(spark, landed_dir))
 
 
 def running_sales_by_territory(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Daily net sales per territory with a running total within the year."""
     return analytics.running_sales_by_territory(fct_sales(spark, landed_dir))
 
 
 def yoy_sales_by_territory(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Monthly net sales per territory against the same month a year earlier."""
     return analytics.yoy_sales_by_territory(
         fct_sales(spark, landed_dir), dim_date(spark, landed_dir)
     )
 
 
 def weekday_sales(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Net sales and orders per ISO weekday and channel."""
     return analytics.weekday_sales(fct_sales(spark, landed_dir), dim_date(spark, landed_dir))
 
 
 def customer_order_summary(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """First and last order date, orders, net sales and recency per customer."""
     return analytics.customer_order_summary(fct_sales(spark, landed_dir))
 
 
 def rfm_segments(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores per customer."""
     return analytics.rfm_segments(customer_order_summary(spark, landed_dir))
 
 
 def hot_key_share(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Share of fact rows held by the largest product and the largest customer."""
     return analytics.hot_key_share(fct_sales(spark, landed_dir))
 
 
@@ -150,6 +171,7 @@ def gold_sales_for_territory(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def territory_mismatch(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Lines sold outside the home territory of their customer, per pair of territories."""
     m = _marts(spark, landed_dir)
     return analytics.territory_mismatch(m.staging.orders(), m.fct_sales())
 
@@ -158,25 +180,30 @@ def territory_mismatch(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def header_line_reconciliation(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Orders whose header subtotal and line totals differ by more than a cent."""
     s = _staging(spark, landed_dir)
     return analytics.header_line_reconciliation(s.orders(), s.order_detail())
 
 
 def discount_by_offer(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Lines, discount, net sales and unlisted uses per special offer."""
     raw = RawLayer.from_landed(spark, landed_dir)
     offers = raw.table("specialofferproduct").where(F.col("_sdc_deleted_at").isNull())
     return analytics.discount_by_offer(Staging(raw).order_detail(), offers)
 
 
 def late_shipments(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Shipped and late orders per territory and order year."""
     return analytics.late_shipments(_staging(spark, landed_dir).orders())
 
 
 def cohort_retention(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Customers active per month since their first-order month, by cohort."""
     return analytics.cohort_retention(_staging(spark, landed_dir).orders())
 
 
 def salesperson_performance(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Reseller orders and subtotal per salesperson and year, ranked in the year."""
     return analytics.salesperson_performance(_staging(spark, landed_dir).orders())
 
 
@@ -225,6 +252,7 @@ def customer_latest_version(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def customer_territory_moves(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Customers whose delivered versions changed home territory."""
     from martwright.operators.history import attribute_moves
 
     landed = RawLayer.from_landed(spark, landed_dir).landed("salescustomer")
@@ -237,6 +265,7 @@ def customer_territory_moves(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def product_price_history(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """One validity interval per delivered list-price version of each product."""
     from martwright.operators.history import value_intervals
 
     landed = RawLayer.from_landed(spark, landed_dir).landed("product")
@@ -272,6 +301,7 @@ ANOMALY_TABLES = (
 
 
 def delivery_anomalies(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Repeats, late stale versions, deleted keys and unstamped rows per landed table."""
     from functools import reduce
 
     from martwright.operators.history import delivery_anomalies as anomalies
