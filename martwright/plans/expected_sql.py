@@ -584,3 +584,10 @@ v as (select customerid, personid, storeid, territoryid, accountnumber, _sdc_seq
 select *, lead(valid_from) over (partition by customerid order by valid_from) as valid_to,
   lead(valid_from) over (partition by customerid order by valid_from) is null as is_current
 from v"""
+
+GOLD_QUARTER_SALES_SQL = _with(
+    """select territory_name, cast(date_trunc('month', order_date) as date) as month_start,
+  cast(sum(line_total) as decimal(38,8)) as net_sales, count(distinct order_id) as orders
+from fct_sales where order_date between date '2024-10-01' and date '2024-12-31'
+group by all"""
+)

@@ -249,3 +249,33 @@ def stg_person_customer(spark: SparkSession, landed_dir: str) -> DataFrame:
     report = customers_with_invalid_demographics(raw.table("salescustomer"), raw.table("person"))
     warehouse.replace(report, jobs.AUDIT, "customers_invalid_demographics", reads_target=False)
     return Marts(raw).staging.person_customer()
+
+
+QUARTER_START = dt.date(2024, 10, 1)
+QUARTER_END = dt.date(2024, 12, 31)
+
+
+def gold_quarter_sales(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Net sales and orders per territory and month of 2024's fourth quarter,
+    read from a gold fact published in folders by order month, so the query
+    scans only that quarter's folders."""
+    warehouse = _built(spark, landed_dir)
+    jobs.publish(
+        spark,
+        warehouse,
+        ["fct_sales"],
+        partition_by={"fct_sales": ["order_month"]},
+        layout_columns={"fct_sales": {"order_month": F.trunc("order_date", "month")}},
+    )
+    gold = warehouse.read(jobs.GOLD, "fct_sales")
+    return (
+        gold.where(
+            F.col("order_month").between(F.lit(QUARTER_START), F.lit(QUARTER_END))
+            & F.col("order_date").between(F.lit(QUARTER_START), F.lit(QUARTER_END))
+        )
+        .groupBy("territory_name", F.trunc("order_date", "month").alias("month_start"))
+        .agg(
+            F.sum("line_total").cast("decimal(38,8)").alias("net_sales"),
+            F.count_distinct("order_id").alias("orders"),
+        )
+    )

@@ -13,7 +13,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import calendar
@@ -112,6 +112,7 @@ def publish(
     tables: Sequence[str] = PUBLISHED_TABLES,
     v2_catalog: str | None = None,
     partition_by: dict[str, Sequence[str]] | None = None,
+    layout_columns: dict[str, dict[str, Column]] | None = None,
 ) -> list[Published]:
     """Copy each mart to the gold namespace, replacing its data and schema.
 
@@ -120,14 +121,20 @@ def publish(
     create-or-replace; otherwise the gold folder is overwritten with Snappy
     Parquet. Row counts are observed during the write. `partition_by` maps a
     table to columns to lay its files out by (for example the fact by
-    `order_date`), so queries filtering on them read only matching folders.
+    `order_date`), so queries filtering on them read only matching folders;
+    `layout_columns` adds derived columns for that purpose (for example
+    `order_month`), which readers filter on next to the original column.
     """
     partition_by = partition_by or {}
+    layout_columns = layout_columns or {}
     out = []
     if v2_catalog is None:
         warehouse.ensure_namespace(GOLD, {"layer": "gold", "data_owner": "analytics"})
     for name in tables:
         mart = warehouse.read(MARTS, name)
+        width = len(mart.columns)
+        if layout_columns.get(name):
+            mart = mart.withColumns(layout_columns[name])
         if v2_catalog is not None:
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {v2_catalog}.{GOLD}")
             (
@@ -145,18 +152,19 @@ def publish(
                 row_hash = F.xxhash64(*[F.col(c) for c in mart.columns])
                 mart = mart.repartitionByRange(*[F.col(c) for c in parts], row_hash)
             rows = warehouse.replace(mart, GOLD, name, partition_by=parts)
-        out.append(Published(name, len(mart.columns), rows))
+        out.append(Published(name, width, rows))
     return out
 
 
 def verify_publish(warehouse: Warehouse, table: str) -> DataFrame:
     """Schema, counts and multiset differences of a gold table against its mart.
 
-    Partition columns come back last when a partitioned table is read, so the
-    gold columns are taken in the mart's order when both have the same names.
+    Partition columns come back last when a partitioned table is read, and a
+    published layout column is not part of the mart, so the gold columns are
+    taken by the mart's names in the mart's order when gold has them all.
     """
     mart, gold = warehouse.read(MARTS, table), warehouse.read(GOLD, table)
-    if sorted(mart.columns) == sorted(gold.columns):
+    if set(mart.columns) <= set(gold.columns):
         gold = gold.select(*mart.columns)
     return compare_tables(table, mart, gold)
 

@@ -91,6 +91,7 @@ JOBS = [
     "publish_gold",
     "verify_publish",
     "export_sales_csv",
+    "gold_quarter_sales",
 ]
 
 
