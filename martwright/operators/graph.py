@@ -3,13 +3,14 @@
 The alternating large-star / small-star algorithm (Kiveris, Lattanzi,
 Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and
 Beyond", SoCC 2014) repeatedly re-points every node at the smallest node it
-can see. Each round is a few grouped aggregates and joins; the number of
-rounds grows with the logarithm of the component size, so long chains need
-no more than a few dozen rounds. The loop stops only when a round changes no
-edge, so the result is always complete. Every round's edges are written as a
-reliable checkpoint under the shared folder, which keeps the plan short and
-lets a lost executor recompute from the last round instead of the first.
-Hub nodes (a large component's centre) are salted in the star joins.
+can see. The number of rounds grows with the logarithm of the component size,
+so long chains need no more than a few dozen rounds. The loop stops only when
+a round changes no edge, which a count and a checksum of the edges show.
+
+Every half-round's edges, and the smallest neighbours they are joined with, are
+written as reliable checkpoints under the shared folder. That keeps plans short,
+lets a lost executor resume from the last half-round, and gives each join two
+freshly shuffled sides, so adaptive execution can split the edges of a hub.
 """
 
 from __future__ import annotations
@@ -17,77 +18,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import DEFAULT_ROWS_PER_TASK, hot_keys, salted_join
 from martwright.session import ensure_checkpoint_dir
 
 
-def _large_star(edges: DataFrame, rows_per_task: int) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     sym = edges.select(F.col("x").alias("n"), F.col("y").alias("v")).unionByName(
         edges.select(F.col("y").alias("n"), F.col("x").alias("v"))
     )
-    mins = sym.groupBy("n").agg(F.least(F.min("v"), F.col("n")).alias("m"))
-    hot = hot_keys(sym.select("n"), "n", rows_per_task)
+    mins = sym.groupBy("n").agg(F.least(F.min("v"), F.col("n")).alias("m")).checkpoint()
     return (
-        salted_join(sym, mins, "n", hot, ["v"], "inner")
-        .where(F.col("v") > F.col("n"))
+        sym.where(F.col("v") > F.col("n"))
+        .join(mins, "n")
         .select(F.col("v").alias("x"), F.col("m").alias("y"))
         .distinct()
+        .checkpoint()
     )
 
 
-def _small_star(edges: DataFrame, rows_per_task: int) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     # Edges point from the larger node x to the smaller node y.
-    mins = edges.groupBy("x").agg(F.min("y").alias("m"))
-    hot = hot_keys(edges.select("x"), "x", rows_per_task)
-    joined = salted_join(edges, mins, "x", hot, ["y"], "inner")
-    moved = joined.where(F.col("y") > F.col("m")).select(
-        F.col("y").alias("x"), F.col("m").alias("y")
+    mins = edges.groupBy("x").agg(F.min("y").alias("m")).checkpoint()
+    moved = edges.join(mins, "x").where(F.col("y") > F.col("m"))
+    return (
+        moved.select(F.col("y").alias("x"), F.col("m").alias("y"))
+        .unionByName(mins.select("x", F.col("m").alias("y")))
+        .distinct()
+        .checkpoint()
     )
-    own = mins.select("x", F.col("m").alias("y"))
-    return moved.unionByName(own).distinct()
 
 
-def _changed(before: DataFrame, after: DataFrame) -> bool:
-    both = before.select("x", "y", F.lit(1).alias("s")).unionByName(
-        after.select("x", "y", F.lit(2).alias("s"))
-    )
-    diff = both.groupBy("x", "y").agg(F.sum("s").alias("s")).where(F.col("s") != 3)
-    return diff.limit(1).count() > 0
+def _state(edges: DataFrame) -> tuple:
+    """A count and checksum that change whenever the set of edges does."""
+    digest = F.xxhash64("x", "y")
+    return tuple(edges.agg(F.count("*"), F.bit_xor(digest), F.sum(F.shiftright(digest, 24))).first())
 
 
-def connected_components(
-    edges: DataFrame,
-    src: str = "src",
-    dst: str = "dst",
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node of `edges`; component is the smallest
-    node id in the node's connected component. Node ids are bigint.
-
-    As components contract, their smallest node becomes a hub with an edge to
-    every member; in each round, nodes with more than `rows_per_task` edges
-    are found with a sketch and their edges salted across tasks.
-    """
+    node id in the node's connected component. Node ids are bigint."""
     ensure_checkpoint_dir(edges.sparkSession)
-    nodes = (
-        edges.select(F.col(src).alias("node"))
-        .unionByName(edges.select(F.col(dst).alias("node")))
-        .distinct()
-    )
-    current = (
-        edges.where(F.col(src) != F.col(dst))
-        .select(
-            F.greatest(src, dst).alias("x"),
-            F.least(src, dst).alias("y"),
-        )
-        .distinct()
-        .checkpoint()
+    stored = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct().checkpoint()
+    nodes = stored.select(F.col("a").alias("node")).unionByName(stored.select(F.col("b").alias("node"))).distinct()
+    current = stored.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("x"), F.least("a", "b").alias("y")
     )
-    while True:
-        nxt = _small_star(_large_star(current, rows_per_task), rows_per_task).checkpoint()
-        if not _changed(current, nxt):
-            break
-        current = nxt
+    before = None
+    while (state := _state(current)) != before:
+        before = state
+        current = _small_star(_large_star(current))
     return nodes.join(current, nodes["node"] == current["x"], "left").select(
         "node", F.coalesce(F.col("y"), F.col("node")).alias("component")
     )
