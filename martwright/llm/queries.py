@@ -13,7 +13,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import decontaminate, katz, neighbours, packing, quality, sharding, token_store
+from martwright.llm import decontaminate, katz, near_dedup, neighbours, packing, passages, quality, sharding, token_store
 from martwright.llm.fingerprint import likeness, recent_fingerprint
 from martwright.llm.words import utf8
 from martwright.session import new_run_dir
@@ -24,22 +24,22 @@ CAPACITY, PACKING_END, STORE_END = 4096, 1, 2
 GOOD = 0.7
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _fold(folds: int) -> Column:
+def fold(folds: int) -> Column:
     """A stable fold of a document, from its id."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items."""
-    found = decontaminate.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    found = decontaminate.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",
@@ -53,9 +53,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of all documents, written to a compressed store and read back."""
     store = token_store.write_store(
-        _table(spark, folder, "documents"),
+        table(spark, folder, "documents"),
         new_run_dir(spark, "tokens"),
-        _tokenizer("byte_bpe_50k.json"),
+        tokenizer("byte_bpe_50k.json"),
         STORE_END,
         id_width=2,
     )
@@ -66,7 +66,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 40 shards of nearly equal size, alike in language, source and length."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 16
     placed = sharding.kd_shards(
-        _table(spark, folder, "documents"),
+        table(spark, folder, "documents"),
         weight=size,
         dimensions={"lang": F.col("lang"), "source": F.col("source"), "length": F.log2(size)},
         shards=40,
@@ -86,18 +86,18 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence and the place in it of every piece of every document."""
     pieces = packing.token_pieces(
-        _table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), PACKING_END, CAPACITY
+        table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"), PACKING_END, CAPACITY
     )
     return packing.pack(pieces, CAPACITY)
 
 
 def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document by a language model of nine tenths of them."""
-    documents = _table(spark, folder, "documents")
-    model = katz.fit(documents.where(_fold(10) != 0))
+    documents = table(spark, folder, "documents")
+    model = katz.fit(documents.where(fold(10) != 0))
     return katz.score(documents, model).select(
         "doc_id",
-        (_fold(10) == 0).alias("held_out"),
+        (fold(10) == 0).alias("held_out"),
         "n_tokens",
         "n_known",
         F.lit(model.tokens).cast("bigint").alias("train_tokens"),
@@ -108,11 +108,11 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, by a classifier that never sees a quarter of the labels."""
-    documents = _table(spark, folder, "documents")
-    model = quality.train(documents, _table(spark, folder, "labels").where(_fold(4) != 2))
+    documents = table(spark, folder, "documents")
+    model = quality.train(documents, table(spark, folder, "labels").where(fold(4) != 2))
     scored = quality.score(documents, model)
     return scored.select(
-        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
+        "doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
     )
 
 
@@ -128,8 +128,25 @@ def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
         return len(chars), sha256(edited).hexdigest(), own, changed, *near
 
     return neighbours.map_adjacent(
-        _table(spark, folder, "documents"),
+        table(spark, folder, "documents"),
         compare,
         "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string,"
         " near_edited double, near_next double",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_dedup.near_duplicates(table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat passages of earlier ones, and a checksum of the rest."""
+    cleaned = passages.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select(
+        "doc_id",
+        F.col("removed.words").alias("n_words"),
+        F.col("removed.removed").alias("n_removed"),
+        F.sha2(words, 256).alias("kept_sha256"),
+    )
