@@ -3,9 +3,9 @@
 A window of 13 consecutive words that also starts in a document with a smaller
 id is a repetition; every word that such a window covers is removed.
 
-1. Each window is represented by its anchor, the five words in it with the
-   smallest hash. Neighbouring windows mostly share their anchor, so a document
-   has about one anchor for five words. Anchors are packed into arrays and dealt
+1. Each window is represented by its anchor, the eight consecutive words in it
+   with the smallest hash. Neighbouring windows mostly share their anchor, so a
+   document has about one anchor for four words. Anchors are packed into arrays and dealt
    to shards, which find those that several documents have.
 2. Documents that share an anchor meet in the group of the first document that
    has it. Only the passages around shared anchors are sent there.
@@ -25,6 +25,7 @@ any length are processed whole.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -33,9 +34,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.words import WordHashes, ngram_hashes, plain_words, slices, utf8
+from martwright.llm.words import WordHashes, mix, ngram_hashes, plain_words, slices, utf8
 
-WINDOW, ANCHOR = 13, 5
+WINDOW, ANCHOR = 13, 8
 #: Windows in one automaton.
 AUTOMATON_WINDOWS = 50_000
 NO_ID = -(2**63)
@@ -53,10 +54,23 @@ def anchors(words: list[bytes]) -> np.ndarray:
     return least
 
 
+def _dealt(target: np.ndarray, parts: int, **columns: np.ndarray) -> dict[str, list]:
+    """The columns as one row per part that `target` names, packed as bytes."""
+    order = np.argsort(target, kind="stable")
+    cuts = np.searchsorted(target[order], np.arange(parts + 1))
+    some = [i for i in range(parts) if cuts[i] < cuts[i + 1]]
+    return {"part": some} | {k: [c[order[cuts[i] : cuts[i + 1]]].tobytes() for i in some] for k, c in columns.items()}
+
+
+def _unpacked(rows: pd.DataFrame, **kinds: type) -> tuple[np.ndarray, ...]:
+    return tuple(np.frombuffer(b"".join(rows[k]), kind) for k, kind in kinds.items())
+
+
 def _shared_anchors(documents: DataFrame) -> DataFrame:
     """(id, anchors, firsts): a document's anchors that other documents have too, and
-    the first document of each, packed; one row per document and shard."""
-    shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    the first document of each, packed; one row per document."""
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = lambda keys: ((mix(keys) >> np.uint64(20)) % np.uint64(parts)).astype(np.int32)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,50 +79,43 @@ def _shared_anchors(documents: DataFrame) -> DataFrame:
                 own = [np.unique(anchors(plain_words(t))) for t in texts[begin:end]]
                 found = np.concatenate(own)
                 owner = np.repeat(ids[begin:end], [len(a) for a in own])
-                shard = (found >> np.uint64(20)) % np.uint64(shards)
-                order = np.argsort(shard, kind="stable")
-                cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-                parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(range(shards), pa.int32()),
-                        pa.array([found[p].tobytes() for p in parts], pa.binary()),
-                        pa.array([owner[p].tobytes() for p in parts], pa.binary()),
-                    ],
-                    names=["shard", "anchors", "ids"],
-                )
-
-    def match(shard: pd.DataFrame) -> pd.DataFrame:
-        found = np.frombuffer(b"".join(shard["anchors"]), np.uint64)
-        owner = np.frombuffer(b"".join(shard["ids"]), np.int64)
+                rows = _dealt(place(found), parts, anchors=found, ids=owner)
+                kinds = (pa.int32(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows.values(), kinds)], names=list(rows))
+
+    def match(rows: pd.DataFrame) -> pd.DataFrame:
+        found, owner = _unpacked(rows, anchors=np.uint64, ids=np.int64)
         order = np.lexsort((owner, found))
         found, owner = found[order], owner[order]
-        begins = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else np.empty(0, int)
+        begins = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
         lengths = np.diff([*begins, len(found)])
         first, last = (np.repeat(owner[at], lengths) for at in (begins, begins + lengths - 1))
-        shared = np.flatnonzero(first != last)
-        shared = shared[np.argsort(owner[shared], kind="stable")]
-        ids, cuts = np.unique(owner[shared], return_index=True)
-        parts = np.split(shared, cuts[1:]) if len(ids) else []
+        shared = first != last
+        owner = owner[shared]
+        back = _dealt(place(owner.view(np.uint64)), parts, ids=owner, anchors=found[shared], firsts=first[shared])
+        return pd.DataFrame(back)
+
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        owner, found, first = _unpacked(rows, ids=np.int64, anchors=np.uint64, firsts=np.int64)
+        order = np.lexsort((found, owner))
+        ids, cuts = np.unique(owner[order], return_index=True)
+        split = np.split(order, cuts[1:])
         return pd.DataFrame(
-            {"id": ids, "anchors": [found[p].tobytes() for p in parts], "firsts": [first[p].tobytes() for p in parts]}
+            {"id": ids, "anchors": [found[p].tobytes() for p in split], "firsts": [first[p].tobytes() for p in split]}
         )
 
-    dealt = documents.mapInArrow(deal, "shard int, anchors binary, ids binary")
-    return dealt.groupBy("shard").applyInPandas(match, "id bigint, anchors binary, firsts binary")
+    dealt = documents.mapInArrow(deal, "part int, anchors binary, ids binary")
+    matched = dealt.groupBy("part").applyInPandas(match, "part int, ids binary, anchors binary, firsts binary")
+    return matched.groupBy("part").applyInPandas(gather, "id bigint, anchors binary, firsts binary")
 
 
 def _candidates(documents: DataFrame, shared: DataFrame) -> DataFrame:
     """(first, id, start, words): the passages around shared anchors, for the group of each anchor."""
-    packed = shared.groupBy("id").agg(F.collect_list("anchors").alias("anchors"), F.collect_list("firsts").alias("firsts"))
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, *lists in zip(*(batch[c].to_pylist() for c in ("id", "text", "anchors", "firsts"))):
-                known, firsts = (np.frombuffer(b"".join(x), kind) for x, kind in zip(lists, (np.uint64, np.int64)))
-                order = np.argsort(known)
-                known, firsts = known[order], firsts[order]
+            for doc_id, text, known, firsts in zip(*(batch[c].to_pylist() for c in ("id", "text", "anchors", "firsts"))):
+                known, firsts = np.frombuffer(known, np.uint64), np.frombuffer(firsts, np.int64)
                 words = plain_words(text)
                 own = anchors(words)
                 at = np.minimum(np.searchsorted(known, own), len(known) - 1)
@@ -124,7 +131,11 @@ def _candidates(documents: DataFrame, shared: DataFrame) -> DataFrame:
             columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds)]
             yield pa.RecordBatch.from_arrays(columns, names=["first", "id", "start", "words"])
 
-    return documents.join(packed, "id").mapInArrow(cut, "first bigint, id bigint, start bigint, words binary")
+    return documents.join(shared, "id").mapInArrow(cut, "first bigint, id bigint, start bigint, words binary")
+
+
+def _coded(letters: list[int]) -> str:
+    return np.array(letters, "<u4").tobytes().decode("utf-32-le", "surrogatepass")
 
 
 def locate(ids: list[int], passages: list[list[bytes]]) -> list[np.ndarray]:
@@ -138,20 +149,24 @@ def locate(ids: list[int], passages: list[list[bytes]]) -> list[np.ndarray]:
     order = np.lexsort((owner, window))
     begins = np.flatnonzero(np.diff(window[order], prepend=window[order[0]] + np.uint64(1)))
     ends = np.append(begins[1:], len(order)) - 1
-    recurring = order[begins[owner[order[begins]] != owner[order[ends]]]]
+    recurring = np.sort(order[begins[owner[order[begins]] != owner[order[ends]]]])
     for shard in range(0, len(recurring), AUTOMATON_WINDOWS):
         # Each word becomes one character, so that automata match whole words.
         letters: dict[bytes, int] = {}
         automaton = ahocorasick.Automaton()
-        for w in recurring[shard : shard + AUTOMATON_WINDOWS]:
-            words = passages[passage[w]][start[w] : start[w] + WINDOW]
-            key = np.array([letters.setdefault(x, len(letters) + 1) for x in words], "<u4")
-            automaton.add_word(key.tobytes().decode("utf-32-le", "surrogatepass"), int(owner[w]))
+        windows = recurring[shard : shard + AUTOMATON_WINDOWS]
+        for at in np.split(windows, np.flatnonzero(np.diff(passage[windows])) + 1):
+            words, begin = passages[passage[at[0]]], start[at[0]]
+            end = start[at[-1]] + WINDOW
+            used = np.zeros(end - begin, bool)
+            for i in range(WINDOW):
+                used[start[at] - begin + i] = True
+            text = _coded([letters.setdefault(w, len(letters) + 1) if u else 0 for w, u in zip(words[begin:end], used)])
+            for i in (start[at] - begin).tolist():
+                automaton.add_word(text[i : i + WINDOW], int(owner[at[0]]))
         automaton.make_automaton()
         for doc_id, words, hit in zip(ids, passages, covered):
-            coded = np.array([letters.get(x, 0) for x in words], "<u4")
-            text = coded.tobytes().decode("utf-32-le", "surrogatepass")
-            for end, first in automaton.iter(text):
+            for end, first in automaton.iter(_coded(list(map(letters.get, words, repeat(0))))):
                 if first < doc_id:
                     hit[end - WINDOW + 1 : end + 1] = True
     return covered
