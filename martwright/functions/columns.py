@@ -1,15 +1,12 @@
 """Column expressions shared by the staging models and reports.
 
-All but `is_json_text` are built-in Spark expressions, so they stay inside
-whole-stage code generation.
+All are built-in Spark expressions, so no row leaves the JVM.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,34 +78,20 @@ def surrogate_key(parts: Sequence[str | Column], sep: str = "-") -> Column:
     return F.md5(F.concat_ws(sep, *texts))
 
 
-def _reject_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
-
-
-def _json_ok(text: str | None) -> bool | None:
-    if text is None:
-        return None
-    try:
-        json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return False
-    return True
-
-
-@F.pandas_udf(T.BooleanType())
-def _is_json_batch(texts: pd.Series) -> pd.Series:
-    return texts.map(_json_ok, na_action="ignore").astype("boolean")
-
-
 def is_json_text(c: str | Column) -> Column:
     """True when the text is exactly one complete JSON value (surrounding white
     space allowed), False otherwise, NULL for NULL.
 
-    Spark's own JSON parsers stop after the first value and accept trailing
-    text, so this check runs as an Arrow-batched pandas function over the one
-    column it needs.
+    Spark's JSON parser stops after the first value and accepts trailing text.
+    As the only element of an array and as the only value of an object, the
+    text has to end where its value ends.
     """
-    return _is_json_batch(F.col(c) if isinstance(c, str) else c)
+    col = F.col(c) if isinstance(c, str) else c
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    element = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<string>", strict)
+    value = F.from_json(F.concat(F.lit('{"a":'), col, F.lit("}")), "map<string,string>", strict)
+    one = lambda parsed: F.coalesce(F.size(parsed) == 1, F.lit(False))
+    return F.when(col.isNotNull(), one(element) & one(value))
 
 
 def json_or_null(c: str | Column) -> Column:

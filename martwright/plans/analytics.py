@@ -53,6 +53,12 @@ def order_level_totals(fact: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("line_count"), _net().alias("lines_total"))
 
 
+def _exact_difference(a: str, b: str):
+    """a - b to eight places; operands of full precision would lose the last one."""
+    narrow = "decimal(30,8)"
+    return (F.col(a).cast(narrow) - F.col(b).cast(narrow)).cast(EXACT)
+
+
 def header_line_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders whose header subtotal differs from their line totals by more than a cent.
 
@@ -63,7 +69,7 @@ def header_line_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame
     return (
         orders.select("order_id", "subtotal")
         .join(per_order, "order_id", "inner")
-        .withColumn("difference", (F.col("subtotal") - F.col("lines_total")).cast(EXACT))
+        .withColumn("difference", _exact_difference("subtotal", "lines_total"))
         .where(F.abs("difference") > F.lit(0.01).cast("decimal(3,2)"))
         .select("order_id", "subtotal", "lines_total", "difference")
     )

@@ -184,7 +184,7 @@ def incremental_fact_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def _replace_mart(spark: SparkSession, df: DataFrame, name: str, warehouse: Warehouse | None = None) -> DataFrame:
     warehouse = warehouse or fresh_warehouse(spark)
-    warehouse.replace(df, jobs.MARTS, name, reads_target=False)
+    warehouse.replace(df, jobs.MARTS, name)
     return warehouse.read(jobs.MARTS, name)
 
 
@@ -235,7 +235,7 @@ def validate_demographics(spark: SparkSession, landed_dir: str) -> DataFrame:
 
     warehouse = fresh_warehouse(spark)
     bad = invalid_demographics(RawLayer.from_landed(spark, landed_dir).table("person"))
-    warehouse.replace(bad, jobs.AUDIT, "invalid_demographics", reads_target=False)
+    warehouse.replace(bad, jobs.AUDIT, "invalid_demographics")
     return warehouse.read(jobs.AUDIT, "invalid_demographics")
 
 
@@ -247,7 +247,7 @@ def stg_person_customer(spark: SparkSession, landed_dir: str) -> DataFrame:
     raw = RawLayer.from_landed(spark, landed_dir)
     warehouse = fresh_warehouse(spark)
     report = customers_with_invalid_demographics(raw.table("salescustomer"), raw.table("person"))
-    warehouse.replace(report, jobs.AUDIT, "customers_invalid_demographics", reads_target=False)
+    warehouse.replace(report, jobs.AUDIT, "customers_invalid_demographics")
     return Marts(raw).staging.person_customer()
 
 

@@ -236,15 +236,21 @@ def daily_refresh(
     """
     run_id = run_id or as_of.isoformat()
     log = RunLog(spark, warehouse, run_id)
-    if "load" in steps and not log.done("load"):
+    report_name = f"checks_{run_id.replace('-', '_')}"
+    # After failed checks the day is open: its source may have been corrected since.
+    reopened = (
+        not log.done("publish")
+        and warehouse.exists(AUDIT, report_name)
+        and warehouse.read(AUDIT, report_name).where(F.col("status") == "fail").limit(1).count() > 0
+    )
+    if "load" in steps and (reopened or not log.done("load")):
         loaded = load_raw_layer(spark, landed_dir, warehouse)
         log.mark("load", {"tables": [r.asDict() for r in loaded.collect()]})
     raw = _stored_raw(warehouse)
-    if "transform" in steps and not log.done("transform"):
+    if "transform" in steps and (reopened or not log.done("transform")):
         report = transform_build_marts(spark, raw, warehouse, as_of)
-        warehouse.replace(report, AUDIT, f"checks_{run_id.replace('-', '_')}")
+        warehouse.replace(report, AUDIT, report_name)
         log.mark("transform", {})
-    report_name = f"checks_{run_id.replace('-', '_')}"
     if not warehouse.exists(AUDIT, report_name):
         return spark.createDataFrame(
             [], "table_name string, column_name string, check_name string, failures bigint"

@@ -2,8 +2,13 @@
 
 Tables are Snappy Parquet folders under one warehouse root, registered in the
 session catalog as external tables of their namespace (`raw_sales.customer`,
-`marts.fct_sales`, `gold.dim_product`). Replacing a table rewrites its data
-and schema in one overwrite; the row count is observed during the write, so
+`marts.fct_sales`, `gold.dim_product`).
+
+Replacing a table writes a new version folder beside the earlier ones. The
+newest complete version is the table, so a write that stops half-way changes
+nothing, a query may read the table it replaces, and each row is written once.
+Earlier versions stay for readers that still use them; remove them by the
+retention rules of the storage. The row count is observed during the write, so
 no second scan is needed to report it.
 """
 
@@ -14,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.session import default_warehouse, ensure_checkpoint_dir, path_exists
+from martwright.session import child_names, default_warehouse, path_exists
 
 # Table defaults of the published layer: format and file compression.
 GOLD_FORMAT = "parquet"
@@ -47,46 +52,52 @@ class Warehouse:
             f"LOCATION '{self.root}/{namespace}.db'{props}"
         )
 
+    def _versions(self, namespace: str, name: str) -> list[str]:
+        """All version folders of a table, complete or not, oldest first."""
+        folder = self.path(namespace, name)
+        return sorted(v for v in child_names(self.spark, folder) if v[:1] == "v" and v[1:].isdigit())
+
+    def location(self, namespace: str, name: str) -> str | None:
+        """The folder of the table's newest complete version."""
+        for version in reversed(self._versions(namespace, name)):
+            folder = f"{self.path(namespace, name)}/{version}"
+            if path_exists(self.spark, f"{folder}/_SUCCESS"):
+                return folder
+        return None
+
     def exists(self, namespace: str, name: str) -> bool:
-        """True when the table's folder holds a written table."""
-        return path_exists(self.spark, f"{self.path(namespace, name)}/_SUCCESS")
+        """True when the table has been written completely at least once."""
+        return self.location(namespace, name) is not None
 
     def read(self, namespace: str, name: str) -> DataFrame:
         """The stored table, read from its folder (the catalog entry points there too)."""
-        return self.spark.read.parquet(self.path(namespace, name))
+        folder = self.location(namespace, name)
+        if folder is None:
+            raise FileNotFoundError(f"no complete table {namespace}.{name} under {self.root}")
+        return self.spark.read.parquet(folder)
 
     def replace(
-        self,
-        df: DataFrame,
-        namespace: str,
-        name: str,
-        *,
-        partition_by: Sequence[str] = (),
-        reads_target: bool | None = None,
+        self, df: DataFrame, namespace: str, name: str, *, partition_by: Sequence[str] = ()
     ) -> int:
-        """Replace a table's data and schema with `df`; returns the rows written.
-
-        When `df` reads the table it replaces (an upsert), its lineage is cut
-        with a reliable checkpoint under the shared folder first, because a
-        table cannot be overwritten by a query that is still reading it.
-        """
+        """Replace a table's data and schema with `df`; returns the rows written."""
         self.ensure_namespace(namespace)
-        if reads_target is None:
-            reads_target = self.exists(namespace, name)
-        if reads_target:
-            ensure_checkpoint_dir(self.spark)
-            df = df.checkpoint(eager=True)
+        versions = self._versions(namespace, name)
+        number = int(versions[-1][1:]) + 1 if versions else 1
+        folder = f"{self.path(namespace, name)}/v{number:08d}"
         obs = Observation(f"rows_{namespace}_{name}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = (
-            observed.write.mode("overwrite")
-            .format(GOLD_FORMAT)
+            df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            .write.format(GOLD_FORMAT)
             .option("compression", GOLD_COMPRESSION)
-            .option("path", self.path(namespace, name))
         )
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(f"`{namespace}`.`{name}`")
+        writer.save(folder)
+        table = f"`{namespace}`.`{name}`"
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.catalog.createTable(f"{namespace}.{name}", path=folder, source=GOLD_FORMAT)
+        if partition_by:
+            self.spark.catalog.recoverPartitions(f"{namespace}.{name}")
         return int(obs.get["rows"])
 
 

@@ -79,6 +79,10 @@ def test_json_validity(spark):
         None,
     ]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
+    # Made-up texts that would end the array or object they are tried in.
+    tricky = ["1, 2", "1], [2", '1, "b": 2', '1}, {"a": 2', "'a'", "{} {}", "[1", "tru"]
+    assert spark.createDataFrame([(t,) for t in tricky], "t string").where(is_json_text("t")).count() == 0
+    assert "Python" not in df.select(is_json_text("t"))._jdf.queryExecution().toString()
     got = [tuple(r) for r in df.select(is_json_text("t"), json_or_null("t")).collect()]
     assert got == [
         (True, '{"a": 1}'),

@@ -3,13 +3,14 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from martwright.plans import incremental, jobs
 from martwright.plans import landed_reports as L
 from martwright.plans.job_reports import fresh_warehouse
 from martwright.schemas import LANDED_TABLES
-from martwright.sources.ingest import load_audit, load_raw_layer
+from martwright.sources.ingest import load_audit, load_raw_layer, upsert
 from martwright.sources.landed import read_landed
 from martwright.sources.warehouse import Warehouse
 
@@ -46,6 +47,31 @@ def test_load_is_idempotent_and_audited(spark, sf001):
     assert [tuple(r) for r in missing] == [("raw_nowhere", 0, 0)]
 
 
+def test_stopped_write_keeps_earlier_loads(spark):
+    wh = fresh_warehouse(spark)
+    rows = lambda ids: spark.createDataFrame([(i, i) for i in ids], "id long, _sdc_sequence long")
+    wh.replace(rows(range(10)), "raw_sales", "stopped")
+    merged = lambda batch: upsert(wh.read("raw_sales", "stopped"), batch, ["id"])
+    broken = merged(rows([10])).withColumn("id", F.when(F.col("id") < 10, F.col("id")).otherwise(F.raise_error(F.lit("stop"))))
+    with pytest.raises(Exception, match="stop"):
+        wh.replace(broken, "raw_sales", "stopped")
+    assert wh.read("raw_sales", "stopped").count() == 10
+    assert wh.replace(merged(rows([10])), "raw_sales", "stopped") == 11
+    assert spark.table("raw_sales.stopped").count() == wh.read("raw_sales", "stopped").count() == 11
+
+
+def test_corrected_day_can_be_rerun(spark, sf01):
+    wh = fresh_warehouse(spark)
+    assert jobs.daily_refresh(spark, sf01, wh, AS_OF).count() == 1
+    corrected = _passing_copy(spark, sf01)
+    header = read_landed(spark, sf01, "salesorderheader")
+    filled = header.withColumn("orderdate", F.coalesce("orderdate", "duedate", "modifieddate"))
+    later = filled.withColumn("_sdc_sequence", F.col("_sdc_sequence") + 10**12)
+    later.coalesce(1).write.mode("overwrite").parquet(f"{corrected}/salesorderheader.parquet")
+    assert jobs.daily_refresh(spark, corrected, wh, AS_OF).count() == 0
+    assert wh.exists("gold", "fct_sales")
+
+
 def test_failed_check_blocks_publishing_and_leaves_gold_alone(spark, sf01):
     wh = fresh_warehouse(spark)
     passing = _passing_copy(spark, sf01)

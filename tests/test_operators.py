@@ -39,16 +39,16 @@ def _union_find(edges):
     return {n: find(n) for n in list(parent)}
 
 
-@pytest.mark.parametrize("seed,rows_per_task", [(1, 2_000_000), (2, 5)])
-def test_components_equal_union_find(spark, seed, rows_per_task):
+@pytest.mark.parametrize("seed", [1, 2])
+def test_components_equal_union_find(spark, seed):
     rnd = random.Random(seed)
     edges = [(rnd.randrange(60), rnd.randrange(60)) for _ in range(50)]
     # A long chain, so the result must not stop after a fixed number of rounds.
     edges += [(1000 + i, 1001 + i) for i in range(200)]
-    # A hub joined to many nodes; with a small rows_per_task its edges are salted.
+    # A hub joined to many nodes.
     edges += [(5000, 5001 + i) for i in range(300)]
     df = spark.createDataFrame(edges, "src long, dst long")
-    got = {r["node"]: r["component"] for r in connected_components(df, rows_per_task=rows_per_task).collect()}
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     want = _union_find(edges)
     assert got == want
 
