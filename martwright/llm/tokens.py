@@ -20,7 +20,7 @@ _CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 #: White space at which this module doesn't cut; texts that hold it are encoded whole.
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 #: Words kept in a worker's memory before it is emptied.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 1_500_000
 
 
 class Encoder:
