@@ -128,8 +128,8 @@ def fit(documents: DataFrame, text_col: str = "text") -> KatzModel:
     texts = documents.select(utf8(text_col).alias("text"))
     counts = _count(texts, lambda tokens, begins: tokens).checkpoint()
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
-    hashes, n = top["key"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    top = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()
+    hashes, n = top["key"].to_numpy().view(np.uint64), top["n"].to_numpy()
     classes = np.where(np.arange(len(n)) < CLASSES, np.arange(len(n)), OTHER)
     classes[hashes == END_WORD] = END
     if not len(n):
@@ -152,8 +152,11 @@ def fit(documents: DataFrame, text_col: str = "text") -> KatzModel:
     bigrams = spark.read.parquet(f"{folder}/bigrams")
     factors = np.array([*_discounts(bigrams), 1.0])
 
-    table = bigrams.toPandas().sort_values(["context", "class"])
-    context, target, n = (table[c].to_numpy(np.int64) for c in ("context", "class", "n"))
+    # Arrow columns take a few bytes a row on the way through the driver.
+    table = bigrams.select((F.col("context") * WIDTH + F.col("class")).cast("int").alias("cell"), "n").toArrow()
+    order = np.argsort(table["cell"].to_numpy())
+    cells, n = (table[c].to_numpy()[order] for c in ("cell", "n"))
+    context, target = np.divmod(cells, WIDTH)
     kept = n * factors[np.minimum(n, LARGEST_DISCOUNTED + 1) - 1]
     seen, mass, lower = (np.bincount(context, w, WIDTH) for w in (n, kept, unigram[target]))
     full = np.bincount(context, minlength=WIDTH) >= np.count_nonzero(unigram)
@@ -164,7 +167,7 @@ def fit(documents: DataFrame, text_col: str = "text") -> KatzModel:
     with np.errstate(divide="ignore", invalid="ignore"):
         backoff = np.where(full, 0.0, np.log10(free / np.maximum(1 - lower, 1e-300)))
         ratios = np.log10(kept / seen[context] / unigram[target])
-    return KatzModel(counts, tokens, types, words, context * WIDTH + target, ratios.astype(np.float32), backoff, folder)
+    return KatzModel(counts, tokens, types, words, cells, ratios.astype(np.float32), backoff, folder)
 
 
 def score(documents: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
