@@ -30,6 +30,10 @@ from martwright.llm.words import filter_rows, map_texts, mix, slices
 
 BUCKET_BITS = 18
 DIMENSIONS = 8
+#: Most that one batch may change a vector's component.
+LARGEST_STEP = 0.1
+#: Batches to learn from at least.
+LEAST_STEPS = 200
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _POWERS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
@@ -99,10 +103,12 @@ def _fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs:
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     output = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
-    steps, step, size = epochs * -(-len(rows) // 64), 0, 1 << BUCKET_BITS
+    batches, step, size = -(-len(rows) // 64), 0, 1 << BUCKET_BITS
+    epochs = max(epochs, LEAST_STEPS // batches)  # a small sample is gone over more often
+    steps = epochs * batches
     for _ in range(epochs):
         order = rng.permutation(len(rows))
-        for batch in np.array_split(order, -(-len(rows) // 64)):
+        for batch in np.array_split(order, batches):
             buckets = np.concatenate([rows[i][0] for i in batch])
             shares = np.concatenate([rows[i][1] for i in batch])
             begins = np.cumsum([0, *(len(rows[i][0]) for i in batch[:-1])])
@@ -113,9 +119,10 @@ def _fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs:
             error[np.arange(len(batch)), labels[batch]] -= 1
             speed = rate * (1 - step / steps)
             pull = np.repeat(error @ output.T, np.diff([*begins, len(buckets)]), axis=0) * shares[:, None]
-            output -= speed / len(batch) * (hidden.T @ error)
+            output -= 0.05 * speed / len(batch) * (hidden.T @ error)
             for d in range(DIMENSIONS):
-                vectors[:, d] -= speed * np.bincount(buckets, pull[:, d], size)
+                # Many copies of a text in one batch all pull alike; no step may overshoot.
+                vectors[:, d] -= np.clip(speed * np.bincount(buckets, pull[:, d], size), -LARGEST_STEP, LARGEST_STEP)
             step += 1
     return vectors @ (output[:, 1] - output[:, 0])
 
