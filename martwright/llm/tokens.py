@@ -1,9 +1,10 @@
 """Token ids of texts, with a tokenizer file of the `tokenizers` library.
 
-A tokenizer of these kinds never joins a word to the white space after it, so a
-text's ids are the ids of its words (each with the white space before it), one
-after another. Words repeat far more often than texts, so each worker keeps the
-ids of the words it has met.
+A tokenizer of these kinds never joins a word to the white space or punctuation
+after it, so a text's ids are the ids of its words (each with the white space
+before it), one after another. Words repeat far more often than texts, so each
+worker keeps the ids of the words it has met. A new word of Latin letters is one
+piece to the tokenizer's model and goes there without the steps around it.
 """
 
 from __future__ import annotations
@@ -12,17 +13,36 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-_CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+#: A run of letters and digits before ASCII punctuation, white space or the end;
+#: else all up to the next white space. The lower case of İ ends in a mark that
+#: counts as punctuation, so nothing is cut after it.
+_CHUNK = re.compile(r"[ \n]*[^\W_]+(?<!İ)(?![^ \n!-/:-@\[-`{-~])|[ \n]*[^ \n]+|[ \n]+")
+#: Words whose letters reach the model one by one, whatever stands beside them.
+_LATIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: White space at which this module doesn't cut; texts that hold it are encoded whole.
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 #: Words kept in a worker's memory before it is emptied.
 CACHE_WORDS = 1_500_000
 
 
+class Letters(dict):
+    """How a tokenizer presents a character to its model, for `str.translate`."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        normalizer = self.tokenizer.normalizer
+        letter = normalizer.normalize_str(chr(code)) if normalizer else chr(code)
+        self[code] = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+        return self[code]
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, followed by an end id."""
 
@@ -32,12 +52,24 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.end = np.uint32(end_id).tobytes()
+        self.model, self.letters = self.tokenizer.model, Letters(self.tokenizer)
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
+    def _learn(self, chunks: set[str]) -> None:
+        tokenize, letters = self.model.tokenize, self.letters
+        others = []
+        for chunk in chunks:
+            if _LATIN.fullmatch(chunk):
+                ids = [token.id for token in tokenize(chunk.translate(letters))]
+                self.known[chunk] = pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(chunk)
+        self.known.update(zip(others, self._ids(others)))
+
     def __call__(self, text: bytes) -> bytes:
         decoded = text.decode()
         if _OTHER_SPACE.search(decoded):
@@ -45,8 +77,8 @@ class Encoder:
         chunks = _CHUNK.findall(decoded)
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
-        if new := list(set(chunks).difference(self.known)):
-            self.known.update(zip(new, self._ids(new)))
+        if new := set(chunks).difference(self.known):
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, chunks)) + self.end
 
 

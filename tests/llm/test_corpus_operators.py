@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martwright.llm import decontaminate, fixity, katz, near_dedup, neighbours, packing, passages, quality
 from martwright.llm import sharding, token_store
 from martwright.llm.fingerprint import edits, fingerprint, likeness
+from martwright.llm.tokens import Encoder
 from martwright.llm.words import item_words, lower_words, plain_words
 
 SCHEMA = "doc_id long, text string, score double, removed string, positions int"
@@ -123,6 +124,17 @@ def _encoded(name, text, end):
     return [*Tokenizer.from_file(_tokenizer(name)).encode(text or "", add_special_tokens=False).ids, end]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_encoded_apart_equal_whole_texts(name):
+    rnd = random.Random(2)
+    parts = [*"aB'sÉßñ.,!…_  \n\n\t09²½»-<|Σ한ᄒ中İſ", "'ll", "e\u0301", "\u0338", "\u00a0", "<|endoftext|>"]
+    texts = ["".join(rnd.choices(parts, k=rnd.randrange(12))) for _ in range(5_000)]
+    with open(_tokenizer(name), encoding="utf-8") as f:
+        encoder = Encoder(f.read(), 1)
+    for text, whole in zip(texts, encoder.tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(encoder(text.encode()), "<u4").tolist() == [*whole.ids, 1]
+
+
 def test_token_store_round_trip(spark, docs, rows):
     folder = tempfile.mkdtemp(prefix="tokens-") + "/store"
     store = token_store.write_store(docs, folder, _tokenizer("byte_bpe_50k.json"), 2, id_width=2)
