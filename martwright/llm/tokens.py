@@ -43,6 +43,22 @@ class Letters(dict):
         return self[code]
 
 
+class WordIds(dict):
+    """The ids of the words met so far, as little-endian unsigned 32-bit integers."""
+
+    def __init__(self, tokenizer):
+        self.encode, self.tokenize = tokenizer.encode, tokenizer.model.tokenize
+        self.letters = Letters(tokenizer)
+
+    def __missing__(self, word: str) -> bytes:
+        if _LATIN.fullmatch(word):
+            ids = [token.id for token in self.tokenize(word.translate(self.letters))]
+        else:
+            ids = self.encode(word, add_special_tokens=False).ids
+        self[word] = packed = pack(f"<{len(ids)}I", *ids)
+        return packed
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, followed by an end id."""
 
@@ -51,35 +67,17 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.end = np.uint32(end_id).tobytes()
-        self.model, self.letters = self.tokenizer.model, Letters(self.tokenizer)
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
-
-    def _learn(self, chunks: set[str]) -> None:
-        tokenize, letters = self.model.tokenize, self.letters
-        others = []
-        for chunk in chunks:
-            if _LATIN.fullmatch(chunk):
-                ids = [token.id for token in tokenize(chunk.translate(letters))]
-                self.known[chunk] = pack(f"<{len(ids)}I", *ids)
-            else:
-                others.append(chunk)
-        self.known.update(zip(others, self._ids(others)))
+        self.end = pack("<I", end_id)
+        self.known = WordIds(self.tokenizer)
 
     def __call__(self, text: bytes) -> bytes:
         decoded = text.decode()
         if _OTHER_SPACE.search(decoded):
-            return self._ids([decoded])[0] + self.end
-        chunks = _CHUNK.findall(decoded)
+            ids = self.tokenizer.encode(decoded, add_special_tokens=False).ids
+            return np.array(ids, "<u4").tobytes() + self.end
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
-        if new := set(chunks).difference(self.known):
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, chunks)) + self.end
+        return b"".join(map(self.known.__getitem__, _CHUNK.findall(decoded))) + self.end
 
 
 @lru_cache(maxsize=2)
