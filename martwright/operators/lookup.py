@@ -24,8 +24,8 @@ DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when `df` has at most `max_rows` rows; stops counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when `df` has at most `max_rows` rows."""
+    return df.count() <= max_rows
 
 
 def lookup_join(

@@ -7,9 +7,10 @@ partition only when both join inputs are fresh shuffles; after a
 deduplication window the input is already partitioned by the key and the
 split does not apply.
 
-Here the hot keys are found first with a frequent-items sketch (one pass over
-the key column, bounded memory, at most `max_keys` keys, so the list is safe
-to broadcast). Rows of a hot key on the big side get a salt from a hash of
+Here the hot keys are found first with a frequent-items sketch. A table of n
+rows has at most n / `rows_per_task` of them, which sets the size of the sketch
+and bounds the list, so it is safe to broadcast; a table with fewer rows than
+that has none and is not searched. Rows of a hot key on the big side get a salt from a hash of
 their own id, spreading them over several tasks; the small side's row of that
 key is repeated once per salt value. Every big-side row meets exactly one copy,
 so the join's result is unchanged.
@@ -22,30 +23,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_KEYS = 1_000
 DEFAULT_ROWS_PER_TASK = 2_000_000
-MAX_SALTS = 512
+#: The most values that Spark's sketch can track.
+SKETCH_LIMIT = 1_000_000
+#: Values tracked for each key that may be hot; keeps the counts' error under half of `rows_per_task`.
+TRACKED_PER_KEY = 8
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_keys: int = DEFAULT_MAX_KEYS,
-) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame | None:
     """Keys with more than `rows_per_task` rows (estimated) and the number of
-    salts to split each into; at most `max_keys` rows."""
-    tracked = max(4 * max_keys, 1_024)
-    found = df.agg(
-        F.expr(f"approx_top_k(`{key}`, {max_keys}, {tracked})").alias("_items")
-    ).select(F.explode("_items").alias("_it"))
+    salts to split each into; None if there are too few rows for any.
+
+    The rows are counted first, which for stored tables reads only metadata.
+    Above 125,000 times `rows_per_task` rows, tasks grow with the table.
+    """
+    rows = df.count()
+    rows_per_task = max(rows_per_task, -(-rows * TRACKED_PER_KEY // SKETCH_LIMIT))
+    possible = rows // rows_per_task
+    if not possible:
+        return None
+    tracked = max(TRACKED_PER_KEY * possible, 1_024)
+    found = df.agg(F.expr(f"approx_top_k(`{key}`, {possible}, {tracked})").alias("_items"))
     return (
-        found.select(F.col("_it.item").alias(key), F.col("_it.count").alias("_rows"))
+        found.select(F.explode("_items").alias("_it"))
+        .select(F.col("_it.item").alias(key), F.col("_it.count").alias("_rows"))
         .where(F.col(key).isNotNull() & (F.col("_rows") > rows_per_task))
-        .select(
-            key,
-            F.least(F.ceil(F.col("_rows") / rows_per_task), F.lit(MAX_SALTS)).cast("int").alias("_salts"),
-        )
+        .select(key, F.ceil(F.col("_rows") / rows_per_task).cast("int").alias("_salts"))
     )
 
 

@@ -145,13 +145,22 @@ def sales_forecast(monthly: DataFrame, territories: DataFrame, horizon: int = 6)
     month-of-year seasonal factor (mean ratio of actual to trend in that
     calendar month). The trend is fitted from five sums per territory, so the
     fit is one grouped aggregate; the forecast months are generated per
-    territory row.
+    territory row. They follow the latest month of all territories, and a
+    territory's months without sales since its first one count as zero.
     """
-    m = monthly.select(
-        "territory_id",
-        "month_start",
-        F.col("net_sales").cast("double").alias("y"),
-        ((F.year("month_start") - 2000) * 12 + F.month("month_start")).alias("x"),
+    latest = monthly.agg(F.max("month_start").alias("latest"))
+    months = (
+        monthly.groupBy(F.col("territory_id").alias("_tid"))
+        .agg(F.min("month_start").alias("first"))
+        .join(F.broadcast(latest))
+        .select("_tid", F.explode(F.expr("sequence(first, latest, interval 1 month)")).alias("_month"))
+    )
+    sold = F.col("territory_id").eqNullSafe(F.col("_tid")) & (F.col("month_start") == F.col("_month"))
+    m = months.join(monthly, sold, "left").select(
+        F.col("_tid").alias("territory_id"),
+        F.col("_month").alias("month_start"),
+        F.coalesce(F.col("net_sales").cast("double"), F.lit(0.0)).alias("y"),
+        ((F.year("_month") - 2000) * 12 + F.month("_month")).alias("x"),
     )
     fit = m.groupBy("territory_id").agg(
         F.count(F.lit(1)).alias("n"),

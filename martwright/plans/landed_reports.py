@@ -77,6 +77,11 @@ def fct_sales(spark: SparkSession, landed_dir: str) -> DataFrame:
     return _marts(spark, landed_dir).fct_sales()
 
 
+def _sales(spark: SparkSession, landed_dir: str, *labels: str) -> DataFrame:
+    """The fact with only the labels that a report uses."""
+    return _marts(spark, landed_dir).fct_sales(labels)
+
+
 def date_spine(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Days from 2011-01-01 through the latest order date."""
     header = RawLayer.from_landed(spark, landed_dir).landed("salesorderheader")
@@ -103,49 +108,49 @@ def validate_demographics(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def sales_by_territory_category_year(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Net sales and line count per order territory, category and order year."""
-    return analytics.sales_by_territory_category_year(fct_sales(spark, landed_dir))
+    return analytics.sales_by_territory_category_year(_sales(spark, landed_dir, "territory", "product"))
 
 
 def order_level_totals(spark: SparkSession, landed_dir: str) -> DataFrame:
     """One row per fact order: header amounts once, line count and line sum."""
-    return analytics.order_level_totals(fct_sales(spark, landed_dir))
+    return analytics.order_level_totals(_sales(spark, landed_dir))
 
 
 def monthly_sales_by_channel(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Net sales, orders and average order value per month and channel."""
-    return analytics.monthly_sales_by_channel(fct_sales(spark, landed_dir))
+    return analytics.monthly_sales_by_channel(_sales(spark, landed_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, landed_dir: str) -> DataFrame:
     """The ten products with the highest net sales in each order year."""
-    return analytics.top_products_by_revenue(fct_sales(spark, landed_dir))
+    return analytics.top_products_by_revenue(_sales(spark, landed_dir, "product"))
 
 
 def category_rollup(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Net sales and quantity rolled up over category, subcategory and product."""
-    return analytics.category_rollup(fct_sales(spark, landed_dir))
+    return analytics.category_rollup(_sales(spark, landed_dir, "product"))
 
 
 def running_sales_by_territory(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Daily net sales per territory with a running total within the year."""
-    return analytics.running_sales_by_territory(fct_sales(spark, landed_dir))
+    return analytics.running_sales_by_territory(_sales(spark, landed_dir, "territory"))
 
 
 def yoy_sales_by_territory(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Monthly net sales per territory against the same month a year earlier."""
     return analytics.yoy_sales_by_territory(
-        fct_sales(spark, landed_dir), dim_date(spark, landed_dir)
+        _sales(spark, landed_dir, "territory"), dim_date(spark, landed_dir)
     )
 
 
 def weekday_sales(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Net sales and orders per ISO weekday and channel."""
-    return analytics.weekday_sales(fct_sales(spark, landed_dir), dim_date(spark, landed_dir))
+    return analytics.weekday_sales(_sales(spark, landed_dir), dim_date(spark, landed_dir))
 
 
 def customer_order_summary(spark: SparkSession, landed_dir: str) -> DataFrame:
     """First and last order date, orders, net sales and recency per customer."""
-    return analytics.customer_order_summary(fct_sales(spark, landed_dir))
+    return analytics.customer_order_summary(_sales(spark, landed_dir, "customer"))
 
 
 def rfm_segments(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -155,7 +160,7 @@ def rfm_segments(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def hot_key_share(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Share of fact rows held by the largest product and the largest customer."""
-    return analytics.hot_key_share(fct_sales(spark, landed_dir))
+    return analytics.hot_key_share(_sales(spark, landed_dir))
 
 
 def gold_sales_for_territory(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -173,7 +178,7 @@ def gold_sales_for_territory(spark: SparkSession, landed_dir: str) -> DataFrame:
 def territory_mismatch(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Lines sold outside the home territory of their customer, per pair of territories."""
     m = _marts(spark, landed_dir)
-    return analytics.territory_mismatch(m.staging.orders(), m.fct_sales())
+    return analytics.territory_mismatch(m.staging.orders(), m.fct_sales(["customer"]))
 
 
 # Reports over the staging models ------------------------------------------
@@ -420,49 +425,29 @@ def product_pairs(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Products bought together in at least 20 orders, with support and confidence."""
     from martwright.operators.basket import product_pairs as pairs
 
-    return pairs(fct_sales(spark, landed_dir), "order_id", "product_id", PAIR_MIN_ORDERS)
-
-
-_ID_LIMIT = 2**62
-
-
-def _node(col: str, kind: int):
-    """Customers and addresses share one node-id space: 2*id and 2*id + 1."""
-    c = F.col(col)
-    guarded = F.when(F.abs(c) < F.lit(_ID_LIMIT), c).otherwise(
-        F.raise_error(F.concat(F.lit(f"{col} out of range for a graph node: "), c.cast("string")))
-    )
-    return guarded * 2 + kind
+    return pairs(_sales(spark, landed_dir), "order_id", "product_id", PAIR_MIN_ORDERS)
 
 
 def customer_address_clusters(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Households: customers connected through shared bill-to or ship-to addresses.
 
     cluster_id is the smallest customer id of the connected component and
-    cluster_size its number of customers.
+    cluster_size its number of customers. Each customer is linked to the
+    smallest one at the same address, which connects all of an address.
     """
     from martwright.operators.graph import connected_components
 
     header = RawLayer.from_landed(spark, landed_dir).table("salesorderheader")
-    edges = header.select(
-        _node("customerid", 0).alias("src"), _node("billtoaddressid", 1).alias("dst")
-    ).unionByName(
-        header.where(F.col("shiptoaddressid").isNotNull()).select(
-            _node("customerid", 0).alias("src"), _node("shiptoaddressid", 1).alias("dst")
-        )
-    ).where(F.col("dst").isNotNull()).distinct()
-    comps = connected_components(edges)
-    customers = comps.where(F.col("node") % 2 == 0).select(
-        (F.col("node") / 2).cast("bigint").alias("customerid"), "component"
-    )
-    loose = header.select("customerid").distinct().join(customers, "customerid", "left_anti")
-    customers = customers.unionByName(
-        loose.select("customerid", (F.col("customerid") * 2).alias("component"))
-    )
-    sizes = customers.groupBy("component").agg(
-        F.min("customerid").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
-    )
-    return customers.join(sizes, "component").select("customerid", "cluster_id", "cluster_size")
+    at = header.select(
+        "customerid", F.explode(F.array("billtoaddressid", "shiptoaddressid")).alias("address")
+    ).where(F.col("address").isNotNull() & F.col("customerid").isNotNull()).distinct()
+    first = at.groupBy("address").agg(F.min("customerid").alias("dst"))
+    edges = at.join(first, "address").select(F.col("customerid").alias("src"), "dst").where("src != dst").distinct()
+    linked = connected_components(edges).select(F.col("node").alias("customerid"), F.col("component").alias("cluster_id"))
+    loose = header.select("customerid").distinct().join(linked, "customerid", "left_anti")
+    customers = linked.unionByName(loose.withColumn("cluster_id", F.col("customerid")))
+    sizes = customers.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return customers.join(sizes, "cluster_id").select("customerid", "cluster_id", "cluster_size")
 
 
 # Customer and territory models ----------------------------------------------

@@ -3,13 +3,16 @@ order-line sales fact.
 
 The fact is one row per order line of a dated order. Its grain is set by an
 inner join of lines to orders (both grow with the data, so that is a shuffle
-join on `order_id`); the dimensions are then looked up with left joins that
-broadcast a dimension only after checking its size.
+join on `order_id`). Customers and territories are looked up before it, for each
+order instead of each line, and products after it, with left joins that
+broadcast a dimension only after checking its size. A report that needs no label
+of a dimension leaves its lookup out.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +68,9 @@ def dim_territory(territory: DataFrame) -> DataFrame:
     )
 
 
+#: The dimensions whose labels the fact carries.
+LABELS = ("customer", "product", "territory")
+
 FACT_COLUMNS = (
     "order_id",
     "revision_number",
@@ -98,9 +104,9 @@ FACT_COLUMNS = (
 def fct_sales(
     orders: DataFrame,
     lines: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    territories: DataFrame,
+    customers: DataFrame | None,
+    products: DataFrame | None,
+    territories: DataFrame | None,
     max_broadcast_rows: int | None = None,
     hot: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
@@ -112,10 +118,13 @@ def fct_sales(
     is within the bound (use it when the dimensions are stored tables);
     otherwise adaptive execution picks the join from measured sizes.
 
+    Without a dimension (None), the columns it labels are left out. Each
+    dimension has one row per key, so the rows are the same.
+
     `hot` maps `order_id`, `product_id` and `customer_id` to their hot keys
-    (see `operators.skew.hot_keys`); lines of a hot order, and lookups of a
-    hot product or customer that are not broadcast, are then split over
-    several tasks by salting.
+    (see `operators.skew.hot_keys`), where there are any; lines of a hot order,
+    and lookups of a hot product or customer that are not broadcast, are then
+    split over several tasks by salting.
     """
     o = orders.select(
         "order_id",
@@ -142,38 +151,36 @@ def fct_sales(
         "discount_amount",
         "line_total",
     )
-    c = customers.select(
-        F.col("customer_id").alias("_c_customer_id"),
-        F.col("full_name").alias("customer_name"),
-        F.col("territory_id").alias("customer_territory_id"),
-    )
-    p = products.select(
-        F.col("product_id").alias("_p_product_id"),
-        "product_name",
-        "category_name",
-        "subcategory_name",
-    )
-    t = territories.select(
-        F.col("territory_id").alias("_t_territory_id"), "territory_name", "sales_group"
-    )
     hot = hot or {}
     n = max_broadcast_rows
+
+    def lookup(rows: DataFrame, dim: DataFrame, key: str, dim_key: str, row_id: str) -> DataFrame:
+        if n is not None and fits_broadcast(dim, n):
+            return rows.join(F.broadcast(dim), F.col(key) == F.col(dim_key), "left")
+        if key in hot:
+            return salted_join(rows, dim, key, hot[key], [row_id], "left", dim_key)
+        return lookup_join(rows, dim, F.col(key) == F.col(dim_key))
+
+    if customers is not None:
+        c = customers.select(
+            F.col("customer_id").alias("_c_customer_id"),
+            F.col("full_name").alias("customer_name"),
+            F.col("territory_id").alias("customer_territory_id"),
+        )
+        o = lookup(o, c, "customer_id", "_c_customer_id", "order_id")
+    if territories is not None:
+        t = territories.select(F.col("territory_id").alias("_t_territory_id"), "territory_name", "sales_group")
+        o = lookup_join(o, t, F.col("_order_territory_id") == F.col("_t_territory_id"), max_rows=n)
     if "order_id" in hot:
         fact = salted_join(od, o, "order_id", hot["order_id"], ["order_detail_id"], "inner")
     else:
         fact = o.join(od, "order_id", "inner")
-
-    def lookup(fact: DataFrame, dim: DataFrame, key: str, dim_key: str) -> DataFrame:
-        if n is not None and fits_broadcast(dim, n):
-            return fact.join(F.broadcast(dim), F.col(key) == F.col(dim_key), "left")
-        if key in hot:
-            return salted_join(fact, dim, key, hot[key], ["order_detail_id"], "left", dim_key)
-        return lookup_join(fact, dim, F.col(key) == F.col(dim_key))
-
-    fact = lookup(fact, c, "customer_id", "_c_customer_id")
-    fact = lookup(fact, p, "product_id", "_p_product_id")
-    fact = lookup_join(fact, t, F.col("_order_territory_id") == F.col("_t_territory_id"), max_rows=n)
-    return fact.select(*FACT_COLUMNS)
+    if products is not None:
+        p = products.select(
+            F.col("product_id").alias("_p_product_id"), "product_name", "category_name", "subcategory_name"
+        )
+        fact = lookup(fact, p, "product_id", "_p_product_id", "order_detail_id")
+    return fact.select(*[column for column in FACT_COLUMNS if column in fact.columns])
 
 
 def fact_hot_keys(
@@ -184,13 +191,13 @@ def fact_hot_keys(
     """Hot orders, products and customers of the fact, estimated from the
     landed tables (one sketch pass over each key column; counts of delivered
     rows bound the counts of current rows from above)."""
-    return {
-        "order_id": hot_keys(detail_landed.select(F.col("salesorderid").alias("order_id")), "order_id", rows_per_task),
-        "product_id": hot_keys(detail_landed.select(F.col("productid").alias("product_id")), "product_id", rows_per_task),
-        "customer_id": hot_keys(
-            header_landed.select(F.col("customerid").alias("customer_id")), "customer_id", rows_per_task
-        ),
+    keys = {
+        "order_id": (detail_landed, "salesorderid"),
+        "product_id": (detail_landed, "productid"),
+        "customer_id": (header_landed, "customerid"),
     }
+    found = {key: hot_keys(df.select(F.col(c).alias(key)), key, rows_per_task) for key, (df, c) in keys.items()}
+    return {key: hot for key, hot in found.items() if hot is not None}
 
 
 def run_date(header_landed: DataFrame) -> dt.date:
@@ -231,12 +238,13 @@ class Marts:
     def dim_date(self, spark: SparkSession, as_of: dt.date) -> DataFrame:
         return calendar.dim_date(spark, as_of)
 
-    def fct_sales(self) -> DataFrame:
+    def fct_sales(self, labels: Collection[str] = LABELS) -> DataFrame:
+        """The fact, with the columns of the dimensions that `labels` names."""
         return fct_sales(
             self.staging.orders(),
             self.staging.order_detail(),
-            customer_lookup(self.staging.person_customer()),
-            self.dim_product(),
-            self.dim_territory(),
+            customer_lookup(self.staging.person_customer()) if "customer" in labels else None,
+            self.dim_product() if "product" in labels else None,
+            self.dim_territory() if "territory" in labels else None,
             hot=self.hot_keys(),
         )

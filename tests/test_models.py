@@ -66,8 +66,12 @@ def test_churn_scores_equal_a_direct_computation(spark, sf01):
 
 def _brute_force_forecast(monthly: pd.DataFrame, horizon: int) -> dict:
     out = {}
+    latest = max(monthly["month_start"])
     for tid, g in monthly.groupby("territory_id", dropna=False):
         tid = None if pd.isna(tid) else int(tid)
+        sales = dict(zip(g["month_start"], g["net_sales"].astype(float)))
+        span = [d.date() for d in pd.date_range(min(sales), latest, freq="MS")]
+        g = pd.DataFrame({"month_start": span, "net_sales": [sales.get(d, 0.0) for d in span]})
         x = ((g["month_start"].map(lambda d: d.year) - 2000) * 12 + g["month_start"].map(lambda d: d.month)).to_numpy(float)
         y = g["net_sales"].astype(float).to_numpy()
         n = len(x)

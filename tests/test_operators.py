@@ -78,6 +78,20 @@ def test_address_clusters_equal_union_find(spark, sf001):
     assert got == want
 
 
+def test_address_clusters_take_any_bigint_id(spark, sf001, tmp_path):
+    from martwright.sources.landed import read_landed
+
+    big = 2**63 - 1
+    header = read_landed(spark, sf001, "salesorderheader")
+    one = header.orderBy("salesorderid", "_sdc_sequence").limit(1)
+    orders = spark.createDataFrame([(1, big - 1, big), (2, big - 2, big), (3, big - 3, 7)], "o long, c long, a long")
+    made = {"salesorderid": F.col("o"), "customerid": F.col("c"), "billtoaddressid": F.col("a"), "shiptoaddressid": F.lit(None)}
+    rows = orders.join(F.broadcast(one)).withColumns({k: v.cast(header.schema[k].dataType) for k, v in made.items()})
+    rows.select(*header.columns).write.parquet(f"{tmp_path}/salesorderheader.parquet")
+    got = sorted(map(tuple, L.customer_address_clusters(spark, str(tmp_path)).collect()))
+    assert got == [(big - 3, big - 3, 1), (big - 2, big - 2, 2), (big - 1, big - 2, 2)]
+
+
 def test_product_pairs_equal_brute_force(spark):
     baskets = [(o, p) for o in range(40) for p in range(6) if (o + p) % 3 != 0] + [(1, 1), (2, 99)]
     df = spark.createDataFrame(baskets, "o long, p long")

@@ -31,6 +31,12 @@ def test_fact_scans_read_only_needed_columns(spark, sf001):
     assert all("comment" not in line for line in header_scans)
 
 
+def test_order_totals_look_up_no_dimension(spark, sf001):
+    text = _formatted(L.order_level_totals(spark, sf001))
+    assert "salesorderdetail" in text
+    assert "salescustomer" not in text and "product.parquet" not in text and "salesterritory" not in text
+
+
 def test_deduplication_limits_rows_before_the_shuffle(spark, sf001):
     text = _formatted(L.raw_current_state(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
