@@ -1,24 +1,23 @@
 """A Katz backoff language model of words, and the scores it gives to texts.
 
-Every word of the training texts is counted. The unigram distribution adds 0.1
-to each count and keeps one place for unseen words. Bigrams are counted between
-word classes: each of the most frequent words, the end of a text, and one class
-for all other words, within which the unigram distribution decides. Bigram
-counts up to five are discounted by Good-Turing, and the mass set free goes to
-the unseen bigrams of the same context in proportion to their unigram
-probability, so that every context's probabilities add up to one.
-
-A token's probability is looked up in the bigrams of its context and, if it is
-not there, in the unigrams times the context's backoff weight.
-
-The number of classes bounds the bigram table, whatever the corpus: (4096 + 2)
-squared cells. It is stored in parts by context and broadcast for scoring. The
-word counts have no such bound; they are broadcast for the most frequent words
-only, and the words of a text that are not among them are joined.
+Every word and every pair of neighbouring words of the training texts is
+counted; a text begins and ends with the same mark. The unigram distribution
+adds 0.1 to each count and keeps one place for unseen words. Bigram counts up to
+five are discounted by Good-Turing, and the mass set free goes to the unseen
+bigrams of the same context in proportion to their unigram probability, so that
+every context's probabilities add up to one.
+
+The model is two tables: each word with its count and backoff weight, and each
+bigram with the log10 ratio of its probability to the one that backing off would
+give. A text's score is the sum over its words of unigram probability and
+backoff weight, and over its known bigrams of that ratio.
+
+Both tables grow with the corpus. Frequent words and bigrams are broadcast, and
+all others are joined; as those are rare, no task gets all rows of a common one.
 
 Defined cases: null and empty texts are one end token; repeated rows count and
 are scored as often as they occur; without training texts, every token is an
-unseen one. Words are told apart by 64-bit hashes.
+unseen one. Words and bigrams are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -32,13 +31,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.words import WordHashes, lower_words, slices, utf8
+from martwright.llm.words import WordHashes, lower_words, mix, slices, utf8
 from martwright.session import ensure_checkpoint_dir, new_run_dir
 
-#: Words with a bigram class of their own, and words whose counts are broadcast.
-CLASSES, FREQUENT = 4096, 1 << 19
-OTHER, END = CLASSES, CLASSES + 1
-WIDTH = CLASSES + 2
+#: Words and bigrams that are broadcast, at most; the others are joined.
+FREQUENT_WORDS, FREQUENT_BIGRAMS = 1 << 19, 1 << 20
 #: Stands for the end of a text among the word hashes.
 END_WORD = np.uint64(1)
 ADDED = 0.1
@@ -51,67 +48,89 @@ def _tokens(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndar
     return np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
 
 
-def _counted(keys: np.ndarray) -> pa.RecordBatch:
-    found, counts = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["key", "n"])
+def _contexts(tokens: np.ndarray) -> np.ndarray:
+    """The token before each token."""
+    return np.concatenate([[END_WORD], tokens[:-1]])
+
+
+def _pairs(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(contexts * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
 @dataclass
-class Words:
-    """The frequent words: sorted hashes, counts, and bigram classes."""
+class Frequent:
+    """Sorted keys and, for each, its values."""
 
-    hashes: np.ndarray
-    counts: np.ndarray
-    classes: np.ndarray
+    keys: np.ndarray
+    values: np.ndarray
 
-    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Position of each token among the frequent words, and whether it is one of them."""
-        at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
-        return at, self.hashes[at] == tokens
+    @classmethod
+    def of(cls, keys: np.ndarray, *values: np.ndarray) -> Frequent:
+        order = np.argsort(keys)
+        return cls(keys[order], np.stack(values)[:, order])
 
-    def bigrams(self, tokens: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The cell (context, class) of every token in the bigram table, and `find`."""
-        at, frequent = self.find(tokens)
-        classes = np.where(frequent, self.classes[at], OTHER)
-        context = np.concatenate([[END], classes[:-1]])
-        return context * WIDTH + classes, at, frequent
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are there, and their values; zeros for the others."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.zeros((len(self.values), len(keys)))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        found = self.keys[at] == keys
+        return found, np.where(found, self.values[:, at], 0)
 
 
 @dataclass
 class KatzModel:
-    """Unigram totals, frequent words, and log10 ratios of bigram to unigram probability."""
+    """Totals, the tables `words` (word, n, backoff) and `bigrams` (context, word, n, ratio),
+    and the least counts of the words and bigrams that are broadcast."""
 
-    counts: DataFrame
     tokens: int
     types: int
-    words: Words
-    cells: np.ndarray
-    ratios: np.ndarray
-    backoff: np.ndarray
-    folder: str
+    words: DataFrame
+    bigrams: DataFrame
+    least_word: int
+    least_bigram: int
 
     @property
     def total(self) -> float:
         return self.tokens + ADDED * (self.types + 1)
 
 
-def _count(texts: DataFrame, keys) -> DataFrame:
-    """(key, n): how often `keys` gives each key over all texts."""
+def _count(texts: DataFrame, *names: str) -> DataFrame:
+    """How often each word, or each context and word, occurs in all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             rows = batch.column(0).to_pylist()
             for begin, end in slices(rows, 1 << 24):
-                yield _counted(keys(*_tokens(rows[begin:end], hashes)))
+                word, _ = _tokens(rows[begin:end], hashes)
+                columns = {"context": _contexts(word), "word": word}
+                keys = _pairs(columns["context"], word) if len(names) > 1 else word
+                _, at, n = np.unique(keys, return_index=True, return_counts=True)
+                found = [pa.array(columns[c][at].view(np.int64)) for c in names]
+                yield pa.RecordBatch.from_arrays([*found, pa.array(n)], names=[*names, "n"])
+
+    schema = ", ".join(f"{c} bigint" for c in (*names, "n"))
+    return texts.mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+
+
+def _spectrum(counts: DataFrame) -> dict[int, int]:
+    """How many rows have each count."""
+    return dict(counts.groupBy("n").count().collect())
 
-    return texts.mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
+def _least(spectrum: dict[int, int], most: int) -> int:
+    """The smallest count that, with all larger ones, at most `most` rows have."""
+    for n in sorted(spectrum, reverse=True):
+        most -= spectrum[n]
+        if most < 0:
+            return n + 1
+    return 1
 
-def _discounts(bigrams: DataFrame) -> list[float]:
+
+def _discounts(seen: dict[int, int]) -> list[float]:
     """Katz's factor for counts 1 to 5; where Good-Turing has too little to go by, half a count less."""
     top = LARGEST_DISCOUNTED
-    seen = dict(bigrams.where(F.col("n") <= top + 1).groupBy("n").count().collect())
     rest = (top + 1) * seen.get(top + 1, 0) / seen[1] if seen.get(1) else 1.0
     factors = []
     for r in range(1, top + 1):
@@ -121,105 +140,121 @@ def _discounts(bigrams: DataFrame) -> list[float]:
     return factors
 
 
+def _with_words(rows: DataFrame, words: DataFrame, on: str, least: int) -> DataFrame:
+    """The rows with the columns of their word, whose count is `uses`."""
+    often, seldom = words.where(F.col("uses") >= least), words.where(F.col("uses") < least)
+    rest = rows.join(F.broadcast(often.select(on)), on, "left_anti")
+    return rows.join(F.broadcast(often), on).unionByName(rest.join(seldom, on))
+
+
 def fit(documents: DataFrame, text_col: str = "text") -> KatzModel:
     """Count all words and bigrams of the documents and store the model in a folder of its own."""
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
+    folder = new_run_dir(spark, "katz")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     texts = documents.select(utf8(text_col).alias("text"))
-    counts = _count(texts, lambda tokens, begins: tokens).checkpoint()
+    counts = stored(_count(texts, "word"), "word_counts")
+    pairs = stored(_count(texts, "context", "word"), "bigram_counts")
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()
-    hashes, n = top["key"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    classes = np.where(np.arange(len(n)) < CLASSES, np.arange(len(n)), OTHER)
-    classes[hashes == END_WORD] = END
-    if not len(n):
-        hashes, n, classes = np.array([END_WORD]), np.array([0]), np.array([END])
-    order = np.argsort(hashes)
-    words = Words(hashes[order], n[order], classes[order].astype(np.int32))
-
     total = tokens + ADDED * (types + 1)
-    unigram = np.zeros(WIDTH)
-    own = words.classes != OTHER
-    unigram[words.classes[own]] = (words.counts[own] + ADDED) / total
-    unigram[OTHER] = 1 - unigram.sum()
-
-    shared = spark.sparkContext.broadcast(words)
-    cells = _count(texts, lambda tokens, begins: shared.value.bigrams(tokens, begins)[0]).select(
-        F.expr(f"key div {WIDTH}").alias("context"), (F.col("key") % WIDTH).alias("class"), "n"
+    least, spectrum = _least(_spectrum(counts), FREQUENT_WORDS), _spectrum(pairs)
+
+    factors = F.array(*map(F.lit, [*_discounts(spectrum), 1.0]))
+    kept = F.col("n") * F.element_at(factors, F.least("n", F.lit(LARGEST_DISCOUNTED + 1)).cast("int"))
+    priced = _with_words(pairs, counts.withColumnRenamed("n", "uses"), "word", least).select(
+        "context", "word", "n", kept.alias("kept"), ((F.col("uses") + ADDED) / total).alias("unigram")
     )
-    folder = new_run_dir(spark, "katz")
-    cells.repartition("context").write.parquet(f"{folder}/bigrams")
-    bigrams = spark.read.parquet(f"{folder}/bigrams")
-    factors = np.array([*_discounts(bigrams), 1.0])
-
-    # Arrow columns take a few bytes a row on the way through the driver.
-    table = bigrams.select((F.col("context") * WIDTH + F.col("class")).cast("int").alias("cell"), "n").toArrow()
-    order = np.argsort(table["cell"].to_numpy())
-    cells, n = (table[c].to_numpy()[order] for c in ("cell", "n"))
-    context, target = np.divmod(cells, WIDTH)
-    kept = n * factors[np.minimum(n, LARGEST_DISCOUNTED + 1) - 1]
-    seen, mass, lower = (np.bincount(context, w, WIDTH) for w in (n, kept, unigram[target]))
-    full = np.bincount(context, minlength=WIDTH) >= np.count_nonzero(unigram)
-    # A context without small counts still leaves room for one unseen event; one
-    # that has seen every class has nothing to leave it to.
-    seen = np.where(full, mass, np.where(seen - mass < 1e-9, seen + 1, seen))
-    free = np.where(seen > 0, 1 - mass / np.maximum(seen, 1e-300), 1.0)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        backoff = np.where(full, 0.0, np.log10(free / np.maximum(1 - lower, 1e-300)))
-        ratios = np.log10(kept / seen[context] / unigram[target])
-    return KatzModel(counts, tokens, types, words, cells, ratios.astype(np.float32), backoff, folder)
+    # Every token is the context of one other, so a word's bigrams add up to its count.
+    sums = priced.groupBy("context").agg(
+        F.sum("n").alias("n"), F.sum("kept").alias("mass"), F.sum("unigram").alias("lower")
+    )
+    # A context without small counts still leaves room for one unseen event.
+    seen = F.col("n") + F.when(F.col("n") - F.col("mass") < 1e-9, 1).otherwise(0)
+    unseen = F.greatest(1 - F.col("lower"), F.lit(ADDED / total))
+    backoff = F.log10((1 - F.col("mass") / seen) / unseen)
+    words = stored(sums.select(F.col("context").alias("word"), "n", seen.alias("seen"), backoff.alias("backoff")), "words")
+
+    contexts = words.select(F.col("word").alias("context"), F.col("n").alias("uses"), "seen", "backoff")
+    ratio = F.log10(F.col("kept") / F.col("seen") / F.col("unigram")) - F.col("backoff")
+    bigrams = _with_words(priced, contexts, "context", least).select("context", "word", "n", ratio.cast("float").alias("ratio"))
+    return KatzModel(tokens, types, words, stored(bigrams, "bigrams"), least, _least(spectrum, FREQUENT_BIGRAMS))
+
+
+def _frequent(model: KatzModel) -> tuple[Frequent, Frequent]:
+    """Base score and backoff weight of frequent words, and ratios of frequent bigrams."""
+    words = model.words.where(F.col("n") >= model.least_word).select("word", "n", "backoff").toArrow()
+    pairs = model.bigrams.where(F.col("n") >= model.least_bigram).select("context", "word", "ratio").toArrow()
+    word, n, backoff = (c.to_numpy() for c in words.columns)
+    context, second, ratio = (c.to_numpy() for c in pairs.columns)
+    base = np.log10((n + ADDED) / model.total)
+    keys = _pairs(context.view(np.uint64), second.view(np.uint64))
+    return Frequent.of(word.view(np.uint64), base, backoff), Frequent.of(keys, ratio)
 
 
 def score(documents: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id (a bigint), n_tokens, n_known (tokens seen in
     training), base_score (log10 probability by unigrams) and score (by the model)."""
-    spark = documents.sparkSession
-    total = model.total
-    shared = spark.sparkContext.broadcast((model.words, model.cells, model.ratios, model.backoff))
-    names = ["row", "id", "n_tokens", "word", "n", "known", "base", "ratio"]
-    schema = "row bigint, id bigint, n_tokens bigint, word bigint, n bigint, known bigint, base double, ratio double"
+    shared = documents.sparkSession.sparkContext.broadcast(_frequent(model))
+    unseen = float(np.log10(ADDED / model.total))
+    names = ["row", "id", "n_tokens", "known", "base", "ratio", "context", "word"]
+    kinds = [pa.int64()] * 4 + [pa.float64()] * 2 + [pa.int64()] * 2
+    schema = "row bigint, id bigint, n_tokens bigint, known bigint, base double, ratio double, context bigint, word bigint"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, cells, ratios, backoff = shared.value
-        known_base = np.log10((words.counts + ADDED) / total)
+        words, pairs = shared.value
         hashes, row = WordHashes(), TaskContext.get().partitionId() << 36
+
+        def output(size: int, **columns) -> pa.RecordBatch:
+            arrays = [pa.array(columns[c], k) if c in columns else pa.nulls(size, k) for c, k in zip(names, kinds)]
+            return pa.RecordBatch.from_arrays(arrays, names=names)
+
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for begin, end in slices(texts):
                 tokens, begins = _tokens(texts[begin:end], hashes)
-                keys, at, frequent = words.bigrams(tokens, begins)
-                place = np.minimum(np.searchsorted(cells, keys), max(0, len(cells) - 1))
-                hit = cells[place] == keys if len(cells) else np.zeros(len(keys), bool)
-                ratio = np.where(hit, ratios[place] if len(cells) else 0, backoff[keys // WIDTH])
-                frequent &= words.counts[at] > 0
-                base = np.where(frequent, known_base[at], 0)
+                contexts = _contexts(tokens)
+                known, (base, backoff) = words.find(tokens)
+                common, (ratio,) = pairs.find(_pairs(contexts, tokens))
+                # Rare words count as unseen here; the join adds what they have above that.
+                base = np.where(known, base, unseen)
                 rows = row + np.arange(end - begin)
                 lengths = np.diff([*begins, len(tokens)])
-                sums = [np.add.reduceat(x, begins) for x in (frequent.astype(np.int64), base, ratio)]
-                # A document's own row has no word to look up; its number stands there instead.
-                own = [rows, batch.column(0).slice(begin, end - begin), lengths, rows, np.zeros_like(rows), *sums]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in own], names=names)
-                rare = np.stack([np.repeat(rows, lengths)[~frequent], tokens[~frequent].view(np.int64)])
-                order = np.lexsort(rare)
-                rare = rare[:, order]
-                new = np.flatnonzero(np.any(np.diff(rare, prepend=-1) != 0, axis=0)) if rare.size else np.empty(0, int)
-                n = np.diff([*new, rare.shape[1]]) if len(new) else new
-                none, zero = pa.nulls(len(new), pa.int64()), np.zeros(len(new), np.int64)
-                looked_up = [rare[0, new], none, zero, rare[1, new], n, zero, zero.astype(float), zero.astype(float)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in looked_up], names=names)
+                sums = [np.add.reduceat(x, begins) for x in (known.astype(np.int64), base, backoff + ratio)]
+                # A document's own row has nothing to look up; its number spreads it over the tasks.
+                own = dict(zip(names, [rows, batch.column(0).slice(begin, end - begin), lengths, *sums]))
+                yield output(len(rows), **own, word=~rows)
+                owner = np.repeat(rows, lengths)
+                yield output(np.sum(~known), row=owner[~known], word=tokens[~known].view(np.int64))
+                rest = {"context": contexts[~common].view(np.int64), "word": tokens[~common].view(np.int64)}
+                yield output(np.sum(~common), row=owner[~common], **rest)
                 row += end - begin
 
+    key = F.when(F.col("context").isNull(), F.col("word")).otherwise(F.xxhash64("context", "word")).alias("key")
     rows = documents.select(F.col(id_col).cast("bigint"), utf8(text_col)).mapInArrow(run, schema)
-    looked_up = rows.join(model.counts.select(F.col("key").alias("word"), F.col("n").alias("c")), "word", "left")
-    c = F.coalesce("c", F.lit(0))
+    rare_words = model.words.where(F.col("n") < model.least_word).select(
+        F.col("word").alias("key"),
+        F.lit(1).alias("is_word"),
+        (F.log10(F.col("n") + ADDED) - F.log10(F.lit(ADDED))).alias("above"),
+        F.col("backoff").alias("weight"),
+    )
+    rare_bigrams = model.bigrams.where(F.col("n") < model.least_bigram).select(
+        F.xxhash64("context", "word").alias("key"), F.lit(0), F.lit(0.0), F.col("ratio").cast("double")
+    )
+    looked_up = rows.select(*names[:6], key).join(rare_words.union(rare_bigrams), "key", "left")
+    total = lambda own, joined: F.sum(F.coalesce(own, F.lit(0)) + F.coalesce(joined, F.lit(0)))
     return (
         looked_up.groupBy("row")
         .agg(
             F.max("id").alias(id_col),
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("known") + F.when(c > 0, F.col("n")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("base") + F.col("n") * F.log10((c + ADDED) / total)).alias("base_score"),
-            F.sum("ratio").alias("ratio"),
+            total("known", "is_word").alias("n_known"),
+            total("base", "above").alias("base_score"),
+            total("ratio", "weight").alias("ratio"),
         )
         .withColumn("score", F.col("base_score") + F.col("ratio"))
         .drop("row", "ratio")

@@ -181,13 +181,13 @@ def test_katz_model_is_normalised_and_beats_unigrams(spark):
 
     df = spark.createDataFrame([(i, walk()) for i in range(300)] + [(300, None), (301, "unseen")], "doc_id long, text string")
     model = katz.fit(df.where("doc_id < 250"))
-    unigram = np.zeros(katz.WIDTH)
-    own = model.words.classes != katz.OTHER
-    unigram[model.words.classes[own]] = (model.words.counts[own] + katz.ADDED) / model.total
-    unigram[katz.OTHER] = 1 - unigram.sum()
-    table = np.repeat(model.backoff[:, None], katz.WIDTH, 1)
-    table[model.cells // katz.WIDTH, model.cells % katz.WIDTH] = model.ratios
-    assert np.allclose((unigram * 10**table).sum(1), 1, atol=1e-5)
+    words = {r.word: r for r in model.words.collect()}
+    unigram = {w: (r.n + katz.ADDED) / model.total for w, r in words.items()}
+    seen, lower = Counter(), Counter()
+    for r in model.bigrams.collect():
+        seen[r.context] += unigram[r.word] * 10 ** (r.ratio + words[r.context].backoff)
+        lower[r.context] += unigram[r.word]
+    assert all(abs(seen[c] + 10**r.backoff * (1 - lower[c]) - 1) < 1e-5 for c, r in words.items())
     counts = Counter(w for r in df.where("doc_id < 250").collect() for w in [*r.text.split(), None])
     scored = {r.doc_id: r for r in katz.score(df, model).collect()}
     for r in df.collect():
@@ -199,6 +199,25 @@ def test_katz_model_is_normalised_and_beats_unigrams(spark):
         assert r.doc_id < 250 or r.doc_id >= 300 or got.score > got.base_score
 
 
+def test_katz_model_counts_bigrams_of_rare_words(spark, monkeypatch):
+    # 6,000 made-up words, each always followed by the same one.
+    rows = [(i, " ".join(f"w{(i * 40 + j) % 6000}" for j in range(60))) for i in range(150)]
+    df = spark.createDataFrame([*rows, (150, " ".join(f"w{i * 7 % 6000}" for i in range(60)))], "doc_id long, text string")
+    whole = katz.fit(df.where("doc_id < 150"))
+    assert whole.types == 6001 and whole.bigrams.count() == 6000 + 150 + 150
+    scored = {r.doc_id: r for r in katz.score(df, whole).collect()}
+    gain = {i: (r.score - r.base_score) / r.n_tokens for i, r in scored.items()}
+    assert min(gain[i] for i in range(150)) > 2.5 > 0.5 > gain[150]
+
+    # What is broadcast and what is joined makes no difference.
+    monkeypatch.setattr(katz, "FREQUENT_WORDS", 100)
+    monkeypatch.setattr(katz, "FREQUENT_BIGRAMS", 100)
+    for r in katz.score(df, katz.fit(df.where("doc_id < 150"))).collect():
+        same = scored[r.doc_id]
+        assert (r.n_tokens, r.n_known) == (same.n_tokens, same.n_known)
+        assert abs(r.base_score - same.base_score) < 1e-6 and abs(r.score - same.score) < 1e-3
+
+
 def test_quality_held_out_accuracy(spark):
     rnd = random.Random(5)
     word = lambda: "".join(rnd.choice("abcdeio") for _ in range(rnd.randrange(2, 8)))
