@@ -9,12 +9,15 @@ id is a repetition; every word that such a window covers is removed.
    to shards, which find those that several documents have.
 2. Documents that share an anchor meet in the group of the first document that
    has it. Only the passages around shared anchors are sent there.
-3. A group confirms which windows recur and compiles them into automata of a
-   bounded number of windows each. All of the group's passages are streamed
+3. A large group, such as that of a licence text which many documents quote, is
+   split into blocks. Each block gets a copy of the windows in it that start in
+   a document with a smaller id in another block.
+4. A block confirms which windows recur and compiles them into automata of a
+   bounded number of windows each. All of the block's passages are streamed
    through them, which locates every occurrence, word for word.
 
 A repeated window and its first occurrence have the same anchor, so they always
-meet in one group, and each passage is sent about once.
+belong to one group, and each passage is sent about once.
 
 Defined cases: null, empty and short texts have no windows and keep all words;
 repetitions within one document stay; a null id counts as the smallest; rows
@@ -31,14 +34,17 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.words import WordHashes, mix, ngram_hashes, plain_words, slices, utf8
+from martwright.session import new_run_dir
 
 WINDOW, ANCHOR = 13, 8
 #: Windows in one automaton.
 AUTOMATON_WINDOWS = 50_000
+#: Bytes of passages that one block of a group holds, about.
+BLOCK_BYTES = 1 << 19
 NO_ID = -(2**63)
 
 _hashes = WordHashes()
@@ -134,20 +140,52 @@ def _candidates(documents: DataFrame, shared: DataFrame) -> DataFrame:
     return documents.join(shared, "id").mapInArrow(cut, "first bigint, id bigint, start bigint, words binary")
 
 
-def _coded(letters: list[int]) -> str:
-    return np.array(letters, "<u4").tobytes().decode("utf-32-le", "surrogatepass")
-
-
-def locate(ids: list[int], passages: list[list[bytes]]) -> list[np.ndarray]:
-    """For each passage, which of its words lie in a window that starts in a passage of a smaller id."""
+def _windows(ids: list[int], passages: list[list[bytes]]) -> tuple[np.ndarray, ...]:
+    """The passage, start and document of every window; an order that puts equal windows
+    together, smallest document first; and where each distinct window begins in it."""
     hashes = [ngram_hashes(_hashes.of(p), WINDOW) for p in passages]
-    covered = [np.zeros(len(p), bool) for p in passages]
     window = np.concatenate(hashes)
     passage = np.repeat(np.arange(len(passages)), [len(h) for h in hashes])
     start = np.concatenate([np.arange(len(h)) for h in hashes])
     owner = np.array(ids, np.int64)[passage]
     order = np.lexsort((owner, window))
     begins = np.flatnonzero(np.diff(window[order], prepend=window[order[0]] + np.uint64(1)))
+    return passage, start, owner, order, begins
+
+
+def _blocks(candidates: DataFrame) -> DataFrame:
+    """The candidates with their `block` in the group, and in each block the first
+    occurrences that its windows have in other blocks."""
+    size = F.sum(F.length("words"))
+    large = candidates.groupBy("first").agg(F.ceil(size / BLOCK_BYTES).alias("blocks")).where("blocks > 1")
+    dealt = candidates.join(F.broadcast(large), "first", "left").withColumn(
+        "block", F.coalesce(F.pmod(F.xxhash64("id", "start"), "blocks"), F.lit(0))
+    )
+
+    def distinct(block: pd.DataFrame) -> pd.DataFrame:
+        passages = [plain_words(w) for w in block["words"]]
+        passage, start, owner, order, begins = _windows(block["id"].tolist(), passages)
+        at = order[begins]
+        texts = [b" ".join(passages[p][s : s + WINDOW]) for p, s in zip(passage[at], start[at])]
+        first, number = block["first"].iloc[0], block["block"].iloc[0]
+        return pd.DataFrame({"first": first, "block": number, "id": owner[at], "words": texts})
+
+    split = dealt.where("blocks is not null").groupBy("first", "block")
+    windows = split.applyInPandas(distinct, "first bigint, block bigint, id bigint, words binary")
+    earliest = F.min("id").over(Window.partitionBy("words"))
+    elsewhere = windows.withColumn("earliest", earliest).where("earliest < id")
+    copies = elsewhere.select("first", F.col("earliest").alias("id"), F.lit(0).alias("start"), "words", "block")
+    return dealt.select("first", "id", "start", "words", "block").union(copies)
+
+
+def _coded(letters: list[int]) -> str:
+    return np.array(letters, "<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+
+def locate(ids: list[int], passages: list[list[bytes]]) -> list[np.ndarray]:
+    """For each passage, which of its words lie in a window that starts in a passage of a smaller id."""
+    covered = [np.zeros(len(p), bool) for p in passages]
+    passage, start, owner, order, begins = _windows(ids, passages)
     ends = np.append(begins[1:], len(order)) - 1
     recurring = np.sort(order[begins[owner[order[begins]] != owner[order[ends]]]])
     for shard in range(0, len(recurring), AUTOMATON_WINDOWS):
@@ -184,8 +222,10 @@ def repeated_words(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         found = [(np.flatnonzero(c) + s).astype("<i4").tobytes() for c, s in zip(covered, group["start"])]
         return pd.DataFrame({"id": group["id"], "positions": found})[[bool(f) for f in found]]
 
-    candidates = _candidates(named, _shared_anchors(named))
-    found = candidates.groupBy("first").applyInPandas(match, "id bigint, positions binary")
+    spark, folder = documents.sparkSession, new_run_dir(documents.sparkSession, "passages")
+    _candidates(named, _shared_anchors(named)).write.parquet(folder)
+    blocks = _blocks(spark.read.parquet(folder)).groupBy("first", "block")
+    found = blocks.applyInPandas(match, "id bigint, positions binary")
     return found.groupBy("id").agg(F.collect_list("positions").alias("positions"))
 
 

@@ -99,7 +99,9 @@ def test_large_group_is_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in near_dedup.near_duplicates(df).collect()} == {0}
 
 
-def test_repeated_passages_equal_brute_force(docs, rows):
+@pytest.mark.parametrize("block_bytes", [passages.BLOCK_BYTES, 500])
+def test_repeated_passages_equal_brute_force(docs, rows, monkeypatch, block_bytes):
+    monkeypatch.setattr(passages, "BLOCK_BYTES", block_bytes)
     first, want = {}, {}
     for i, text in rows.items():
         words, gone = plain_words((text or "").encode()), set()
@@ -114,6 +116,24 @@ def test_repeated_passages_equal_brute_force(docs, rows):
         assert want[r.doc_id][1] or r.text == rows[r.doc_id]
 
 
+def test_passage_of_all_documents_is_split(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 10_000)
+    quoted = " ".join(f"q{i}" for i in range(40))
+    df = spark.createDataFrame([(i, f"a{i} {quoted} b{i}") for i in range(2000)], "doc_id long, text string")
+    blocks = passages._blocks
+
+    def measured(candidates):
+        dealt = blocks(candidates)
+        sizes.extend(r.n for r in dealt.groupBy("first", "block").agg(F.sum(F.length("words")).alias("n")).collect())
+        return dealt
+
+    monkeypatch.setattr(passages, "_blocks", measured)
+    removed = {r.doc_id: r.removed.removed for r in passages.remove_repeats(df).collect()}
+    assert removed == {i: 40 * (i > 0) for i in range(2000)}
+    assert len(sizes) > 20 and max(sizes) < 20_000
+
+
 def _tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
