@@ -6,7 +6,7 @@ number of shards, at the matching share), until every leaf is one shard of the
 target size. Only splits, at most one per shard, reach the driver; the weights
 are summed by Spark.
 
-A dimension's values are scaled to [0, 1] and written as the leading bits of an
+A dimension's values, or for strings their ranks, are scaled to [0, 1] and written as the leading bits of an
 integer whose remaining bits come from a hash of the row. Rows that share a
 value, such as one source that holds a third of the corpus, can therefore be
 split like any others. A cut is found by summing weights over equal slices of
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martwright.llm.numbering import number_within
+from martwright.operators.ranking import global_rank
 from martwright.session import ensure_checkpoint_dir
 
 #: Bits of a key taken from the value and from the row's hash.
@@ -35,6 +36,8 @@ VALUE_BITS, HASH_BITS = 20, 40
 SLICE_BITS = 10
 #: A cut is exact enough once its slice holds this share of a shard.
 TOLERANCE = 1e-3
+#: Distinct strings of a dimension up to which their ranks are broadcast.
+BROADCAST_VALUES = 200_000
 
 
 @dataclass
@@ -46,12 +49,15 @@ class Node:
     where: Column
 
 
-def _number(df: DataFrame, column: str) -> Column:
-    """A number that sorts as the column does (strings by their first six bytes)."""
-    if isinstance(df.schema[column].dataType, T.StringType):
-        head = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(0.0))
-    return F.coalesce(F.col(column).cast("double"), F.lit(0.0))
+def _numbers(rows: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Replace each dimension by a number that sorts as it does: strings by their rank among the distinct ones."""
+    for d in dimensions:
+        if isinstance(rows.schema[d].dataType, T.StringType):
+            rows = rows.withColumn(d, F.coalesce(d, F.lit("")))
+            ranks = global_rank(rows.select(d).distinct(), [F.col(d)]).select(d, F.col("_rank").alias("__rank")).checkpoint()
+            few = ranks.count() <= BROADCAST_VALUES
+            rows = rows.join(F.broadcast(ranks) if few else ranks, d).withColumn(d, F.col("__rank")).drop("__rank")
+    return rows.withColumns({d: F.coalesce(F.col(d).cast("double"), F.lit(0.0)) for d in dimensions})
 
 
 @dataclass
@@ -156,8 +162,8 @@ def kd_shards(
         *(c.alias(f"__d{i}") for i, c in enumerate(dimensions.values())),
     )
     names = [f"__d{i}" for i in range(len(dimensions))]
-    rows = rows.withColumns({d: _number(rows, d) for d in names} | {"weight": F.col("__weight")}).checkpoint()
-    points = _keys(rows.withColumn("__tie", F.monotonically_increasing_id()), names).checkpoint()
+    rows = rows.withColumns({"weight": F.col("__weight"), "__tie": F.monotonically_increasing_id()}).checkpoint()
+    points = _keys(_numbers(rows, names), names).checkpoint()
     total = float(points.agg(F.sum("weight")).first()[0] or 0)
     shards = shards or max(1, round(total / target_weight))
 

@@ -188,6 +188,16 @@ def test_shards_have_equal_weight_despite_ties(spark):
         assert r.n == r.d == r.m + 1 and abs(r.n - 4000 / 7) < 6
 
 
+@pytest.mark.parametrize("broadcast", [sharding.BROADCAST_VALUES, 0])
+def test_shards_tell_strings_with_a_common_beginning_apart(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(sharding, "BROADCAST_VALUES", broadcast)
+    df = spark.range(4000).withColumn("s", F.concat(F.lit("common_crawl_"), F.col("id") % 4))
+    placed = sharding.kd_shards(df, F.lit(1), {"s": F.col("s")}, 4, columns={"s": F.col("s")})
+    assert sorted(tuple(r) for r in placed.groupBy("s", "shard").count().collect()) == [
+        (f"common_crawl_{i}", i, 1000) for i in range(4)
+    ]
+
+
 def test_katz_model_is_normalised_and_beats_unigrams(spark):
     rnd = random.Random(4)
     follow = {i: [rnd.randrange(50) for _ in range(3)] for i in range(50)}
