@@ -5,6 +5,7 @@ import random
 import tempfile
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -248,6 +249,19 @@ def test_katz_model_counts_bigrams_of_rare_words(spark, monkeypatch):
         assert abs(r.base_score - same.base_score) < 1e-6 and abs(r.score - same.score) < 1e-3
 
 
+def test_katz_scores_come_from_the_stored_tables(spark, monkeypatch):
+    monkeypatch.setattr(katz, "FREQUENT_BIGRAMS", 0)
+    df = spark.createDataFrame([(0, "a b a b a c")], "doc_id long, text string")
+    model = katz.fit(df)
+    assert all("/katz-" in f for t in (model.words, model.bigrams) for f in t.inputFiles())
+    ratios = sum(r.n * r.ratio for r in model.bigrams.collect())
+    weights = sum(r.n * r.backoff for r in model.words.collect())
+    whole = katz.score(df, model).first()
+    backed_off = katz.score(df, replace(model, bigrams=model.bigrams.limit(0))).first()
+    assert abs(whole.score - whole.base_score - weights - ratios) < 1e-5
+    assert abs(backed_off.score - backed_off.base_score - weights) < 1e-5
+
+
 def test_quality_held_out_accuracy(spark):
     rnd = random.Random(5)
     word = lambda: "".join(rnd.choice("abcdeio") for _ in range(rnd.randrange(2, 8)))
