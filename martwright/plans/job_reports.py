@@ -129,8 +129,9 @@ def ingest_raw_layer(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Load the raw layer, then count tables and rows per raw namespace."""
-    load_raw_layer(spark, landed_dir, fresh_warehouse(spark))
-    return audit_namespaces(spark)
+    warehouse = fresh_warehouse(spark)
+    load_raw_layer(spark, landed_dir, warehouse)
+    return audit_namespaces(warehouse)
 
 
 def daily_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -54,3 +54,35 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return [status.getPath().getName() for status in p.getFileSystem(conf).listStatus(p)]
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which readers see only once it is complete."""
+    files, target = _file_system(spark, path)
+    _, part = _file_system(spark, f"{path}.part")
+    stream = files.create(part, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not files.rename(part, target):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file."""
+    files, p = _file_system(spark, path)
+    stream = files.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Callers pass only paths that they made in the same run."""
+    files, p = _file_system(spark, path)
+    files.delete(p, True)

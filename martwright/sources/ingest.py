@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martwright.operators.dedup import latest_delivery
+from martwright.operators.dedup import latest_delivery, latest_per_key
 from martwright.schemas import (
     DELETED_AT,
     LANDED_TABLES,
@@ -88,17 +88,17 @@ def flatten(
 def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge a batch of deliveries into a current-state table by primary key.
 
-    The batch is reduced to its latest delivery per key first; a key present
-    in both keeps the row with the greater sequence, so applying the same
-    batch twice changes nothing and batches can be folded in delivery order.
-    Deleted rows keep their marker.
+    A key present in both keeps the row with the greater sequence, and the stored
+    row if they are equal, so applying the same batch twice changes nothing and
+    batches can be folded in delivery order. Deleted rows keep their marker.
     """
     if batch.where(F.col(keys[0]).isNull()).limit(1).count():
         raise ValueError(f"batch has rows with a NULL key {keys[0]!r}")
     if target is None:
         return latest_delivery(batch, keys)
-    merged = target.unionByName(batch.select(*target.columns))
-    return latest_delivery(merged, keys)
+    stored, delivered = target.withColumn("_new", F.lit(0)), batch.select(*target.columns, F.lit(1).alias("_new"))
+    order = [F.col(SEQUENCE).desc(), F.col("_new").asc()]
+    return latest_per_key(stored.unionByName(delivered), keys, order).drop("_new")
 
 
 def load_raw_layer(
@@ -127,37 +127,19 @@ def load_raw_layer(
     return spark.createDataFrame(report, "schema_name string, table_name string, row_count bigint")
 
 
-def load_audit(spark: SparkSession, namespaces: Sequence[str] = RAW_NAMESPACES) -> DataFrame:
-    """Tables and rows per raw namespace; a missing or empty namespace gives 0 and 0.
-
-    Temporary views are not tables and are not counted.
-    """
-    parts = []
-    for ns in namespaces:
-        names = []
-        if spark.catalog.databaseExists(ns):
-            names = [t.name for t in spark.catalog.listTables(ns) if not t.isTemporary]
-        if not names:
-            parts.append(
-                spark.range(1).select(
-                    F.lit(ns).alias("schema_name"),
-                    F.lit(0).cast("bigint").alias("table_count"),
-                    F.lit(0).cast("bigint").alias("row_count"),
-                )
-            )
-            continue
-        counts = reduce(
-            DataFrame.unionByName,
-            [spark.table(f"{ns}.`{n}`").agg(F.count(F.lit(1)).alias("n")) for n in names],
-        )
-        parts.append(
-            counts.agg(
-                F.lit(ns).alias("schema_name"),
-                F.count(F.lit(1)).cast("bigint").alias("table_count"),
-                F.sum("n").cast("bigint").alias("row_count"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+def load_audit(warehouse: Warehouse, namespaces: Sequence[str] = RAW_NAMESPACES) -> DataFrame:
+    """Tables and rows per raw namespace of a warehouse; a missing or empty namespace gives 0 and 0."""
+    counts = [
+        warehouse.read(ns, name).agg(F.lit(ns).alias("schema_name"), F.count(F.lit(1)).alias("row_count"))
+        for ns in namespaces
+        for name in warehouse.tables(ns)
+    ]
+    listed = warehouse.spark.createDataFrame([(ns, None) for ns in namespaces], "schema_name string, row_count bigint")
+    return (
+        reduce(DataFrame.unionByName, counts, listed)
+        .groupBy("schema_name")
+        .agg(F.count("row_count").alias("table_count"), F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"))
+    )
 
 
 def labelled_count(df: DataFrame, label: str, predicate: Column | None = None) -> DataFrame:

@@ -40,10 +40,14 @@ def test_load_is_idempotent_and_audited(spark, sf001):
     second = _rows(load_raw_layer(spark, sf001, wh))
     assert first == second
     assert header == _rows(wh.read("raw_sales", "salesorderheader"))
-    audit = {r["schema_name"]: (r["table_count"], r["row_count"]) for r in load_audit(spark).collect()}
+    audit = {r["schema_name"]: (r["table_count"], r["row_count"]) for r in load_audit(wh).collect()}
     assert audit["raw_sales"][0] == 5 and audit["raw_production"][0] == 3
     assert audit["raw_person"][0] == 1 and audit["raw_humanresources"] == (0, 0)
-    missing = load_audit(spark, ["raw_nowhere"]).collect()
+    other = fresh_warehouse(spark)
+    other.replace(spark.range(3), "raw_sales", "of_another_warehouse")
+    assert [tuple(r) for r in load_audit(other, ["raw_sales"]).collect()] == [("raw_sales", 1, 3)]
+    assert load_audit(wh, ["raw_sales"]).first()["table_count"] == 5
+    missing = load_audit(wh, ["raw_nowhere"]).collect()
     assert [tuple(r) for r in missing] == [("raw_nowhere", 0, 0)]
 
 
