@@ -9,7 +9,8 @@ and each table is scanned by the assertions that need it.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -49,53 +50,51 @@ class Check:
     check_name: str  # 'unique' or 'not_null'
 
 
-def _label(df: DataFrame, table: str, column: str, check: str) -> DataFrame:
-    return df.select(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(check).alias("check_name"),
-        F.col("failures").cast("bigint").alias("failures"),
-    )
-
+def _table_counts(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The failures of some checks of one table, from one pass over it.
 
-def _not_null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    """All not-null checks of one table in a single aggregate pass."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)])
-    pairs = ", ".join(f"'{c}', _n{i}" for i, c in enumerate(columns))
-    return counts.selectExpr(
-        f"'{table}' as table_name",
-        f"stack({len(columns)}, {pairs}) as (column_name, failures)",
-    ).select(
-        "table_name",
-        "column_name",
-        F.lit("not_null").alias("check_name"),
-        F.col("failures").cast("bigint").alias("failures"),
-    )
+    Rows are counted per value of the unique column, which also tells how many
+    rows lack it or another column. There is at most one unique column.
+    """
+    keys = [c.column_name for c in checks if c.check_name == "unique"]
+    lacking = {c: F.count_if(F.col(c).isNull()) for c in {c.column_name for c in checks}}
+    if keys:
+        (key,) = keys
+        grouped = df.groupBy(F.col(key).alias("_key")).agg(
+            F.count(F.lit(1)).alias("_n"), *[n.alias(f"_no_{c}") for c, n in lacking.items()]
+        )
+        repeated = F.count_if(F.col("_key").isNotNull() & (F.col("_n") > 1))
+        counts = grouped.agg(repeated.alias("_repeated"), *[F.sum(f"_no_{c}").alias(f"_no_{c}") for c in lacking])
+    else:
+        counts = df.agg(*[n.alias(f"_no_{c}") for c, n in lacking.items()])
+    rows = [
+        F.struct(
+            F.lit(c.table_name).alias("table_name"),
+            F.lit(c.column_name).alias("column_name"),
+            F.lit(c.check_name).alias("check_name"),
+            F.coalesce("_repeated" if c.check_name == "unique" else f"_no_{c.column_name}", F.lit(0)).alias("failures"),
+        )
+        for c in checks
+    ]
+    return counts.select(F.inline(F.array(*rows)))
 
 
-def run_checks(tables: dict[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
+def run_checks(tables: Mapping[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
     """One row per check: table, column, check, failures and 'pass' or 'fail'.
 
-    The not-null checks of a table share one aggregate pass over it; each
-    uniqueness check is one grouped count of its column.
+    The checks of a table share one pass over it; a further unique column takes
+    another pass. Only tables that have checks are looked up in `tables`.
     """
-    checks = list(checks)
-    parts = []
-    not_null_by_table: dict[str, list[str]] = {}
+    passes: dict[tuple[str, int], list[Check]] = {}
+    uniques = Counter()
     for c in checks:
-        if c.check_name == "not_null":
-            not_null_by_table.setdefault(c.table_name, []).append(c.column_name)
-        elif c.check_name == "unique":
-            counted = unique(tables[c.table_name], c.column_name).agg(
-                F.count(F.lit(1)).alias("failures")
-            )
-            parts.append(_label(counted, c.table_name, c.column_name, "unique"))
-        else:
+        if c.check_name not in ("unique", "not_null"):
             raise ValueError(f"unknown check {c.check_name!r}")
-    for table, columns in not_null_by_table.items():
-        parts.append(_not_null_counts(tables[table], table, columns))
-    report = reduce(DataFrame.unionByName, parts)
-    return report.withColumn(
+        number = uniques[c.table_name] if c.check_name == "unique" else 0
+        uniques[c.table_name] += c.check_name == "unique"
+        passes.setdefault((c.table_name, number), []).append(c)
+    parts = [_table_counts(tables[table], group) for (table, _), group in passes.items()]
+    return reduce(DataFrame.unionByName, parts).withColumn(
         "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
     )
 
@@ -115,22 +114,33 @@ class Relationship:
     pk: str
 
 
-def relationships(
-    tables: dict[str, DataFrame], rels: Iterable[Relationship]
-) -> DataFrame:
-    """Orphan count and status per child -> parent relationship."""
-    parts = [
-        orphans(tables[r.child], r.fk, tables[r.parent], r.pk)
-        .agg(F.count(F.lit(1)).alias("orphans"))
-        .select(
-            F.lit(f"{r.child}.{r.fk}").alias("child"),
-            F.lit(f"{r.parent}.{r.pk}").alias("parent"),
-            F.col("orphans").cast("bigint").alias("orphans"),
-        )
-        for r in rels
-    ]
-    return reduce(DataFrame.unionByName, parts).withColumn(
-        "status", F.when(F.col("orphans") == 0, F.lit("pass")).otherwise(F.lit("fail"))
+def relationships(tables: Mapping[str, DataFrame], rels: Iterable[Relationship]) -> DataFrame:
+    """Orphan count and status per child -> parent relationship.
+
+    A child is read once for all its relationships: its rows are counted per
+    foreign key, and the keys that no parent has are summed up.
+    """
+    rels = list(rels)
+    keys, parents = [], []
+    for child in dict.fromkeys(r.child for r in rels):
+        own = [(i, r) for i, r in enumerate(rels) if r.child == child]
+        pairs = F.array(*[F.struct(F.lit(i).alias("_rel"), F.col(r.fk).cast("string").alias("_key")) for i, r in own])
+        keys.append(tables[child].select(F.inline(pairs)).groupBy("_rel", "_key").agg(F.count(F.lit(1)).alias("_n")))
+    for i, r in enumerate(rels):
+        parents.append(tables[r.parent].select(F.lit(i).alias("_rel"), F.col(r.pk).cast("string").alias("_key")))
+    orphaned = (
+        reduce(DataFrame.union, keys)
+        .where("_key is not null")
+        .join(reduce(DataFrame.union, parents), ["_rel", "_key"], "left_anti")
+        .groupBy("_rel")
+        .agg(F.sum("_n").alias("_n"))
+    )
+    names = [(i, f"{r.child}.{r.fk}", f"{r.parent}.{r.pk}") for i, r in enumerate(rels)]
+    listed = orphaned.sparkSession.createDataFrame(names, "_rel int, child string, parent string")
+    return (
+        listed.join(orphaned, "_rel", "left")
+        .select("child", "parent", F.coalesce("_n", F.lit(0)).alias("orphans"))
+        .withColumn("status", F.when(F.col("orphans") == 0, F.lit("pass")).otherwise(F.lit("fail")))
     )
 
 
@@ -171,9 +181,9 @@ def compare_tables(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
     """Schema equality, row counts and multiset differences of two tables.
 
     `missing` counts rows of `left` absent from `right` and `extra` the
-    reverse, both with multiplicity; NULLs compare equal. Rows are counted
-    per distinct value on each side and the two counts joined null-safely, so
-    one shuffle per side suffices and a heavily repeated row is one group.
+    reverse, both with multiplicity; NULLs compare equal. The rows of both
+    sides are counted in one grouping, so each row is shuffled once and a
+    heavily repeated row is one group.
     """
     same_schema = [(f.name, f.dataType) for f in left.schema.fields] == [
         (f.name, f.dataType) for f in right.schema.fields
@@ -196,12 +206,12 @@ def compare_tables(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
             F.lit(None).cast("bigint").alias("extra"),
             F.lit(False).alias("ok"),
         )
-    row = F.struct(*[F.col(c) for c in cols]).alias("_row")
-    lc = left.groupBy(row).agg(F.count(F.lit(1)).alias("_l"))
-    rc = right.groupBy(row).agg(F.count(F.lit(1)).alias("_r"))
-    joined = lc.join(rc, lc["_row"].eqNullSafe(rc["_row"]), "full_outer")
-    diff = joined.select(
-        F.coalesce("_l", F.lit(0)).alias("_l"), F.coalesce("_r", F.lit(0)).alias("_r")
+    sides = [
+        df.select(F.struct(*[F.col(c) for c in cols]).alias("_row"), F.lit(1 - i).alias("_l"), F.lit(i).alias("_r"))
+        for i, df in enumerate((left, right))
+    ]
+    diff = (
+        sides[0].union(sides[1]).groupBy("_row").agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
     ).agg(
         F.sum("_l").alias("mart_rows"),
         F.sum("_r").alias("gold_rows"),

@@ -8,20 +8,23 @@ tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martwright.functions import calendar
 from martwright.operators.lookup import DEFAULT_BROADCAST_ROWS
-from martwright.plans import analytics, jobs
-from martwright.plans.checks import standing_checks, standing_relationships
+from martwright.operators.quality import compare_tables
+from martwright.plans import analytics, incremental, jobs, sales_summary
+from martwright.plans.checks import Models, standing_checks, standing_relationships
+from martwright.plans.erasure import erase_deleted_persons as erase
 from martwright.plans.marts import Marts, run_date
 from martwright.session import new_run_dir
 from martwright.sources.ingest import load_audit as audit_namespaces
 from martwright.sources.ingest import load_raw_layer
-from martwright.sources.raw import RawLayer
+from martwright.sources.landed import read_landed, read_later
+from martwright.sources.raw import BothDays, RawLayer
 from martwright.sources.warehouse import Warehouse
 
 TRANSFORM_AS_OF = dt.date(2025, 2, 1)
@@ -31,39 +34,23 @@ def fresh_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_run_dir(spark, "warehouse"))
 
 
-def _lazy_tables(spark: SparkSession, landed_dir: str) -> dict[str, DataFrame]:
-    raw = RawLayer.from_landed(spark, landed_dir)
-    m = Marts(raw)
-    s = m.staging
-    tables = {
-        "salesorderheader": raw.table("salesorderheader"),
-        "salesorderdetail": raw.table("salesorderdetail"),
-        "product": raw.table("product"),
-        "person": raw.table("person"),
-        "customer": raw.table("salescustomer"),
-        "productsubcategory": raw.table("productsubcategory"),
-        "productcategory": raw.table("productcategory"),
-        "stg_sales_orders": s.orders(),
-        "stg_sales_order_detail": s.order_detail(),
-        "stg_person_customer": s.person_customer(),
-        "stg_production_product": s.product(),
-        "dim_customer": m.dim_customer(),
-        "dim_product": m.dim_product(),
-        "dim_territory": m.dim_territory(),
-        "dim_date": calendar.dim_date(spark, run_date(raw.landed("salesorderheader"))),
-        "fct_sales": m.fct_sales(),
-    }
-    return tables
+def _models(spark: SparkSession, landed_dir: str) -> Models:
+    return Models(spark, RawLayer.from_landed(spark, landed_dir))
 
 
 def run_checks(spark: SparkSession, landed_dir: str) -> DataFrame:
     """The forty standing checks over the raw layer, staging models and marts."""
-    return standing_checks(_lazy_tables(spark, landed_dir))
+    return standing_checks(_models(spark, landed_dir))
+
+
+def model_checks(spark: SparkSession, landed_dir: str, model: str = "dim_customer") -> DataFrame:
+    """The standing checks of one model; only what it is built from is read."""
+    return standing_checks(_models(spark, landed_dir), model)
 
 
 def relationships_check(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Orphan counts of the seven standing relationships."""
-    return standing_relationships(_lazy_tables(spark, landed_dir))
+    return standing_relationships(_models(spark, landed_dir))
 
 
 def transform_build_marts(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -170,16 +157,85 @@ INCREMENTAL_FIRST_BATCH_END = dt.datetime(2025, 1, 16)
 
 def incremental_fact_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Build the fact from deliveries before 2025-01-16, then merge in the rest."""
-    from martwright.plans import incremental
-
     warehouse = fresh_warehouse(spark)
     incremental.initial_build(spark, landed_dir, warehouse, INCREMENTAL_FIRST_BATCH_END)
-    fact = incremental.refresh(spark, landed_dir, warehouse)
+    fact = incremental.refresh_from_landed(spark, landed_dir, warehouse)
     return fact.select(
         "order_detail_id", "order_id", "quantity", "line_total", "customer_name", "product_name"
     )
 
 
+#: The tables that the sales fact is built from.
+FACT_SOURCES = (
+    "salesorderheader",
+    "salesorderdetail",
+    "salescustomer",
+    "person",
+    "product",
+    "productsubcategory",
+    "productcategory",
+    "salesterritory",
+)
+
+
+def _first_day(spark: SparkSession, landed_dir: str) -> Warehouse:
+    """A fresh warehouse with the fact of a landed folder, without the day after."""
+    warehouse = fresh_warehouse(spark)
+    incremental.build(warehouse, {t: read_landed(spark, landed_dir, t) for t in FACT_SOURCES})
+    return warehouse
+
+
+def fact_change_feed(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Order lines added to, removed from or changed in the stored fact by the day after."""
+    warehouse = _first_day(spark, landed_dir)
+    incremental.refresh(warehouse, read_later(spark, landed_dir))
+    return incremental.stored_feed(warehouse).drop(incremental.BATCH)
+
+
+def refresh_sales_summary(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The stored monthly summary after the day after, and which rows that day changed."""
+    warehouse = _first_day(spark, landed_dir)
+    first = sales_summary.build_summary(warehouse)
+    sales_summary.refresh_summary(warehouse, incremental.refresh(warehouse, read_later(spark, landed_dir)))
+    return sales_summary.changed_since(warehouse, first)
+
+
+def restore_gold(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Publish a landed folder, then the day after, then go back to the first version.
+
+    The restored tables are compared with the marts that the first version was
+    published from, which are files of their own.
+    """
+    warehouse, kept = fresh_warehouse(spark), []
+    for raw in (RawLayer.from_landed(spark, landed_dir), BothDays(spark, landed_dir)):
+        jobs.build_marts(spark, raw, warehouse, run_date(raw.landed("salesorderheader")))
+        published = jobs.publish(spark, warehouse)
+        kept.append({ns: {p.table_name: warehouse.versions(ns, p.table_name)[-1] for p in published} for ns in (jobs.MARTS, jobs.GOLD)})
+    jobs.restore_gold(warehouse, kept[0][jobs.GOLD])
+    rows = [(p.table_name, p.row_count) for p in published]
+    compared = [
+        compare_tables(name, warehouse.read(jobs.MARTS, name, version), warehouse.read(jobs.GOLD, name))
+        for name, version in kept[0][jobs.MARTS].items()
+    ]
+    return (
+        spark.createDataFrame(rows, "table_name string, replaced_rows bigint")
+        .join(reduce(DataFrame.union, compared), "table_name")
+        .select("table_name", "replaced_rows", F.col("gold_rows").alias("restored_rows"), F.col("ok").alias("matches"))
+    )
+
+
+def erase_deleted_persons(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Load, transform and publish, erase the persons whom the source deleted, and
+    return the customer dimension without them."""
+    warehouse = fresh_warehouse(spark)
+    load_raw_layer(spark, landed_dir, warehouse, FACT_SOURCES)
+    raw = jobs.stored_raw(warehouse)
+    jobs.build_marts(spark, raw, warehouse, run_date(raw.table("salesorderheader")))
+    jobs.publish(spark, warehouse)
+    erase(warehouse)
+    return warehouse.read(jobs.GOLD, "dim_customer").drop("valid_from")
+
+
 # Marts written to a fresh warehouse ----------------------------------------
 
 

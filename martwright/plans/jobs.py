@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from martwright.functions import calendar
 from martwright.operators.lookup import DEFAULT_BROADCAST_ROWS
 from martwright.operators.quality import compare_tables
-from martwright.plans.checks import standing_checks
+from martwright.plans.checks import STANDING_CHECKS, standing_checks
 from martwright.plans.marts import dim_customer, dim_product, dim_territory, fact_hot_keys, fct_sales
 from martwright.plans.staging import Staging, invalid_demographics
 from martwright.schemas import RAW_LOCATIONS
@@ -34,11 +34,9 @@ AUDIT = "audit"
 PUBLISHED_TABLES = ("dim_customer", "dim_product", "dim_territory", "fct_sales")
 
 
-def _raw_tables(raw: RawLayer) -> dict[str, DataFrame]:
-    out = {}
-    for landed, (_, name) in RAW_LOCATIONS.items():
-        out[name] = raw.table(landed)
-    return out
+def _checked_raw_tables(raw: RawLayer) -> dict[str, DataFrame]:
+    checked = {check.table_name for check in STANDING_CHECKS}
+    return {name: raw.table(landed) for landed, (_, name) in RAW_LOCATIONS.items() if name in checked}
 
 
 def build_marts(
@@ -81,7 +79,7 @@ def build_marts(
     stored["fct_sales"] = warehouse.read(MARTS, "fct_sales")
     quarantine = invalid_demographics(raw.table("person"))
     warehouse.replace(quarantine, AUDIT, "invalid_demographics")
-    return {**_raw_tables(raw), **stg, **stored}
+    return {**_checked_raw_tables(raw), **stg, **stored}
 
 
 def _hot_keys(raw: RawLayer) -> dict[str, DataFrame]:
@@ -184,6 +182,12 @@ def publish_and_verify(
     return counts.join(verified.select("table_name", F.col("ok").alias("matches")), "table_name")
 
 
+def restore_gold(warehouse: Warehouse, versions: dict[str, int]) -> None:
+    """Put gold tables back to earlier versions (by table name), using the files kept from then."""
+    for name, version in versions.items():
+        warehouse.restore(GOLD, name, version)
+
+
 def table_stats(spark: SparkSession, published: Sequence[Published]) -> DataFrame:
     """Column count and observed row count of each published table."""
     return spark.createDataFrame(
@@ -246,7 +250,7 @@ def daily_refresh(
     if "load" in steps and (reopened or not log.done("load")):
         loaded = load_raw_layer(spark, landed_dir, warehouse)
         log.mark("load", {"tables": [r.asDict() for r in loaded.collect()]})
-    raw = _stored_raw(warehouse)
+    raw = stored_raw(warehouse)
     if "transform" in steps and (reopened or not log.done("transform")):
         report = transform_build_marts(spark, raw, warehouse, as_of)
         warehouse.replace(report, AUDIT, report_name)
@@ -273,6 +277,6 @@ class _StoredRaw(RawLayer):
         return self.warehouse.read(namespace, name)
 
 
-def _stored_raw(warehouse: Warehouse) -> RawLayer:
+def stored_raw(warehouse: Warehouse) -> RawLayer:
     """The raw layer as the load stored it in the warehouse."""
     return _StoredRaw(warehouse)

@@ -26,6 +26,7 @@ from martwright.schemas import (
     RECEIVED_AT,
     SEQUENCE,
 )
+from martwright.sources.erasure import load_without_erased
 from martwright.sources.landed import read_landed
 from martwright.sources.warehouse import Warehouse
 
@@ -119,7 +120,7 @@ def load_raw_layer(
     for table in tables:
         namespace, name = RAW_LOCATIONS[table]
         landed = read_landed(spark, landed_dir, table)
-        batch = flatten(landed) if table == "person" else landed
+        batch = load_without_erased(warehouse, flatten(landed)) if table == "person" else landed
         existing = warehouse.read(namespace, name) if warehouse.exists(namespace, name) else None
         current = upsert(existing, batch, PRIMARY_KEYS[table])
         rows = warehouse.replace(current, namespace, name)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from martwright.operators.dedup import latest_delivery
 from martwright.schemas import DELETED_AT, PRIMARY_KEYS, RAW_LOCATIONS
-from martwright.sources.landed import read_landed
+from martwright.sources.ingest import upsert
+from martwright.sources.landed import read_landed, read_later
 
 
 def current_state(landed: DataFrame, table: str) -> DataFrame:
@@ -61,3 +62,21 @@ class RawLayer:
             namespace, name = RAW_LOCATIONS[table]
             return self.spark.table(f"{namespace}.{name}")
         return current_state(self.landed(table), table)
+
+
+class BothDays(RawLayer):
+    """The raw layer of a landed folder after the day that follows it."""
+
+    def __init__(self, spark: SparkSession, landed_dir: str):
+        super().__init__(spark, landed_dir)
+        self.later = read_later(spark, landed_dir)
+
+    def landed(self, table: str) -> DataFrame:
+        first = super().landed(table)
+        return first.unionByName(self.later[table]) if table in self.later else first
+
+    def table(self, table: str) -> DataFrame:
+        first = super().landed(table)
+        if table not in self.later:
+            return current_state(first, table)
+        return upsert(first, self.later[table], PRIMARY_KEYS[table])

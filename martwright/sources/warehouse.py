@@ -12,9 +12,9 @@ replaces, and each row is written once.
 * `restore` lists an earlier version's files again, without copying them.
 * `drop_old_versions` leaves only the current version's files.
 
-Wholly replaced tables are also registered in the session catalog as external
-tables of their namespace (`raw_sales.customer`, `gold.dim_product`). The catalog
-holds one warehouse at a time; `read` always takes this warehouse's own table.
+A table that was last written by `replace` is also registered in the session catalog,
+as an external table of its namespace (`raw_sales.customer`, `gold.dim_product`). The
+catalog holds one warehouse at a time; `read` always takes this warehouse's own table.
 """
 
 from __future__ import annotations
@@ -38,6 +38,10 @@ VERSION = "_version"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _content(folders: list[str], df: DataFrame, partition_by: Sequence[str]) -> dict:
+    return {"folders": folders, "schema": df.schema.jsonValue(), "partition_by": list(partition_by)}
+
+
 class Warehouse:
     """Namespaces and tables under one root folder."""
 
@@ -91,6 +95,10 @@ class Warehouse:
         """The folders, relative to the table's own, that a version consists of."""
         return self._list(namespace, name, version)["folders"]
 
+    def partitioning(self, namespace: str, name: str) -> list[str]:
+        """The columns that the table's files are laid out by."""
+        return self._list(namespace, name)["partition_by"]
+
     def read(self, namespace: str, name: str, version: int | None = None) -> DataFrame:
         """The stored table: its current version, or an earlier one by number."""
         listed, base = self._list(namespace, name, version), self.path(namespace, name)
@@ -107,9 +115,9 @@ class Warehouse:
         started = [int(c.split("=")[1]) for c in child_names(self.spark, self.path(namespace, name)) if "=" in c]
         return max([0, *started, *self.versions(namespace, name)]) + 1
 
-    def _commit(self, namespace: str, name: str, number: int, folders: list[str], schema: T.StructType) -> None:
+    def _commit(self, namespace: str, name: str, number: int, content: dict) -> None:
         listed = f"{self.path(namespace, name)}/_versions/{number:08d}.json"
-        write_text(self.spark, listed, json.dumps({"folders": folders, "schema": schema.jsonValue()}))
+        write_text(self.spark, listed, json.dumps(content))
         self._written.add(listed)
 
     def _write(self, df: DataFrame, folder: str, partition_by: Sequence[str]) -> int:
@@ -136,7 +144,7 @@ class Warehouse:
         parts = [f"{VERSION}={number}"]
         if len(partition_by) == 1:
             parts = [f"{parts[0]}/{c}" for c in child_names(self.spark, folder) if "=" in c]
-        self._commit(namespace, name, number, parts, df.schema)
+        self._commit(namespace, name, number, _content(parts, df, partition_by))
         self.spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
         self.spark.catalog.createTable(f"{namespace}.{name}", path=folder, source=GOLD_FORMAT)
         if partition_by:
@@ -161,7 +169,8 @@ class Warehouse:
         gone = {f"{partition}={NULL_PARTITION if value is None else value}" for value in changed}
         kept = [f for f in current if f.split("/")[1] not in gone]
         new = [f"{VERSION}={number}/{c}" for c in child_names(self.spark, folder) if "=" in c]
-        self._commit(namespace, name, number, kept + new, df.schema)
+        self._commit(namespace, name, number, _content(kept + new, df, [partition]))
+        self.spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
         return rows
 
     def restore(self, namespace: str, name: str, version: int) -> None:
@@ -169,13 +178,12 @@ class Warehouse:
         listed = self._list(namespace, name, version)
         if listed == self._list(namespace, name):
             return
-        number = self._next_version(namespace, name)
-        self._commit(namespace, name, number, listed["folders"], T.StructType.fromJson(listed["schema"]))
+        self._commit(namespace, name, self._next_version(namespace, name), listed)
 
     def drop_old_versions(self, namespace: str, name: str) -> list[str]:
         """Delete all files of the table that its current version doesn't use.
 
-        Only folders that this object wrote are deleted. The others' paths are
+        Only what this object wrote is deleted. The others' paths are
         returned, for whoever is in charge of the storage to remove.
         """
         base, left = self.path(namespace, name), []
