@@ -13,7 +13,8 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import decontaminate, katz, near_dedup, neighbours, packing, passages, quality, sharding, token_store
+from martwright.llm import decontaminate, filter_audit, katz, near_dedup, neighbours, packing, passages, quality, sharding
+from martwright.llm import token_store
 from martwright.llm.fingerprint import likeness, recent_fingerprint
 from martwright.llm.words import utf8
 from martwright.session import new_run_dir
@@ -150,3 +151,29 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.col("removed.removed").alias("n_removed"),
         F.sha2(words, 256).alias("kept_sha256"),
     )
+
+
+#: Characters that the audited filters take for mark-up.
+MARKUP = b"#$%&*|"
+CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def failed_filters(text: bytes) -> int:
+    """Bits of the filters that a text fails: too short, repetitive, mostly capitals, mark-up."""
+    words = text.split()
+    return (
+        (len(words) < 50)
+        + 2 * (100 * len(set(words)) < 65 * len(words))
+        + 4 * (100 * (len(text) - len(text.translate(None, CAPITALS))) > 5 * len(text.decode()))
+        + 8 * (len(text.translate(None, MARKUP)) < len(text))
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in each of their 120 orders.
+
+    A: under 50 words; B: few distinct words; C: many capitals; D: mark-up characters;
+    E: a copy of an earlier text.
+    """
+    lists = filter_audit.posting_lists(table(spark, folder, "documents"), table(spark, folder, "labels"), failed_filters, 4)
+    return filter_audit.order_report(filter_audit.interaction_sizes(lists, 4), "ABCDE")
