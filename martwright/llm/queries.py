@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm import decontaminate, filter_audit, katz, near_dedup, neighbours, packing, passages, quality, sharding
-from martwright.llm import token_store
+from martwright.llm import phrases, token_store
 from martwright.llm.fingerprint import likeness, recent_fingerprint
 from martwright.llm.words import utf8
 from martwright.session import new_run_dir
@@ -177,3 +177,12 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """
     lists = filter_audit.posting_lists(table(spark, folder, "documents"), table(spark, folder, "labels"), failed_filters, 4)
     return filter_audit.order_report(filter_audit.interaction_sizes(lists, 4), "ABCDE")
+
+
+#: Occurrences of a phrase that is considered, and phrases reported per language.
+FREQUENT, REPORTED = 30, 2000
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two to four words whose words belong together most, per language."""
+    return phrases.collocations(phrases.frequent_phrases(table(spark, folder, "documents"), FREQUENT), REPORTED)
