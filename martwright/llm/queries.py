@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm import decontaminate, filter_audit, katz, near_dedup, neighbours, packing, passages, quality, sharding
-from martwright.llm import phrases, token_store
+from martwright.llm import phrases, repeats, token_store
 from martwright.llm.fingerprint import likeness, recent_fingerprint
 from martwright.llm.words import utf8
 from martwright.session import new_run_dir
@@ -186,3 +186,19 @@ FREQUENT, REPORTED = 30, 2000
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of two to four words whose words belong together most, per language."""
     return phrases.collocations(phrases.frequent_phrases(table(spark, folder, "documents"), FREQUENT), REPORTED)
+
+
+#: Bytes of a string that may occur only once.
+REPEAT = 200
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document repeat others, in how many spans, and a checksum of the rest."""
+    cleaned = repeats.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"), REPEAT)
+    return cleaned.select(
+        "doc_id",
+        F.col("kept.before").alias("n_bytes"),
+        F.col("kept.removed").alias("n_removed"),
+        F.col("kept.spans").alias("n_spans"),
+        F.sha2("kept.bytes", 256).alias("kept_sha256"),
+    )
