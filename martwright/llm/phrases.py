@@ -5,16 +5,19 @@ if its first words and its last words are, so only extensions of frequent phrase
 need counting:
 
 1. A sample of the documents proposes frequent phrases, at a lowered threshold.
-2. A pass over all documents counts the proposed phrases exactly, and with them
-   their negative border: phrases that were not proposed, but whose parts were.
+2. A pass over all documents counts the proposed phrases, and with them their
+   negative border: phrases that were not proposed, but whose parts were.
 3. Where the border holds a frequent phrase, the sample has missed it, and its
-   extensions are uncounted. Another pass counts those; this goes on until no
-   frequent phrase is new. The result is exact, whatever the sample was.
+   extensions are uncounted. An expansion pass counts those, and at once their own
+   extensions, whether frequent or not. After it no frequent phrase is uncounted.
+4. These passes count phrases by a 64-bit hash, which is cheap and can only count too
+   many. A last pass counts the few that remain by their words, which is exact,
+   whatever the sample was.
 
 Each task counts a few megabytes of text before anything is shuffled. Which phrases
 to extend is sent to the tasks as a table of bits of fixed size, in which the
 phrases' hashes are set. Where two phrases share a bit, some phrases too many are
-counted, which changes no count.
+counted, which changes no result.
 
 Defined cases: null and empty texts have no words; a null language is `und`;
 repeated rows count each time; an empty table has no phrases. Other columns are
@@ -23,8 +26,9 @@ not read, whatever their names.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +36,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.words import mix, ngram_hashes, slices, utf8
+from martwright.llm.words import mix, slices, utf8
 from martwright.session import new_run_dir
 
 #: Words in the longest phrase.
@@ -42,7 +46,7 @@ SAMPLE, LOWERED = 0.1, 0.5
 #: The table of phrases to extend has 2 to the power of this many bits (16 MB).
 TABLE_BITS = 27
 #: Bytes of text that a task counts at a time.
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 #: Multiplier of `ngram_hashes`.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -70,15 +74,23 @@ def _has(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
+class Counted:
+    """The distinct phrases of one length in some texts: their hashes and counts, and
+    whether they are `new` since the earlier table."""
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, new: np.ndarray, spell: Callable[[int], bytes]):
+        self.hashes, self.counts, self.new, self.spell = hashes, counts, new, spell
+
+
 def count_phrases(
-    lang: str, texts: list[bytes], known: np.ndarray | None, before: np.ndarray | None
-) -> Iterator[tuple[bytes, int, int]]:
-    """(phrase, its words, its count) for the phrases in some texts of one language.
-
-    All words are counted (and, as an empty phrase, their total), and longer phrases
-    whose first words and last words are both in the table `known`. Without a table,
-    those that these texts repeat are extended. With `before`, an earlier state of
-    the table, phrases that were counted with it are left out.
+    lang: str, texts: list[bytes], known: np.ndarray | None = None, before: np.ndarray | None = None
+) -> Iterator[Counted]:
+    """The phrases in some texts of one language, by length.
+
+    All words are counted, and longer phrases whose first words and last words are
+    both in the table `known`; without a table, those that these texts repeat.
+    Phrases that were already counted with `before`, an earlier state of the table,
+    aren't new; those that are get extended, too.
     """
     ids: dict[bytes, int] = defaultdict(lambda: len(ids))
     words = [ids[BREAK]]
@@ -86,76 +98,98 @@ def count_phrases(
         words += map(ids.__getitem__, pieces(text))
         words.append(0)
     vocabulary, word = list(ids), np.array(words, np.int64)
-    counts = np.bincount(word, minlength=len(vocabulary))
-    if before is None:
-        yield b"", 0, int(counts[1:].sum())
-        yield from ((w, 1, n) for w, n in zip(vocabulary[1:], counts[1:].tolist()))
     hashes = word_hashes(lang, vocabulary)
-    # For the distinct phrases of one length: hash, whether it is extended, and whether
-    # it was and is counted since an earlier pass. `number` tells which one starts where.
-    own, number = mix(hashes), np.where(word > 0, word, -1)
-    extend, seen = _extended(own, counts, known), np.ones(len(own), bool)
+    own, counts = mix(hashes), np.bincount(word, minlength=len(vocabulary))
+    counts[0] = 0
+    new = np.full(len(own), before is None)
+    yield Counted(own, counts, new & (counts > 0), vocabulary.__getitem__)
+    number = np.where(word > 0, word, -1)  # which phrase of the present length starts at a word
     for length in range(2, LONGEST + 1):
+        extend = counts > 1 if known is None else _has(known, own)
+        if before is not None:
+            extend |= new
         first, last = number[:-1], number[1:]
         start = np.flatnonzero((first >= 0) & (last >= 0) & extend[first] & extend[last])
         # Two phrases are equal if their first words and their last words are.
         pair = first[start] * len(own) + last[start]
         pair, at, phrase, counts = np.unique(pair, return_index=True, return_inverse=True, return_counts=True)
+        if not len(pair):
+            return
         at, first, last = start[at], pair // len(own), pair % len(own)
-        new = np.ones(len(pair), bool)
-        if before is not None:
-            had = seen & _has(before, own)
-            new = ~(had[first] & had[last])
-        for i, n in zip(at[new].tolist(), counts[new].tolist()):
-            yield b" ".join([vocabulary[w] for w in words[i : i + length]]), length, n
-        if length < LONGEST:
-            number = np.full(len(word), -1)
-            number[start] = phrase
-            own = np.zeros(len(pair), np.uint64)
-            for i in range(length):
-                own = own * _STEP + hashes[word[at + i]]
-            own = mix(own)
-            extend, seen = _extended(own, counts, known), ~new
+        had = np.zeros(len(own), bool) if before is None else ~new & _has(before, own)
+        new = ~(had[first] & had[last])
+        own = np.zeros(len(pair), np.uint64)
+        for i in range(length):
+            own = own * _STEP + hashes[word[at + i]]
+        own = mix(own)
+        yield Counted(own, counts, new, lambda i: b" ".join([vocabulary[w] for w in words[at[i] : at[i] + length]]))
+        number = np.full(len(word), -1)
+        number[start] = phrase
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """A few megabytes of texts of one language at a time."""
+    for batch in batches:
+        langs, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        for begin, end in slices(texts, SLICE_BYTES):
+            by_lang = defaultdict(list)
+            for lang, text in zip(langs[begin:end], texts[begin:end]):
+                by_lang[lang].append(text)
+            yield from by_lang.items()
+
 
+def _packed(table: np.ndarray | None) -> bytes | None:
+    """A table as it is sent to the tasks; few bits set make it small."""
+    return None if table is None else zlib.compress(table, 1)
 
-def _extended(hashes: np.ndarray, counts: np.ndarray, known: np.ndarray | None) -> np.ndarray:
-    return counts > 1 if known is None else _has(known, hashes)
 
+def _unpacked(sent: bytes | None) -> np.ndarray | None:
+    return None if sent is None else np.frombuffer(zlib.decompress(sent), np.uint8)
 
-def _count(texts: DataFrame, known: np.ndarray | None, before: np.ndarray | None) -> DataFrame:
-    """(lang, phrase, words, n): the phrases of all texts, counted as by `count_phrases`."""
-    tables = texts.sparkSession.sparkContext.broadcast((known, before))
+
+def _by_hash(texts: DataFrame, known: np.ndarray | None, before: np.ndarray | None, least: float) -> DataFrame:
+    """(hash): phrases counted with `known`, but not with `before`, that may occur `least` times."""
+    tables = texts.sparkSession.sparkContext.broadcast((_packed(known), _packed(before)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs, rows = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for begin, end in slices(rows, SLICE_BYTES):
-                by_lang = defaultdict(list)
-                for lang, text in zip(langs[begin:end], rows[begin:end]):
-                    by_lang[lang].append(text)
-                for lang, own in by_lang.items():
-                    found = list(zip(*count_phrases(lang, own, *tables.value))) or [[]] * 3
-                    columns = [pa.array(c, t) for c, t in zip(found, (pa.string(), pa.int32(), pa.int64()))]
-                    columns.insert(0, pa.array([lang] * len(found[0]), pa.string()))
-                    yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "n"])
+        now, earlier = map(_unpacked, tables.value)
+        for lang, own in _slices(batches):
+            for found in count_phrases(lang, own, now, earlier):
+                columns = [pa.array(found.hashes[found.new].view(np.int64)), pa.array(found.counts[found.new])]
+                yield pa.RecordBatch.from_arrays(columns, names=["hash", "n"])
 
-    counted = texts.mapInArrow(count, "lang string, phrase string, words int, n bigint")
-    return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    return counted.where(F.col("n") >= least).select("hash")
+
+
+def _by_words(texts: DataFrame, known: np.ndarray, least: int) -> DataFrame:
+    """(lang, phrase, words, n): the phrases in the table `known` that occur `least` times."""
+    sent = texts.sparkSession.sparkContext.broadcast(_packed(known))
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _unpacked(sent.value)
+        for lang, own in _slices(batches):
+            rows = []
+            for length, found in enumerate(count_phrases(lang, own, table), 1):
+                if length == 1:
+                    rows.append((lang, b"", 0, int(found.counts.sum())))
+                listed = np.flatnonzero((found.counts > 0) & _has(table, found.hashes))
+                rows += [(lang, found.spell(i), length, n) for i, n in zip(listed.tolist(), found.counts[listed].tolist())]
+            kinds = (pa.string(), pa.string(), pa.int32(), pa.int64())
+            columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "n"])
+
+    counted = texts.mapInArrow(count, "lang string, phrase string, words int, n bigint")
+    counted = counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return counted.where((F.col("n") >= least) | (F.col("words") == 0))
 
-def _table(phrases: DataFrame) -> np.ndarray:
-    """The table with the bits of some phrases set; its size doesn't depend on their number."""
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs, rows = (column.to_pylist() for column in batch.columns)
-            split = [word_hashes(lang, phrase.encode().split(b" ")) for lang, phrase in zip(langs, rows)]
-            at = [int(_place(ngram_hashes(words, len(words)))[0]) + 1 for words in split]
-            yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64())], names=["at"])
 
-    blocks = phrases.select("lang", "phrase").mapInArrow(place, "at bigint")
-    blocks = blocks.groupBy(F.bitmap_bucket_number("at").alias("block"))
+def _table(hashes: DataFrame) -> np.ndarray:
+    """The table with the bits of some hashes set; its size doesn't depend on their number."""
+    at = F.shiftrightunsigned("hash", 64 - TABLE_BITS) + 1
+    blocks = hashes.groupBy(F.bitmap_bucket_number(at).alias("block"))
     table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
-    for row in blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect():
+    for row in blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).collect():
         begin = (row["block"] - 1) * len(row["bits"])
         table[begin : begin + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
     return table
@@ -168,17 +202,15 @@ def frequent_phrases(
 
     The empty phrase of a language holds the number of all its words.
     """
+    lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
+    texts = documents.select(lang.alias("lang"), utf8(text_col).alias("text"))
+    proposed = _table(_by_hash(texts.sample(sample, seed=1), None, None, max(2, least * sample * LOWERED)))
+    frequent = _table(_by_hash(texts, proposed, None, least))
+    if (frequent & ~proposed).any():
+        frequent |= _table(_by_hash(texts, frequent | proposed, proposed, least))
     spark, folder = documents.sparkSession, new_run_dir(documents.sparkSession, "phrases")
-    texts = documents.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), utf8(text_col).alias("text"))
-    longer = F.col("words").between(1, LONGEST - 1)
-    proposed = _count(texts.sample(sample, seed=1), None, None).where(F.col("n") >= max(2, least * sample * LOWERED))
-    known, before, number = _table(proposed.where(longer)), None, 0
-    while before is None or (known != before).any():
-        counted = _count(texts, known, before).where((F.col("n") >= least) | (F.col("words") == 0))
-        counted.write.parquet(f"{folder}/pass={number}")
-        found = spark.read.parquet(f"{folder}/pass={number}")
-        known, before, number = known | _table(found.where(longer)), known, number + 1
-    return spark.read.parquet(folder).select("lang", "phrase", "words", "n")
+    _by_words(texts, frequent, least).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def collocations(frequent: DataFrame, most: int, contained: int = 80) -> DataFrame:
