@@ -71,6 +71,11 @@ def publish_gold(spark: SparkSession, landed_dir: str) -> DataFrame:
     return jobs.publish_and_verify(spark, _built(spark, landed_dir))
 
 
+def publish_gold_catalog(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Build the marts, publish them to the session's catalog and compare what it returns."""
+    return jobs.publish_to_catalog(spark, _built(spark, landed_dir))
+
+
 def verify_publish(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Publish the fact and compare the gold copy with its mart."""
     warehouse = _built(spark, landed_dir)

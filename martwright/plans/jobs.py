@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,6 +184,30 @@ def publish_and_verify(
     return counts.join(verified.select("table_name", F.col("ok").alias("matches")), "table_name")
 
 
+def publish_to_catalog(
+    spark: SparkSession, warehouse: Warehouse, catalog: str = "spark_catalog", tables: Sequence[str] = PUBLISHED_TABLES
+) -> DataFrame:
+    """Create or replace the gold tables of a catalog and compare them, read back through it, with the marts.
+
+    The session's own catalog gets Snappy Parquet tables in folders of their own under
+    the warehouse; the data of a replaced table stays where it is. Other catalogs
+    replace a table in one step.
+    """
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {catalog}.{GOLD}")
+    reports = []
+    for name in tables:
+        mart, target = warehouse.read(MARTS, name), f"{catalog}.{GOLD}.{name}"
+        if catalog == "spark_catalog":
+            folder = f"{warehouse.root}/catalog/{name}-{uuid.uuid4().hex[:12]}"
+            writer = mart.write.format("parquet").option("compression", "snappy").option("path", folder)
+            writer.mode("overwrite").saveAsTable(f"{GOLD}.{name}")
+        else:
+            writer = mart.writeTo(target).tableProperty("write.format.default", "parquet")
+            writer.tableProperty("write.parquet.compression-codec", "snappy").createOrReplace()
+        reports.append(compare_tables(name, mart, spark.table(target)).withColumnRenamed("gold_rows", "catalog_rows"))
+    return reduce(DataFrame.union, reports)
+
+
 def restore_gold(warehouse: Warehouse, versions: dict[str, int]) -> None:
     """Put gold tables back to earlier versions (by table name), using the files kept from then."""
     for name, version in versions.items():

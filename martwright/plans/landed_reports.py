@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 
 from martwright.functions import calendar
 from martwright.functions.columns import surrogate_key
-from martwright.plans import analytics
+from martwright.operators.allocation import allocate
+from martwright.operators.profile import profile
+from martwright.plans import analytics, recommendations
 from martwright.plans.marts import Marts, run_date
 from martwright.plans.staging import Staging, invalid_demographics
+from martwright.schemas import LANDED_TABLES
+from martwright.sources.ingest import union_all
+from martwright.sources.landed import read_landed
 from martwright.sources.raw import RawLayer
 
 
@@ -477,3 +482,24 @@ def monthly_sales_forecast(spark: SparkSession, landed_dir: str) -> DataFrame:
     m = _marts(spark, landed_dir)
     monthly = monthly_territory_sales(m.staging.orders(), m.staging.order_detail())
     return sales_forecast(monthly, m.dim_territory())
+
+
+def allocate_header_amounts(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Each order line's exact part of its order's tax and freight."""
+    fact = Marts(RawLayer.from_landed(spark, landed_dir)).fct_sales(labels=())
+    lines = fact.select("order_detail_id", "order_id", "line_total", "tax_amount", "freight")
+    shares = {"tax_amount": "tax_share", "freight": "freight_share"}
+    return allocate(lines, "order_id", "order_detail_id", "line_total", shares).drop(*shares)
+
+
+def profile_landed_tables(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Rows, missing and distinct values and range of every column of the landed tables."""
+    return union_all([profile(read_landed(spark, landed_dir, table), table) for table in LANDED_TABLES])
+
+
+def product_recommendations(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The ten products each customer is most likely to buy of those it hasn't bought yet."""
+    raw = RawLayer.from_landed(spark, landed_dir)
+    s = Staging(raw)
+    bought = recommendations.purchases(s.orders(), s.order_detail(), raw.table("salescustomer"), raw.table("product"))
+    return recommendations.recommend(bought)
