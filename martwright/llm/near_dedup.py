@@ -37,7 +37,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.words import WordHashes, lower_words, map_texts, ngram_hashes
+from martwright.llm.words import cached_hashes, lower_words, map_texts, ngram_hashes
 from martwright.operators.graph import connected_components
 from martwright.session import ensure_checkpoint_dir
 
@@ -46,12 +46,10 @@ SKETCH = 64
 #: Documents in a block of a large group.
 BLOCK = 512
 
-_hashes = WordHashes()
-
 
 def shingles(text: bytes) -> np.ndarray:
     """Sorted hashes of a text's distinct shingles."""
-    words = _hashes.of(lower_words(text))
+    words = cached_hashes(lower_words(text))
     return np.unique(ngram_hashes(words, min(SHINGLE_WORDS, max(1, len(words)))))
 
 

@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.words import WordHashes, mix, ngram_hashes, plain_words, slices, utf8
+from martwright.llm.words import cached_hashes, mix, ngram_hashes, plain_words, slices, utf8
 from martwright.session import new_run_dir
 
 WINDOW, ANCHOR = 13, 8
@@ -47,12 +47,10 @@ AUTOMATON_WINDOWS = 50_000
 BLOCK_BYTES = 1 << 19
 NO_ID = -(2**63)
 
-_hashes = WordHashes()
-
 
 def anchors(words: list[bytes]) -> np.ndarray:
     """The anchor of every window of a text."""
-    grams = ngram_hashes(_hashes.of(words), ANCHOR)
+    grams = ngram_hashes(cached_hashes(words), ANCHOR)
     count = max(0, len(words) - WINDOW + 1)
     least = grams[:count].copy()
     for i in range(1, WINDOW - ANCHOR + 1):
@@ -143,7 +141,7 @@ def _candidates(documents: DataFrame, shared: DataFrame) -> DataFrame:
 def _windows(ids: list[int], passages: list[list[bytes]]) -> tuple[np.ndarray, ...]:
     """The passage, start and document of every window; an order that puts equal windows
     together, smallest document first; and where each distinct window begins in it."""
-    hashes = [ngram_hashes(_hashes.of(p), WINDOW) for p in passages]
+    hashes = [ngram_hashes(cached_hashes(p), WINDOW) for p in passages]
     window = np.concatenate(hashes)
     passage = np.repeat(np.arange(len(passages)), [len(h) for h in hashes])
     start = np.concatenate([np.arange(len(h)) for h in hashes])

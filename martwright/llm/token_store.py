@@ -115,7 +115,10 @@ def write_store(
                     out = system.open_output_stream(f"{path}/{name}")
                     out.write(MAGIC + digest + struct.pack("<q", id_width))
                     end = HEADER
-                ids = np.frombuffer(encode(text.as_py()), "<u4").astype(dtype)
+                ids = np.frombuffer(encode(text.as_py()), "<u4")
+                if id_width == 2 and ids.max() >> 16:
+                    raise ValueError("an id needs more than 2 bytes; use id_width=4")
+                ids = ids.astype(dtype)
                 end += out.write(press.compress(ids.tobytes()))
                 index.append((NO_ID if doc_id is None else doc_id, len(ids), end))
                 tokens += len(ids)
@@ -128,10 +131,11 @@ def write_store(
     parts = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         documents.select(F.col(id_col).cast("bigint").alias("id"), utf8(text_col).alias("text"))
-        .repartitionByRange(parts, "id", F.crc32("text"))
+        .withColumn("row", F.monotonically_increasing_id())
+        .repartitionByRange(parts, "id", "row")
         .sortWithinPartitions("id")
     )
-    written = ordered.mapInArrow(write, "part bigint, name string, docs bigint, tokens bigint").collect()
+    written = ordered.select("id", "text").mapInArrow(write, "part bigint, name string, docs bigint, tokens bigint").collect()
     return Store(folder, dictionary, [(r.name, r.docs, r.tokens) for r in sorted(written)])
 
 
@@ -152,9 +156,13 @@ class TokenFile:
 
     def ids(self, position: int) -> np.ndarray:
         """Token ids of the document at a position, reading only its own frame."""
-        start, end = self.ends[position : position + 2]
-        frame = self.file.read_at(int(end - start), int(start))
-        return np.frombuffer(self.press.decompress(frame), self.dtype)
+        return self.block(position, position + 1)[0]
+
+    def block(self, begin: int, end: int) -> list[np.ndarray]:
+        """Token ids of neighbouring documents, from one read."""
+        ends = (self.ends[begin : end + 1] - self.ends[begin]).tolist()
+        data = memoryview(self.file.read_at(ends[-1], int(self.ends[begin])))
+        return [np.frombuffer(self.press.decompress(data[a:b]), self.dtype) for a, b in zip(ends, ends[1:])]
 
 
 def read_store(spark: SparkSession, store: Store) -> DataFrame:
@@ -172,7 +180,7 @@ def read_store(spark: SparkSession, store: Store) -> DataFrame:
                 tokens = TokenFile(f, dictionary)
                 for at in range(0, len(tokens.index), 1000):
                     part = tokens.index[at : at + 1000]
-                    ids = [tokens.ids(at + i).astype("<u4").tobytes() for i in range(len(part))]
+                    ids = [i.astype("<u4").tobytes() for i in tokens.block(at, at + len(part))]
                     begin = start + np.concatenate([[0], np.cumsum(part[:-1, 1])])
                     start += int(part[:, 1].sum())
                     doc_id = pa.array(part[:, 0], mask=part[:, 0] == NO_ID)

@@ -12,12 +12,14 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
-from functools import lru_cache
+from hashlib import sha256
 from struct import pack
 
 import numpy as np
 from pyspark.sql import SparkSession
 
+from martwright.llm.words import keep_one
+
 #: A run of letters and digits before ASCII punctuation, white space or the end;
 #: else all up to the next white space. The lower case of İ ends in a mark that
 #: counts as punctuation, so nothing is cut after it.
@@ -80,18 +82,13 @@ class Encoder:
         return b"".join(map(self.known.__getitem__, _CHUNK.findall(decoded))) + self.end
 
 
-@lru_cache(maxsize=2)
-def _encoder(definition: str, end_id: int) -> Encoder:
-    """A worker's own encoder, kept from task to task."""
-    return Encoder(definition, end_id)
-
-
 def text_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[bytes], bytes]:
     """A function for tasks that encodes one text. Only the driver reads the file."""
     with open(tokenizer_file, encoding="utf-8") as f:
-        definition = spark.sparkContext.broadcast(f.read())
+        text = f.read()
+    name, definition = f"{sha256(text.encode()).hexdigest()} {end_id}", spark.sparkContext.broadcast(text)
 
     def encode(text: bytes) -> bytes:
-        return _encoder(definition.value, end_id)(text)
+        return keep_one(name, lambda: Encoder(definition.value, end_id))(text)
 
     return encode

@@ -59,6 +59,26 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+_kept: dict[str, object] = {}
+
+
+def keep_one(name: str, make: Callable[[], object]) -> object:
+    """A worker's cache by name, made when it is missing.
+
+    A worker serves one stage after another; it holds the cache of the latest
+    only, so that its memory doesn't add up.
+    """
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
+
+
+def cached_hashes(words: list[bytes]) -> np.ndarray:
+    """64-bit hashes of words, remembered from task to task."""
+    return keep_one("hashes", WordHashes).of(words)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Finaliser of a 64-bit hash: every input bit reaches every output bit."""
     h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
