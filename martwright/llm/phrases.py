@@ -42,7 +42,7 @@ from martwright.session import new_run_dir
 #: Words in the longest phrase.
 LONGEST = 4
 #: Share of the documents in the sample, and how much the threshold is lowered for it.
-SAMPLE, LOWERED = 0.1, 0.5
+SAMPLE, LOWERED = 0.1, 0.8
 #: The table of phrases to extend has 2 to the power of this many bits (16 MB).
 TABLE_BITS = 27
 #: Bytes of text that a task counts at a time.
