@@ -10,7 +10,7 @@ need counting:
 3. Where the border holds a frequent phrase, the sample has missed it, and its
    extensions are uncounted. An expansion pass counts those, and at once their own
    extensions, whether frequent or not. After it no frequent phrase is uncounted.
-4. These passes count phrases by a 64-bit hash, which is cheap and can only count too
+4. These passes count phrases by a 48-bit hash, which is cheap and can only count too
    many. A last pass counts the few that remain by their words, which is exact,
    whatever the sample was.
 
@@ -45,6 +45,8 @@ LONGEST = 4
 SAMPLE, LOWERED = 0.1, 0.8
 #: The table of phrases to extend has 2 to the power of this many bits (16 MB).
 TABLE_BITS = 27
+#: The part of a phrase's hash by which it is counted; shorter numbers shuffle less.
+COUNTED_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 #: Bytes of text that a task counts at a time.
 SLICE_BYTES = 1 << 22
 #: Multiplier of `ngram_hashes`.
@@ -155,7 +157,7 @@ def _by_hash(texts: DataFrame, known: np.ndarray | None, before: np.ndarray | No
         now, earlier = map(_unpacked, tables.value)
         for lang, own in _slices(batches):
             for found in count_phrases(lang, own, now, earlier):
-                columns = [pa.array(found.hashes[found.new].view(np.int64)), pa.array(found.counts[found.new])]
+                columns = [pa.array((found.hashes[found.new] & COUNTED_BITS).view(np.int64)), pa.array(found.counts[found.new])]
                 yield pa.RecordBatch.from_arrays(columns, names=["hash", "n"])
 
     counted = texts.mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
