@@ -12,8 +12,9 @@ bigram with the log10 ratio of its probability to the one that backing off would
 give. A text's score is the sum over its words of unigram probability and
 backoff weight, and over its known bigrams of that ratio.
 
-Both tables grow with the corpus. Frequent words and bigrams are broadcast, and
-all others are joined; as those are rare, no task gets all rows of a common one.
+Both tables grow with the corpus. Frequent words and bigrams are broadcast. All
+others are looked up in parts, to which texts and tables are dealt by a hash, packed
+into arrays; as those words are rare, no part gets all rows of a common one.
 
 Defined cases: null and empty texts are one end token; repeated rows count and
 are scored as often as they occur; without training texts, every token is an
@@ -26,13 +27,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.words import WordHashes, lower_words, mix, slices, utf8
-from martwright.session import ensure_checkpoint_dir, new_run_dir
+from martwright.session import delete_folder, ensure_checkpoint_dir, new_run_dir
 
 #: Words and bigrams that are broadcast, at most; the others are joined.
 FREQUENT_WORDS, FREQUENT_BIGRAMS = 1 << 19, 1 << 20
@@ -40,6 +42,10 @@ FREQUENT_WORDS, FREQUENT_BIGRAMS = 1 << 19, 1 << 20
 END_WORD = np.uint64(1)
 ADDED = 0.1
 LARGEST_DISCOUNTED = 5
+#: Training tokens for each part of a count or lookup, about.
+PART_TOKENS = 1 << 21
+#: Stands for the model where texts have the number of their block.
+MODEL = -1
 
 
 def _tokens(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -95,23 +101,66 @@ class KatzModel:
         return self.tokens + ADDED * (self.types + 1)
 
 
-def _count(texts: DataFrame, *names: str) -> DataFrame:
-    """How often each word, or each context and word, occurs in all texts."""
+def _parts(spark: SparkSession, tokens: int) -> int:
+    """Parts to deal bigrams to: more for a larger model, so that each stays small."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), tokens // PART_TOKENS)
+
+
+def _dealt(keys: np.ndarray, parts: int, block: int, /, **columns: np.ndarray) -> pa.RecordBatch:
+    """The columns, packed as bytes, in one row for each part that the keys belong to."""
+    part = ((keys >> np.uint64(20)) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    some, begins = np.unique(part[order], return_index=True)
+    ends = [*begins[1:], len(part)]
+    packed = [pa.array([c[order[i:j]].tobytes() for i, j in zip(begins, ends)], pa.binary()) for c in columns.values()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(some), pa.array(np.full(len(some), block, np.int64)), *packed], names=["part", "block", *columns]
+    )
+
+
+def _unpacked(column: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind)
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """(word, n): how often each word occurs in all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             rows = batch.column(0).to_pylist()
             for begin, end in slices(rows, 1 << 24):
-                word, _ = _tokens(rows[begin:end], hashes)
-                columns = {"context": _contexts(word), "word": word}
-                keys = _pairs(columns["context"], word) if len(names) > 1 else word
-                _, at, n = np.unique(keys, return_index=True, return_counts=True)
-                found = [pa.array(columns[c][at].view(np.int64)) for c in names]
-                yield pa.RecordBatch.from_arrays([*found, pa.array(n)], names=[*names, "n"])
+                word, n = np.unique(_tokens(rows[begin:end], hashes)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
+
+    return texts.mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _count_bigrams(texts: DataFrame, parts: int) -> DataFrame:
+    """(context, word, n): how often each word follows each other one in all texts."""
+
+    def distinct(context: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each bigram once, with its counts added up; those of a context lie together."""
+        order = np.lexsort((word, context))
+        context, word = context[order], word[order]
+        begins = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (word[1:] != word[:-1])]))
+        return context[begins], word[begins], np.add.reduceat(n[order], begins)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            rows = batch.column(0).to_pylist()
+            for begin, end in slices(rows, 1 << 24):
+                words, _ = _tokens(rows[begin:end], hashes)
+                context, word, n = distinct(_contexts(words), words, np.ones(len(words), np.int64))
+                yield _dealt(_pairs(context, word), parts, 0, context=context, word=word, n=n)
 
-    schema = ", ".join(f"{c} bigint" for c in (*names, "n"))
-    return texts.mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        context, word, n = distinct(*(_unpacked(rows[c], np.int64) for c in ("context", "word", "n")))
+        return pd.DataFrame({"context": context, "word": word, "n": n})
+
+    counted = texts.mapInArrow(count, "part int, block bigint, context binary, word binary, n binary")
+    return counted.groupBy("part").applyInPandas(add, "context bigint, word bigint, n bigint")
 
 
 def _spectrum(counts: DataFrame) -> dict[int, int]:
@@ -158,9 +207,9 @@ def fit(documents: DataFrame, text_col: str = "text") -> KatzModel:
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = documents.select(utf8(text_col).alias("text"))
-    counts = stored(_count(texts, "word"), "word_counts")
-    pairs = stored(_count(texts, "context", "word"), "bigram_counts")
+    counts = stored(_count_words(texts), "word_counts")
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    pairs = stored(_count_bigrams(texts, _parts(spark, tokens)), "bigram_counts")
     total = tokens + ADDED * (types + 1)
     least, spectrum = _least(_spectrum(counts), FREQUENT_WORDS), _spectrum(pairs)
 
@@ -182,7 +231,10 @@ def fit(documents: DataFrame, text_col: str = "text") -> KatzModel:
     contexts = words.select(F.col("word").alias("context"), F.col("n").alias("uses"), "seen", "backoff")
     ratio = F.log10(F.col("kept") / F.col("seen") / F.col("unigram")) - F.col("backoff")
     bigrams = _with_words(priced, contexts, "context", least).select("context", "word", "n", ratio.cast("float").alias("ratio"))
-    return KatzModel(tokens, types, words, stored(bigrams, "bigrams"), least, _least(spectrum, FREQUENT_BIGRAMS))
+    model = KatzModel(tokens, types, words, stored(bigrams, "bigrams"), least, _least(spectrum, FREQUENT_BIGRAMS))
+    for name in ("word_counts", "bigram_counts"):
+        delete_folder(spark, f"{folder}/{name}")
+    return model
 
 
 def _frequent(model: KatzModel) -> tuple[Frequent, Frequent]:
@@ -196,66 +248,93 @@ def _frequent(model: KatzModel) -> tuple[Frequent, Frequent]:
     return Frequent.of(word.view(np.uint64), base, backoff), Frequent.of(keys, ratio)
 
 
+def _rare(model: KatzModel, parts: int) -> DataFrame:
+    """The words and bigrams that aren't broadcast, dealt to parts: their keys, counts
+    (of words) and ratios or backoff weights."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, word, n, ratio = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            word = word.view(np.uint64)
+            keys = np.where(n > 0, word, _pairs(context.view(np.uint64), word))
+            yield _dealt(keys, parts, MODEL, keys=keys, n=n, ratio=ratio)
+
+    words = model.words.where(F.col("n") < model.least_word)
+    bigrams = model.bigrams.where(F.col("n") < model.least_bigram)
+    zero, ratio = F.lit(0).cast("bigint"), F.col("backoff").cast("float")
+    rows = words.select(zero.alias("context"), "word", "n", ratio).union(bigrams.select("context", "word", zero, "ratio"))
+    return rows.mapInArrow(pack, "part int, block bigint, keys binary, n binary, ratio binary")
+
+
+#: A document's sums: of its own, or what a part adds to those of the document at a place in its block.
+SUMS = np.dtype([("known", np.int64), ("base", np.float64), ("ratio", np.float64)])
+OWN = np.dtype([("id", np.int64), ("has_id", np.bool_), ("n_tokens", np.int64), ("sums", SUMS)])
+
+
 def score(documents: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id (a bigint), n_tokens, n_known (tokens seen in
     training), base_score (log10 probability by unigrams) and score (by the model)."""
-    shared = documents.sparkSession.sparkContext.broadcast(_frequent(model))
+    spark = documents.sparkSession
+    shared, parts = spark.sparkContext.broadcast(_frequent(model)), _parts(spark, model.tokens)
     unseen = float(np.log10(ADDED / model.total))
-    names = ["row", "id", "n_tokens", "known", "base", "ratio", "context", "word"]
-    kinds = [pa.int64()] * 4 + [pa.float64()] * 2 + [pa.int64()] * 2
-    schema = "row bigint, id bigint, n_tokens bigint, known bigint, base double, ratio double, context bigint, word bigint"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What each block of documents knows of itself, and the keys it has to look up."""
         words, pairs = shared.value
-        hashes, row = WordHashes(), TaskContext.get().partitionId() << 36
-
-        def output(size: int, **columns) -> pa.RecordBatch:
-            arrays = [pa.array(columns[c], k) if c in columns else pa.nulls(size, k) for c, k in zip(names, kinds)]
-            return pa.RecordBatch.from_arrays(arrays, names=names)
-
+        hashes, block = WordHashes(), TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for begin, end in slices(texts):
+            texts, ids = batch.column(1).to_pylist(), batch.column(0)
+            for begin, end in slices(texts, 1 << 22):
                 tokens, begins = _tokens(texts[begin:end], hashes)
-                contexts = _contexts(tokens)
+                keys = _pairs(_contexts(tokens), tokens)
                 known, (base, backoff) = words.find(tokens)
-                common, (ratio,) = pairs.find(_pairs(contexts, tokens))
-                # Rare words count as unseen here; the join adds what they have above that.
-                base = np.where(known, base, unseen)
-                rows = row + np.arange(end - begin)
+                common, (ratio,) = pairs.find(keys)
                 lengths = np.diff([*begins, len(tokens)])
-                sums = [np.add.reduceat(x, begins) for x in (known.astype(np.int64), base, backoff + ratio)]
-                # A document's own row has nothing to look up; its number spreads it over the tasks.
-                own = dict(zip(names, [rows, batch.column(0).slice(begin, end - begin), lengths, *sums]))
-                yield output(len(rows), **own, word=~rows)
-                owner = np.repeat(rows, lengths)
-                yield output(np.sum(~known), row=owner[~known], word=tokens[~known].view(np.int64))
-                rest = {"context": contexts[~common].view(np.int64), "word": tokens[~common].view(np.int64)}
-                yield output(np.sum(~common), row=owner[~common], **rest)
-                row += end - begin
-
-    key = F.when(F.col("context").isNull(), F.col("word")).otherwise(F.xxhash64("context", "word")).alias("key")
-    rows = documents.select(F.col(id_col).cast("bigint"), utf8(text_col)).mapInArrow(run, schema)
-    rare_words = model.words.where(F.col("n") < model.least_word).select(
-        F.col("word").alias("key"),
-        F.lit(1).alias("is_word"),
-        (F.log10(F.col("n") + ADDED) - F.log10(F.lit(ADDED))).alias("above"),
-        F.col("backoff").alias("weight"),
-    )
-    rare_bigrams = model.bigrams.where(F.col("n") < model.least_bigram).select(
-        F.xxhash64("context", "word").alias("key"), F.lit(0), F.lit(0.0), F.col("ratio").cast("double")
-    )
-    looked_up = rows.select(*names[:6], key).join(rare_words.union(rare_bigrams), "key", "left")
-    total = lambda own, joined: F.sum(F.coalesce(own, F.lit(0)) + F.coalesce(joined, F.lit(0)))
-    return (
-        looked_up.groupBy("row")
-        .agg(
-            F.max("id").alias(id_col),
-            F.sum("n_tokens").alias("n_tokens"),
-            total("known", "is_word").alias("n_known"),
-            total("base", "above").alias("base_score"),
-            total("ratio", "weight").alias("ratio"),
+                own = np.zeros(end - begin, OWN)
+                own["id"] = ids.slice(begin, end - begin).fill_null(0).to_numpy()
+                own["has_id"] = ids.slice(begin, end - begin).is_valid().to_numpy(zero_copy_only=False)
+                own["n_tokens"] = lengths
+                # Rare words count as unseen here; the lookup adds what they have above that.
+                for name, x in (("known", known.astype(np.int64)), ("base", np.where(known, base, unseen)), ("ratio", backoff + ratio)):
+                    own["sums"][name] = np.add.reduceat(x, begins)
+                owner = np.repeat(np.arange(end - begin, dtype=np.uint32), lengths)
+                asked, place = np.concatenate([tokens[~known], keys[~common]]), np.concatenate([owner[~known], owner[~common]])
+                rows = _dealt(asked, parts, block, keys=asked, place=place)
+                yield rows.append_column("own", pa.nulls(len(rows), pa.binary()))
+                itself = {"part": [block % parts], "block": [block], "keys": [b""], "place": [b""], "own": [own.tobytes()]}
+                yield pa.RecordBatch.from_pydict(itself, schema=rows.schema.append(pa.field("own", pa.binary())))
+                block += 1
+
+    def answer(rows: pd.DataFrame) -> pd.DataFrame:
+        """What the part's words and bigrams add to the documents of each block."""
+        table, asked = rows[rows["block"] == MODEL], rows[rows["block"] != MODEL]
+        n, ratio = _unpacked(table["n"], np.int64), _unpacked(table["ratio"], np.float32)
+        above = np.where(n > 0, np.log10(n + ADDED) - np.log10(ADDED), 0)
+        rare = Frequent.of(_unpacked(table["keys"], np.uint64), n > 0, above, ratio)
+        out = []
+        for block, keys, place, own in zip(asked["block"], asked["keys"], asked["place"], asked["own"]):
+            found, values = rare.find(np.frombuffer(keys, np.uint64))
+            at, inverse = np.unique(np.frombuffer(place, np.uint32)[found], return_inverse=True)
+            sums = np.zeros(len(at), SUMS)
+            for name, x in zip(SUMS.names, values):
+                sums[name] = np.bincount(inverse, x[found], len(at))
+            out.append((block, own, at.tobytes(), sums.tobytes()))
+        return pd.DataFrame(out, columns=["block", "own", "place", "sums"])
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        """The scores of a block's documents."""
+        own = np.frombuffer(next(o for o in rows["own"] if o is not None), OWN)
+        place, sums = _unpacked(rows["place"], np.uint32), _unpacked(rows["sums"], SUMS)
+        known, base, ratio = (own["sums"][c] + np.bincount(place, sums[c], len(own)) for c in SUMS.names)
+        ids = pd.array(own["id"], "Int64")
+        ids[~own["has_id"]] = pd.NA
+        return pd.DataFrame(
+            {id_col: ids, "n_tokens": own["n_tokens"], "n_known": known.astype(np.int64), "base_score": base, "score": base + ratio}
         )
-        .withColumn("score", F.col("base_score") + F.col("ratio"))
-        .drop("row", "ratio")
-    )
+
+    texts = documents.select(F.col(id_col).cast("bigint"), utf8(text_col))
+    asked = texts.mapInArrow(ask, "part int, block bigint, keys binary, place binary, own binary")
+    met = asked.unionByName(_rare(model, parts), allowMissingColumns=True)
+    answered = met.groupBy("part").applyInPandas(answer, "block bigint, own binary, place binary, sums binary")
+    columns = f"`{id_col}` bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    return answered.groupBy("block").applyInPandas(add, columns)
