@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.words import filter_rows, map_texts, mix, slices
+from martwright.llm.words import filter_rows, map_texts, mix, release_kept, slices
 
 BUCKET_BITS = 18
 DIMENSIONS = 8
@@ -45,6 +45,7 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """(buckets, documents): one entry per feature occurrence of the texts."""
+    release_kept()
     data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
     lengths = np.array([len(t) + 1 for t in texts])
     space = _SPACE[data]

@@ -74,6 +74,13 @@ def keep_one(name: str, make: Callable[[], object]) -> object:
     return _kept[name]
 
 
+def release_kept() -> None:
+    """Give a worker's cache back to the system; for stages that work without one."""
+    if _kept:
+        _kept.clear()
+        pa.default_memory_pool().release_unused()
+
+
 def cached_hashes(words: list[bytes]) -> np.ndarray:
     """64-bit hashes of words, remembered from task to task."""
     return keep_one("hashes", WordHashes).of(words)
