@@ -16,7 +16,7 @@ from martwright.functions import calendar
 from martwright.functions.columns import surrogate_key
 from martwright.operators.allocation import allocate
 from martwright.operators.profile import profile
-from martwright.plans import analytics, recommendations
+from martwright.plans import analytics, recommendations, restatements
 from martwright.plans.marts import Marts, run_date
 from martwright.plans.staging import Staging, invalid_demographics
 from martwright.schemas import LANDED_TABLES
@@ -503,3 +503,9 @@ def product_recommendations(spark: SparkSession, landed_dir: str) -> DataFrame:
     s = Staging(raw)
     bought = recommendations.purchases(s.orders(), s.order_detail(), raw.table("salescustomer"), raw.table("product"))
     return recommendations.recommend(bought)
+
+
+def sales_restatements(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """How each daily load changed the net sales already reported for a month."""
+    headers, lines = (read_landed(spark, landed_dir, t) for t in ("salesorderheader", "salesorderdetail"))
+    return restatements.sales_restatements(headers, lines)
