@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martwright.functions import surveys
 from martwright.operators.lookup import DEFAULT_BROADCAST_ROWS
 from martwright.operators.quality import compare_tables
 from martwright.plans import analytics, incremental, jobs, sales_summary
@@ -341,3 +342,25 @@ def gold_quarter_sales(spark: SparkSession, landed_dir: str) -> DataFrame:
             F.count_distinct("order_id").alias("orders"),
         )
     )
+
+
+def survey_answers(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The survey answers of all persons as typed columns, stored in the warehouse.
+
+    Texts that can't be read are kept in a table of their own, `surveys.unreadable`.
+    """
+    return store_surveys(RawLayer.from_landed(spark, landed_dir).table("person"), fresh_warehouse(spark))
+
+
+def store_surveys(persons: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Read each text once and store `surveys.answers` and `surveys.unreadable`; returns the answers."""
+    read = persons.where("demographics is not null").select(
+        "businessentityid", surveys.survey_answers(F.col("demographics")).alias("answers"), "demographics"
+    )
+    unreadable = F.col("answers.format") == "unreadable"
+    kept = F.when(unreadable, F.col("demographics")).alias("unread_text")
+    warehouse.replace(read.select("businessentityid", "answers.*", kept), "surveys", "answers")
+    answers = warehouse.read("surveys", "answers")
+    rest = answers.where("format = 'unreadable'").select("businessentityid", F.col("unread_text").alias("demographics"))
+    warehouse.replace(rest, "surveys", "unreadable")
+    return answers.drop("unread_text")
