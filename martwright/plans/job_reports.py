@@ -49,6 +49,11 @@ def model_checks(spark: SparkSession, landed_dir: str, model: str = "dim_custome
     return standing_checks(_models(spark, landed_dir), model)
 
 
+def customer_checks(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The standing checks of the customer dimension alone."""
+    return model_checks(spark, landed_dir, "dim_customer")
+
+
 def relationships_check(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Orphan counts of the seven standing relationships."""
     return standing_relationships(_models(spark, landed_dir))
