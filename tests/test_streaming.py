@@ -10,6 +10,7 @@ from martwright.plans import expected_sql as X
 from martwright.schemas import LANDED_SCHEMAS
 from martwright.sources.landed import read_landed
 from martwright.sources.raw import RawLayer
+from martwright.streaming import reports
 from martwright.streaming.daily_sales import read_daily_sales, stream_daily_sales
 from martwright.streaming.raw_state import (
     read_current_state,
@@ -101,3 +102,18 @@ def test_split_input_has_repeats_across_files(spark, odd):
     assert spread.where("files > 1").count() > 0
     cols, rows = duck_rows("select count(*) from salesorderdetail", odd)
     assert df.count() == rows[0][0]
+
+
+def _landed_folder(spark, tmp_path, table, columns, rows):
+    """A landed table as a folder of three part files, with the columns given and no others."""
+    df = spark.createDataFrame(rows, columns)
+    types = LANDED_SCHEMAS[table]
+    df.select(*[F.col(c).cast(types[c].dataType) for c in df.columns]).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+
+
+def test_daily_sales_of_tables_in_part_files(spark, tmp_path):
+    order = "salesorderid long, orderdate string, onlineorderflag boolean, _sdc_sequence long"
+    line = "salesorderdetailid long, salesorderid long, unitprice int, unitpricediscount int, orderqty int, _sdc_sequence long"
+    _landed_folder(spark, tmp_path, "salesorderheader", order, [(1, "2024-05-01", True, 1), (2, None, True, 1)])
+    _landed_folder(spark, tmp_path, "salesorderdetail", line, [(1, 1, 5, 0, 1, 1), (1, 1, 5, 0, 3, 2), (2, 1, 7, 0, 1, 1), (3, 2, 9, 0, 1, 1)])
+    assert [(r["net_sales"], r["lines"]) for r in reports.stream_daily_sales(spark, str(tmp_path)).collect()] == [(22, 2)]
