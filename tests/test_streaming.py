@@ -117,3 +117,10 @@ def test_daily_sales_of_tables_in_part_files(spark, tmp_path):
     _landed_folder(spark, tmp_path, "salesorderheader", order, [(1, "2024-05-01", True, 1), (2, None, True, 1)])
     _landed_folder(spark, tmp_path, "salesorderdetail", line, [(1, 1, 5, 0, 1, 1), (1, 1, 5, 0, 3, 2), (2, 1, 7, 0, 1, 1), (3, 2, 9, 0, 1, 1)])
     assert [(r["net_sales"], r["lines"]) for r in reports.stream_daily_sales(spark, str(tmp_path)).collect()] == [(22, 2)]
+
+
+def test_distinct_lines_of_tables_in_part_files(spark, tmp_path):
+    line = "salesorderdetailid long, orderqty int, _sdc_sequence long"
+    _landed_folder(spark, tmp_path, "salesorderdetail", line, [(1, 1, 1), (1, 1, 1), (1, 3, 2), (2, 1, 1)])
+    got = reports.stream_line_dedup(spark, str(tmp_path)).collect()
+    assert sorted((r["salesorderdetailid"], r["_sdc_sequence"], r["orderqty"]) for r in got) == [(1, 1, 1), (1, 2, 3), (2, 1, 1)]
