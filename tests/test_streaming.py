@@ -124,3 +124,10 @@ def test_distinct_lines_of_tables_in_part_files(spark, tmp_path):
     _landed_folder(spark, tmp_path, "salesorderdetail", line, [(1, 1, 1), (1, 1, 1), (1, 3, 2), (2, 1, 1)])
     got = reports.stream_line_dedup(spark, str(tmp_path)).collect()
     assert sorted((r["salesorderdetailid"], r["_sdc_sequence"], r["orderqty"]) for r in got) == [(1, 1, 1), (1, 2, 3), (2, 1, 1)]
+
+
+def test_order_changes_of_tables_in_part_files(spark, tmp_path):
+    order = "salesorderid long, status int, _sdc_sequence long, _sdc_deleted_at string"
+    _landed_folder(spark, tmp_path, "salesorderheader", order, [(1, 1, 1, None), (1, 5, 2, "2024-05-01"), (2, 1, 1, None)])
+    got = reports.stream_order_changes(spark, str(tmp_path)).collect()
+    assert sorted((r["salesorderid"], r["status"], r["is_deleted"]) for r in got) == [(1, 5, True), (2, 1, False)]
