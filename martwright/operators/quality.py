@@ -14,8 +14,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def unique(df: DataFrame, column: str) -> DataFrame:
@@ -177,50 +178,63 @@ def freshness(
     )
 
 
+#: Groups of rows whose sums of hashes tell where two tables differ.
+ROW_GROUPS = 4096
+
+
+def _differing_groups(rows: DataFrame) -> DataFrame:
+    """Groups in which the rows of two sides, `_side` 1 and -1, don't cancel out.
+
+    For each group and side the rows' hashes are added up, so that tasks pass on a few
+    numbers a group instead of rows. Halves of a hash are added, which can't overflow.
+    """
+    halves = [half for c in ("_hash", "_hash2") for half in (F.col(c).bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(c, 32))]
+    sums = [F.sum(F.col("_side") * part).alias(f"_sum{i}") for i, part in enumerate([F.lit(1), *halves])]
+    differs = reduce(Column.__or__, [F.col(f"_sum{i}") != 0 for i in range(len(sums))])
+    return rows.groupBy("_group").agg(*sums).where(differs).select("_group")
+
+
 def compare_tables(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
     """Schema equality, row counts and multiset differences of two tables.
 
     `missing` counts rows of `left` absent from `right` and `extra` the
-    reverse, both with multiplicity; NULLs compare equal. The rows of both
-    sides are counted in one grouping, so each row is shuffled once and a
-    heavily repeated row is one group.
+    reverse, both with multiplicity; NULLs compare equal. Rows are dealt into
+    groups by a hash, and only groups whose sums of hashes differ between the
+    tables are compared row by row, so equal tables are read but not shuffled.
     """
     same_schema = [(f.name, f.dataType) for f in left.schema.fields] == [
         (f.name, f.dataType) for f in right.schema.fields
     ]
-    cols = left.columns
+    counts = left.agg(F.count(F.lit(1)).alias("mart_rows")).crossJoin(right.agg(F.count(F.lit(1)).alias("gold_rows")))
     if not same_schema:
-        counts = (
-            left.agg(F.count(F.lit(1)).alias("l"), F.lit(0).cast("bigint").alias("r"))
-            .unionByName(
-                right.agg(F.lit(0).cast("bigint").alias("l"), F.count(F.lit(1)).alias("r"))
-            )
-            .agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
-        )
         return counts.select(
             F.lit(name).alias("table_name"),
             F.lit(False).alias("same_schema"),
-            F.col("l").cast("bigint").alias("mart_rows"),
-            F.col("r").cast("bigint").alias("gold_rows"),
+            "mart_rows",
+            "gold_rows",
             F.lit(None).cast("bigint").alias("missing"),
             F.lit(None).cast("bigint").alias("extra"),
             F.lit(False).alias("ok"),
         )
-    sides = [
-        df.select(F.struct(*[F.col(c) for c in cols]).alias("_row"), F.lit(1 - i).alias("_l"), F.lit(i).alias("_r"))
-        for i, df in enumerate((left, right))
-    ]
-    diff = (
-        sides[0].union(sides[1]).groupBy("_row").agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
-    ).agg(
-        F.sum("_l").alias("mart_rows"),
-        F.sum("_r").alias("gold_rows"),
-        F.sum(F.greatest(F.col("_l") - F.col("_r"), F.lit(0))).alias("missing"),
-        F.sum(F.greatest(F.col("_r") - F.col("_l"), F.lit(0))).alias("extra"),
+    cols = [F.col(c) for c in left.columns]
+    rows = left.select(F.struct(*cols).alias("_row"), F.lit(1).alias("_side")).union(
+        right.select(F.struct(*cols).alias("_row"), F.lit(-1).alias("_side"))
+    )
+    # A hash passes over NULLs, so it also takes which columns are NULL. Within nested
+    # values it can't tell where a NULL stands; tables with such columns are compared in full.
+    if not any(isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) for f in left.schema.fields):
+        values = [F.col("_row")[c] for c in left.columns]
+        values += [v.isNull() for v in values]
+        hashed = rows.withColumns({"_hash": F.xxhash64(*values), "_hash2": F.xxhash64(F.lit(1), *values)})
+        hashed = hashed.withColumn("_group", F.pmod("_hash", F.lit(ROW_GROUPS)))
+        rows = hashed.join(F.broadcast(_differing_groups(hashed)), "_group", "left_semi")
+    surplus = rows.groupBy("_row").agg(F.sum("_side").alias("_n"))
+    diff = surplus.agg(
+        F.coalesce(F.sum(F.greatest("_n", F.lit(0))), F.lit(0)).alias("missing"),
+        F.coalesce(F.sum(F.greatest(-F.col("_n"), F.lit(0))), F.lit(0)).alias("extra"),
     )
-    return diff.select(
+    return counts.crossJoin(diff).select(
         F.lit(name).alias("table_name"),
         F.lit(True).alias("same_schema"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
-          ("mart_rows", "gold_rows", "missing", "extra")],
+        *[F.col(c).cast("bigint").alias(c) for c in ("mart_rows", "gold_rows", "missing", "extra")],
     ).withColumn("ok", (F.col("missing") == 0) & (F.col("extra") == 0))

@@ -165,6 +165,19 @@ def test_compare_tables_counts_multiplicity_and_nulls(spark):
     assert compare_tables("t", a, other).first()["same_schema"] is False
 
 
+def test_equal_tables_are_compared_without_dealing_out_their_rows(spark, tmp_path):
+    spark.range(0, 50_000, 1, 4).selectExpr("id", "if(id % 3 = 0, null, id) v", "repeat('x', 50) text").write.parquet(f"{tmp_path}/t")
+    table = spark.read.parquet(f"{tmp_path}/t")
+    swapped = table.selectExpr("id", "if(id = 5, null, v) v", "if(id = 7, null, text) text")
+    same = compare_tables("t", table, table)
+    assert same.first()["ok"] is True
+    row = compare_tables("t", table, swapped).first()
+    assert (row["mart_rows"], row["gold_rows"], row["missing"], row["extra"], row["ok"]) == (50_000, 50_000, 2, 2, False)
+    # Rows are grouped in full only behind the join that picks the groups that differ.
+    plan = same._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and plan.index("Aggregate [_row") < plan.index("LeftSemi")
+
+
 def test_moves_and_intervals(spark):
     df = spark.createDataFrame(
         [(1, 1, 10), (1, 2, 10), (1, 3, None), (1, 4, None), (1, 5, 11), (1, 5, 11), (2, 1, 7)],
