@@ -20,21 +20,24 @@ PERSON = ("raw_person", "person")
 PERSONAL = ("title", "firstname", "middlename", "lastname", "emailpromotion", "demographics")
 
 
-def blanked(df: DataFrame, columns: list[str], where: Column, value: object = None) -> DataFrame:
-    """`df` with another value in some columns of the rows that match `where`."""
-    change = {
-        c: F.when(where, F.lit(value)).otherwise(F.col(c)).cast(df.schema[c].dataType) for c in columns
-    }
-    return df.withColumns(change)
+def blanks(df: DataFrame, columns: list[str], where: Column, value: object = None) -> dict[str, Column]:
+    """Some columns of `df` with another value in the rows that match `where`."""
+    return {c: F.when(where, F.lit(value)).otherwise(F.col(c)).cast(df.schema[c].dataType) for c in columns}
 
 
-def without_erased(person: DataFrame, register: DataFrame) -> DataFrame:
-    """Rows of the person table, without personal data where the register says so."""
+def erased_persons(person: DataFrame, register: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """The person table with what the register knows of each row, and its columns without erased data."""
     columns = [c for c in person.columns if c in PERSONAL or c.split("__")[0] == "contact"]
     known = register.select(F.col("businessentityid").alias("_id"), F.col("erased_through").alias("_through"))
     joined = person.join(known, F.col("businessentityid") == F.col("_id"), "left")
     erased = F.col("_through").isNotNull() & (F.col(DELETED_AT).isNotNull() | (F.col(SEQUENCE) <= F.col("_through")))
-    return blanked(joined, columns, erased).select(*person.columns)
+    return joined, blanks(joined, columns, erased)
+
+
+def without_erased(person: DataFrame, register: DataFrame) -> DataFrame:
+    """Rows of the person table, without personal data where the register says so."""
+    joined, change = erased_persons(person, register)
+    return joined.withColumns(change).select(*person.columns)
 
 
 def load_without_erased(warehouse: Warehouse, person: DataFrame) -> DataFrame:

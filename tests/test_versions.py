@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.plans import jobs
-from martwright.plans.erasure import erase_deleted_persons
+from martwright.plans.erasure import _rewrite, erase_deleted_persons
 from martwright.plans.job_reports import fresh_warehouse, model_checks, restore_gold, run_checks
 from martwright.plans.marts import run_date
 from martwright.sources.ingest import load_raw_layer
@@ -107,3 +107,14 @@ def test_one_model_is_checked_without_unrelated_tables(spark, sf001, tmp_path):
         assert _rows(model_checks(spark, sf001, model)) == _rows(every.where(F.col("table_name") == model))
     with pytest.raises(ValueError, match="no checks"):
         model_checks(spark, sf001, "nothing")
+
+
+def test_rows_are_compared_with_their_own_erased_form(spark):
+    wh = fresh_warehouse(spark)
+    wh.replace(spark.createDataFrame([(1, "a"), (2, None), (2, None)], "k long, v string"), "gold", "t")
+    blank = lambda key: {"v": F.when(F.col("k") == key, None).otherwise(F.col("v"))}
+    stored = wh.read("gold", "t")
+    _rewrite(wh, "gold", "t", stored, blank(2))
+    assert wh.versions("gold", "t") == [1]
+    _rewrite(wh, "gold", "t", stored, blank(1))
+    assert _rows(wh.read("gold", "t").select("v").distinct()) == ["Row(v=None)"] and wh.read("gold", "t").count() == 3
