@@ -5,8 +5,9 @@ by weight, cut down to whole units; the units left over go one each to the rows
 with the largest cut-off fractions. Fractions of one group have the same divisor, so
 comparing remainders compares them exactly.
 
-Groups are ranked in windows. A group with more rows than one task should take is
-ranked with a global sort instead, which spreads it over tasks.
+Groups are ranked in windows, in tasks of a bounded number of rows. A group with more
+rows than one task should take is ranked with a global sort instead, which spreads it
+over tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from martwright.operators.ranking import global_rank
 from martwright.operators.skew import DEFAULT_ROWS_PER_TASK, hot_keys
 
+#: Rows that one task ranks at a time, if no group is larger.
+ROWS_PER_WINDOW_TASK = 200_000
+
 
 def _cut(amount: str) -> dict:
     """A row's share of an amount in whole units, and the remainder that was cut off."""
@@ -83,7 +87,11 @@ def allocate(
         {"_weight": F.greatest(F.coalesce(whole(weight), F.lit(0)), F.lit(0)).cast("decimal(38,0)")}
         | {f"_units_{a}": whole(a) for a in amounts}
     )
-    hot = hot_keys(rows, group, rows_per_task)
+    # A window's sorts hold all rows of a task, so the number of tasks follows the rows.
+    count = rows.count()
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // ROWS_PER_WINDOW_TASK))
+    counted = counted.repartition(tasks, group)
+    hot = hot_keys(rows, group, rows_per_task, count)
     if hot is None:
         shared = _in_windows(counted, group, row_id, list(amounts))
     else:
