@@ -7,14 +7,17 @@ from datetime import datetime
 from decimal import Decimal
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators import allocation
 from martwright.operators.allocation import allocate
 from martwright.operators.profile import profile
 from martwright.plans import jobs, recommendations
 from martwright.plans import landed_reports as L
 from martwright.plans.job_reports import fresh_warehouse
+from martwright.plans.recommendations import _best_of
 from martwright.plans.staging import Staging
 from martwright.schemas import LANDED_TABLES
 from martwright.sources.landed import read_landed
@@ -133,3 +136,25 @@ def test_recommendations_of_stored_orders(spark, odd):
     got = L.product_recommendations(spark, odd)
     assert got.join(bought, ["customer_id", "product_id"]).count() == 0
     assert got.select("customer_id").distinct().count() >= 0.9 * bought.select("customer_id").distinct().count()
+
+
+def test_best_products_equal_a_full_sort():
+    """Scores made up for this test, with many ties."""
+    draw = np.random.default_rng(3)
+    ids, scores = np.arange(0, 3000, 3), draw.integers(0, 40, (20, 1000)).astype(float)
+    owned = [draw.choice(np.arange(3100), 300, replace=False) for _ in scores]
+    known = np.argsort(-scores[0])[:256]
+    got = _best_of(scores.copy(), ids, owned, known, 10)
+    for row, had, top in zip(scores, owned, got):
+        free = [i for i in range(1000) if ids[i] not in had]
+        assert list(top) == sorted(free, key=lambda i: (-row[i], i))[:10]
+    few = _best_of(scores[:1, :3].copy(), ids[:3], [np.array([3])], np.arange(3), 10)
+    assert sorted(few[0]) == [0, 2]
+
+
+def test_tasks_of_an_allocation_follow_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(allocation, "ROWS_PER_WINDOW_TASK", 10)
+    df = spark.range(1000).selectExpr("id", "id div 4 g", "cast(1 as decimal(19,4)) w", "cast(10 as decimal(19,4)) tax")
+    got = allocate(df, "g", "id", "w", {"tax": "share"})
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().toString()
+    assert got.rdd.getNumPartitions() == 100 and got.where("share = 2.5").count() == 1000
