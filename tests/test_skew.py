@@ -81,3 +81,13 @@ def test_skewed_inputs_stay_exact(spark, sf001):
         assert_same(L.raw_current_state(spark, skewed), X.RAW_CURRENT_STATE_SQL, skewed)
         assert_same(L.order_level_totals(spark, skewed), X.ORDER_LEVEL_TOTALS_SQL, skewed)
         assert_same(L.sales_by_territory_category_year(spark, skewed), X.SALES_BY_TERRITORY_CATEGORY_YEAR_SQL, skewed)
+
+
+def test_only_keys_that_are_hot_are_salted(spark):
+    """Large tables without a hot key take plain joins, which shuffle less."""
+    from martwright.plans.marts import fact_hot_keys
+
+    header = spark.range(100).select(F.col("id").alias("customerid"))
+    lines = spark.range(100).select(F.col("id").alias("salesorderid"), F.lit(1).cast("bigint").alias("productid"))
+    hot = fact_hot_keys(header, lines, rows_per_task=40)
+    assert {key: [tuple(r) for r in df.collect()] for key, df in hot.items()} == {"product_id": [(1, 3)]}
