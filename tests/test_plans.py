@@ -61,6 +61,9 @@ def test_no_cartesian_products(spark, sf001):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
 
 
+FACT_INPUTS = ("stg_sales_orders", "stg_sales_order_detail", "dim_customer", "dim_product", "dim_territory")
+
+
 def test_fact_over_stored_dimensions_runs_without_python(spark, sf001):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     raw = RawLayer.from_landed(spark, sf001)
@@ -82,6 +85,12 @@ def test_fact_over_stored_dimensions_runs_without_python(spark, sf001):
     assert text.count("BroadcastHashJoin LeftOuter") == 3
     assert "ArrowEvalPython" not in text
 
+    # Dimensions that are too large to broadcast label narrow rows: the join of orders and lines comes last.
+    large = fct_sales(*[tables[t] for t in FACT_INPUTS], max_broadcast_rows=0)
+    joins = [line for line in large._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert "Join Inner" in joins[0]
+    assert large.exceptAll(fact).isEmpty() and fact.exceptAll(large).isEmpty()
+
 
 def test_reports_aggregate_map_side(spark, sf001):
     text = _formatted(L.sales_by_territory_category_year(spark, sf001))
