@@ -136,27 +136,36 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _distinct(context: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each bigram once, with its counts added up; those of a context lie together."""
+    order = np.lexsort((word, context))
+    context, word = context[order], word[order]
+    begins = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (word[1:] != word[:-1])]))
+    return context[begins], word[begins], np.add.reduceat(n[order], begins)
+
+
+def _text_bigrams(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """The bigrams of texts, counted and dealt to parts a few megabytes of text at a time.
+
+    Sorting takes about thirty bytes of memory for each byte of text.
+    """
+    hashes = WordHashes()
+    for batch in batches:
+        rows = batch.column(0).to_pylist()
+        for begin, end in slices(rows, 1 << 22):
+            words, _ = _tokens(rows[begin:end], hashes)
+            context, word, n = _distinct(_contexts(words), words, np.ones(len(words), np.int64))
+            yield _dealt(_pairs(context, word), parts, 0, context=context, word=word, n=n)
+
+
 def _count_bigrams(texts: DataFrame, parts: int) -> DataFrame:
     """(context, word, n): how often each word follows each other one in all texts."""
 
-    def distinct(context: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each bigram once, with its counts added up; those of a context lie together."""
-        order = np.lexsort((word, context))
-        context, word = context[order], word[order]
-        begins = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (word[1:] != word[:-1])]))
-        return context[begins], word[begins], np.add.reduceat(n[order], begins)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            rows = batch.column(0).to_pylist()
-            for begin, end in slices(rows, 1 << 24):
-                words, _ = _tokens(rows[begin:end], hashes)
-                context, word, n = distinct(_contexts(words), words, np.ones(len(words), np.int64))
-                yield _dealt(_pairs(context, word), parts, 0, context=context, word=word, n=n)
+        return _text_bigrams(batches, parts)
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        context, word, n = distinct(*(_unpacked(rows[c], np.int64) for c in ("context", "word", "n")))
+        context, word, n = _distinct(*(_unpacked(rows[c], np.int64) for c in ("context", "word", "n")))
         return pd.DataFrame({"context": context, "word": word, "n": n})
 
     counted = texts.mapInArrow(count, "part int, block bigint, context binary, word binary, n binary")

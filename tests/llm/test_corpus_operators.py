@@ -3,11 +3,13 @@
 import os
 import random
 import tempfile
+import tracemalloc
 import zlib
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -262,6 +264,20 @@ def test_katz_scores_come_from_the_stored_tables(spark, monkeypatch):
     assert abs(backed_off.score - backed_off.base_score - weights) < 1e-5
 
 
+def test_katz_counts_bigrams_in_bounded_memory():
+    # Made-up texts, 16 MB in one batch.
+    text = " ".join(f"w{i * i % 9973}" for i in range(18_000)).encode()
+    batch = pa.RecordBatch.from_pydict({"text": [text] * (16_000_000 // len(text))})
+    tracemalloc.start()
+    try:
+        counted = sum(np.frombuffer(n, np.int64).sum() for r in katz._text_bigrams(iter([batch]), 8) for n in r["n"].to_pylist())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == batch.num_rows * 18_001
+    assert peak < 120_000_000
+
+
 def test_quality_held_out_accuracy(spark):
     rnd = random.Random(5)
     word = lambda: "".join(rnd.choice("abcdeio") for _ in range(rnd.randrange(2, 8)))
