@@ -59,7 +59,7 @@ class SuffixArray:
             # Only suffixes that share their rank are sorted again, by what follows.
             ahead = open_ + depths[-1]
             follow = np.where(ahead < n, rank[np.minimum(ahead, n - 1)], -1)
-            order = np.lexsort((follow, rank[open_]))
+            order = np.argsort(rank[open_] * (n + 1) + follow)  # by rank, then by what follows
             open_, follow = open_[order], follow[order]
             old = rank[open_]
             group = np.append(True, np.diff(old) != 0)

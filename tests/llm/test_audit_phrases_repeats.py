@@ -150,3 +150,18 @@ def test_repeated_bytes_equal_brute_force(docs, rows, group_bytes, monkeypatch):
     again = repeats.remove_repeats(twice, 60, added="cut").select("doc_id", "cut.removed").distinct()
     assert {tuple(r) for r in again.collect()} == {(i, w[2]) for i, w in want.items()}
     assert repeats.remove_repeats(docs.limit(0), 60).count() == 0
+
+
+def test_runs_are_found_once(spark):
+    """Texts are read to find their runs and to cut passages out, not for every use of the runs."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, f"{i} " + "the same words in every text, " * 3) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert repeats.repeats(docs.mapInArrow(count, docs.schema), 60).select("id").distinct().count() == 20
+    assert read.value == 40
