@@ -65,23 +65,38 @@ def _pairs(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Frequent:
-    """Sorted keys and, for each, its values."""
+    """Sorted keys and, for each, its values; keys are hashes, so their first bits tell
+    nearly where each stands: `begins` has the place for every value of those bits."""
 
     keys: np.ndarray
     values: np.ndarray
+    begins: np.ndarray
+    shift: np.uint64
 
     @classmethod
     def of(cls, keys: np.ndarray, *values: np.ndarray) -> Frequent:
-        order = np.argsort(keys)
-        return cls(keys[order], np.stack(values)[:, order])
+        order, bits = np.argsort(keys), max(len(keys).bit_length(), 1)
+        keys, shift = keys[order], np.uint64(64 - bits)
+        begins = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << shift).astype(np.int32)
+        return cls(keys, np.stack(values)[:, order], begins, shift)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which keys are there, and their values; zeros for the others."""
         if not len(self.keys):
             return np.zeros(len(keys), bool), np.zeros((len(self.values), len(keys)))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        found = self.keys[at] == keys
-        return found, np.where(found, self.values[:, at], 0)
+        last = len(self.keys) - 1
+        at = np.minimum(self.begins[keys >> self.shift], last)
+        there = self.keys[at]
+        found, ahead = there == keys, np.flatnonzero(there < keys)
+        while len(ahead):
+            ahead = ahead[at[ahead] < last]
+            at[ahead] += 1
+            there = self.keys[at[ahead]]
+            found[ahead] = there == keys[ahead]
+            ahead = ahead[there < keys[ahead]]
+        values = np.zeros((len(self.values), len(keys)))
+        values[:, found] = self.values[:, at[found]]
+        return found, values
 
 
 @dataclass
@@ -122,6 +137,18 @@ def _unpacked(column: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
+def _short(keys: np.ndarray) -> np.ndarray:
+    """Keys to look up, a byte shorter; the rest still tells apart those of one part."""
+    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :7]).view("V7").ravel()
+
+
+def _looked_up(packed: bytes) -> np.ndarray:
+    """Short keys as numbers, with the missing byte at the lower end."""
+    keys = np.zeros((len(packed) // 7, 8), np.uint8)
+    keys[:, 1:] = np.frombuffer(packed, np.uint8).reshape(-1, 7)
+    return keys.view(np.uint64).ravel()
+
+
 def _count_words(texts: DataFrame) -> DataFrame:
     """(word, n): how often each word occurs in all texts."""
 
@@ -153,9 +180,17 @@ def _text_bigrams(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.
     for batch in batches:
         rows = batch.column(0).to_pylist()
         for begin, end in slices(rows, 1 << 22):
-            words, _ = _tokens(rows[begin:end], hashes)
-            context, word, n = _distinct(_contexts(words), words, np.ones(len(words), np.int64))
-            yield _dealt(_pairs(context, word), parts, 0, context=context, word=word, n=n)
+            word, _ = _tokens(rows[begin:end], hashes)
+            context = _contexts(word)
+            keys, half = _pairs(context, word), np.uint64(32)
+            # Those of a context lie together, which takes less space.
+            order = np.argsort((context >> half << half) | (keys >> half))
+            keys = keys[order]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            n = np.diff(first, append=len(keys))
+            # Bigrams that occur once come first, as equal counts in a row take no space.
+            first, n = (np.concatenate([x[n == 1], x[n > 1]]) for x in (first, n))
+            yield _dealt(keys[first], parts, 0, context=context[order[first]], word=word[order[first]], n=n)
 
 
 def _count_bigrams(texts: DataFrame, parts: int) -> DataFrame:
@@ -238,8 +273,9 @@ def fit(documents: DataFrame, text_col: str = "text") -> KatzModel:
     words = stored(sums.select(F.col("context").alias("word"), "n", seen.alias("seen"), backoff.alias("backoff")), "words")
 
     contexts = words.select(F.col("word").alias("context"), F.col("n").alias("uses"), "seen", "backoff")
-    ratio = F.log10(F.col("kept") / F.col("seen") / F.col("unigram")) - F.col("backoff")
-    bigrams = _with_words(priced, contexts, "context", least).select("context", "word", "n", ratio.cast("float").alias("ratio"))
+    gains = priced.select("context", "word", "n", F.log10(F.col("kept") / F.col("unigram")).alias("gain"))
+    ratio = F.col("gain") - F.log10("seen") - F.col("backoff")
+    bigrams = _with_words(gains, contexts, "context", least).select("context", "word", "n", ratio.cast("float").alias("ratio"))
     model = KatzModel(tokens, types, words, stored(bigrams, "bigrams"), least, _least(spectrum, FREQUENT_BIGRAMS))
     for name in ("word_counts", "bigram_counts"):
         delete_folder(spark, f"{folder}/{name}")
@@ -266,7 +302,7 @@ def _rare(model: KatzModel, parts: int) -> DataFrame:
             context, word, n, ratio = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
             word = word.view(np.uint64)
             keys = np.where(n > 0, word, _pairs(context.view(np.uint64), word))
-            yield _dealt(keys, parts, MODEL, keys=keys, n=n, ratio=ratio)
+            yield _dealt(keys, parts, MODEL, keys=_short(keys), n=n, ratio=ratio)
 
     words = model.words.where(F.col("n") < model.least_word)
     bigrams = model.bigrams.where(F.col("n") < model.least_bigram)
@@ -308,7 +344,7 @@ def score(documents: DataFrame, model: KatzModel, id_col: str = "doc_id", text_c
                     own["sums"][name] = np.add.reduceat(x, begins)
                 owner = np.repeat(np.arange(end - begin, dtype=np.uint32), lengths)
                 asked, place = np.concatenate([tokens[~known], keys[~common]]), np.concatenate([owner[~known], owner[~common]])
-                rows = _dealt(asked, parts, block, keys=asked, place=place)
+                rows = _dealt(asked, parts, block, keys=_short(asked), place=place)
                 yield rows.append_column("own", pa.nulls(len(rows), pa.binary()))
                 itself = {"part": [block % parts], "block": [block], "keys": [b""], "place": [b""], "own": [own.tobytes()]}
                 yield pa.RecordBatch.from_pydict(itself, schema=rows.schema.append(pa.field("own", pa.binary())))
@@ -319,10 +355,10 @@ def score(documents: DataFrame, model: KatzModel, id_col: str = "doc_id", text_c
         table, asked = rows[rows["block"] == MODEL], rows[rows["block"] != MODEL]
         n, ratio = _unpacked(table["n"], np.int64), _unpacked(table["ratio"], np.float32)
         above = np.where(n > 0, np.log10(n + ADDED) - np.log10(ADDED), 0)
-        rare = Frequent.of(_unpacked(table["keys"], np.uint64), n > 0, above, ratio)
+        rare = Frequent.of(_looked_up(b"".join(table["keys"])), n > 0, above, ratio)
         out = []
         for block, keys, place, own in zip(asked["block"], asked["keys"], asked["place"], asked["own"]):
-            found, values = rare.find(np.frombuffer(keys, np.uint64))
+            found, values = rare.find(_looked_up(keys))
             at, inverse = np.unique(np.frombuffer(place, np.uint32)[found], return_inverse=True)
             sums = np.zeros(len(at), SUMS)
             for name, x in zip(SUMS.names, values):

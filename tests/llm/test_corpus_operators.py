@@ -333,3 +333,13 @@ def test_empty_tables(spark, docs):
     assert quality.score(none, quality.train(none, labels)).count() == 0
     store = token_store.write_store(none, tempfile.mkdtemp() + "/store", _tokenizer("byte_bpe_50k.json"), 2)
     assert token_store.read_store(spark, store).count() == 0
+
+
+def test_katz_looks_up_keys_of_seven_bytes():
+    keys = np.random.default_rng(3).integers(0, 1 << 64, 3_000, np.uint64)
+    packed = [katz._short(k).tobytes() for k in (keys[:2_000], keys[1_000:])]
+    assert [len(p) for p in packed] == [14_000, 14_000]
+    table = katz.Frequent.of(katz._looked_up(packed[0]), np.arange(2_000))
+    found, (values,) = table.find(katz._looked_up(packed[1]))
+    assert found.tolist() == [True] * 1_000 + [False] * 1_000
+    assert values.tolist() == [*range(1_000, 2_000), *[0] * 1_000]
